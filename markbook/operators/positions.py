@@ -98,3 +98,29 @@ def numbered_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column], v
             .agg(F.sum(_COUNT).alias("n"),
                  F.coalesce(F.sum("_total"), zero).cast(dec).alias("total"),
                  F.coalesce(F.sum(weighted), zero).cast(dec).alias("weighted")))
+
+
+def running_max_before(df: DataFrame, time_col: str, value_col: str,
+                       name: str = "prior_max", num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the maximum of ``value_col`` over rows with a strictly earlier ``time_col``
+    (null when there is none).
+
+    Rows are range-partitioned by time (equal times share a partition), each partition computes
+    its own strictly-earlier running maximum, and the maximum of all earlier partitions (one row
+    per partition, so bounded by the partition count) is added back.
+    """
+    n = num_partitions or shuffle_partitions(df.sparkSession)
+    t = F.unix_micros(F.col(time_col))
+    ranged = (df.repartitionByRange(n, F.col(time_col).asc_nulls_first())
+              .withColumn(_PID, F.spark_partition_id())
+              .withColumn("_rm_t", t))
+    local_w = (Window.partitionBy(_PID).orderBy("_rm_t")
+               .rangeBetween(Window.unboundedPreceding, -1))
+    local = ranged.withColumn("_rm_local", F.max(value_col).over(local_w))
+    per_part = ranged.groupBy(_PID).agg(F.max(value_col).alias("_rm_part"))
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    per_part = per_part.select(F.col(_PID).alias("_rm_pid"),
+                               F.max("_rm_part").over(earlier).alias("_rm_before"))
+    joined = local.join(F.broadcast(per_part), F.col(_PID) == F.col("_rm_pid"), "left")
+    prior = F.greatest(F.col("_rm_local"), F.col("_rm_before"))
+    return joined.select(*df.columns, prior.alias(name))

@@ -8,9 +8,17 @@ shared folder (``spark.checkpoint.dir``) and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from markbook.operators import analytics as A
-from markbook.sources.tables import load_gradebook, load_summary
+from markbook.operators import directory as D
+from markbook.operators import edits as E
+from markbook.operators import journal as JR
+from markbook.sources import sinks as S
+from markbook.sources.requests import ingest_admin_requests as ingest_admin_requests_frame
+from markbook.sources.requests import ingest_mark_edits as ingest_mark_edits_frame
+from markbook.sources.sinks import write_side_output, write_table
+from markbook.sources.tables import load_gradebook, load_summary, read_log
 
 
 def _book(spark: SparkSession, data_dir: str):
@@ -76,3 +84,168 @@ def course_mark_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_rating_quantiles(_book(spark, data_dir))
+
+
+# --- directory ------------------------------------------------------------------------------
+
+def list_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.list_users(_book(spark, data_dir))
+
+
+def find_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts for every logged login attempt, matched by exact login."""
+    return D.find_users(_book(spark, data_dir), read_log(spark, data_dir, "login_attempts"))
+
+
+def list_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.list_courses(_book(spark, data_dir))
+
+
+def find_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes named by class requests of the administration log."""
+    req = read_log(spark, data_dir, "admin_requests")
+    ids = req.where(F.col("entity") == "group").select(F.col("target_id").alias("id"))
+    return D.find_groups(_book(spark, data_dir), ids)
+
+
+def student_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.student_directory(_book(spark, data_dir))
+
+
+def group_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.group_roster(_book(spark, data_dir))
+
+
+def student_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.student_profiles(_book(spark, data_dir))
+
+
+def teacher_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.teacher_profiles(_book(spark, data_dir))
+
+
+def resolve_principals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.resolve_principals(_book(spark, data_dir))
+
+
+def teaching_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.teaching_loads(_book(spark, data_dir))
+
+
+def teacher_course_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.teacher_course_groups(_book(spark, data_dir))
+
+
+def group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.group_sizes(_book(spark, data_dir))
+
+
+def teacher_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.teacher_directory(_book(spark, data_dir))
+
+
+def teacher_group_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.teacher_group_lists(_book(spark, data_dir))
+
+
+def teacher_course_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.teacher_course_list(_book(spark, data_dir))
+
+
+def course_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.course_groups(_book(spark, data_dir))
+
+
+# --- journals -------------------------------------------------------------------------------
+
+def lesson_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return JR.lesson_schedule(_book(spark, data_dir))
+
+
+def find_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored marks, before any edit, of every cell named by a readable journal edit."""
+    edits = ingest_mark_edits_frame(read_log(spark, data_dir, "mark_edits"))
+    cells = edits.where(F.col("reason").isNull())
+    return JR.find_marks(_book(spark, data_dir), cells)
+
+
+def journal_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return JR.journal_marks(_book(spark, data_dir))
+
+
+def grade_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return JR.grade_grid(_book(spark, data_dir))
+
+
+def resolve_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lessons addressed by the mark-by-date requests of the administration log."""
+    req = JR.lesson_by_date_requests(read_log(spark, data_dir, "admin_requests"))
+    return JR.resolve_lessons(_book(spark, data_dir), req)
+
+
+def marks_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return JR.marks_by_date(_book(spark, data_dir))
+
+
+def journal_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    return JR.journal_document(_book(spark, data_dir))
+
+
+def journal_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return JR.journal_matrix(_book(spark, data_dir))
+
+
+# --- request logs ---------------------------------------------------------------------------
+
+def ingest_mark_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_mark_edits_frame(read_log(spark, data_dir, "mark_edits"))
+
+
+def ingest_admin_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_admin_requests_frame(read_log(spark, data_dir, "admin_requests"))
+
+
+def upsert_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the whole edit log; write the new marks table and the rejected edits to new
+    folders; return the marks table as written."""
+    book = _book(spark, data_dir)
+    new, rejected = E.upsert_marks(book, read_log(spark, data_dir, "mark_edits"))
+    write_side_output(rejected, "rejected_mark_edits")
+    return spark.read.parquet(write_table(new, "grades"))
+
+
+def teacher_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.teacher_activity(_book(spark, data_dir), read_log(spark, data_dir, "mark_edits"))
+
+
+def edit_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.edit_churn(_book(spark, data_dir), read_log(spark, data_dir, "mark_edits"))
+
+
+def late_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.late_edit_counts(read_log(spark, data_dir, "mark_edits"))
+
+
+def approx_daily_active_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.approx_daily_active_students(_book(spark, data_dir),
+                                          read_log(spark, data_dir, "mark_edits"))
+
+
+# --- persistence and export -----------------------------------------------------------------
+
+def save_gradebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persist the eight tables as a new complete version; report what was written."""
+    return S.save_gradebook(spark, _book(spark, data_dir))
+
+
+def export_report_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every report card as JSON lines and return (student_id, course_id, record) as
+    read back from the written files."""
+    cards = A.report_card(_book(spark, data_dir))
+    records = S.json_records(cards, ["student_id", "course_id"])
+    path = S.export_text(records.select("record"), "report_cards")
+    back = spark.read.text(path)
+    rec = F.col("value")
+    return back.select(F.get_json_object(rec, "$.student_id").cast("bigint").alias("student_id"),
+                       F.get_json_object(rec, "$.course_id").cast("bigint").alias("course_id"),
+                       rec.alias("record"))

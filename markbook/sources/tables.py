@@ -65,8 +65,20 @@ def gradebook_from(tables: dict[str, DataFrame]) -> Gradebook:
 
 
 def read_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the request logs (mark_edits, admin_requests, login_attempts)."""
-    return read_table(spark, folder, name, schema.LOGS[name])
+    """One of the request logs (mark_edits, admin_requests, login_attempts).
+
+    Request bodies are parsed per row, which is CPU-bound; a log stored in fewer file splits
+    than the cluster has cores is spread over all cores first.
+    """
+    return spread(read_table(spark, folder, name, schema.LOGS[name]))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` repartitioned over the default parallelism when its scan has fewer splits."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def load_summary(book: Gradebook) -> DataFrame:
