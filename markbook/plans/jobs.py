@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.operators import analytics as A
+from markbook.operators import changes as C
+from markbook.operators import credentials as K
+from markbook.operators import integrity as I
 from markbook.operators import directory as D
 from markbook.operators import edits as E
 from markbook.operators import journal as JR
@@ -249,3 +252,136 @@ def export_report_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(F.get_json_object(rec, "$.student_id").cast("bigint").alias("student_id"),
                        F.get_json_object(rec, "$.course_id").cast("bigint").alias("course_id"),
                        rec.alias("record"))
+
+
+# --- batch changes from the administration log ----------------------------------------------
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_log(spark, data_dir, "admin_requests")
+
+
+def _change(spark: SparkSession, data_dir: str, op, kind: str, tables: list[str]) -> DataFrame:
+    """Run an add / update operator, write its tables and rejected requests, return its rows."""
+    book, out, rejected = op(_book(spark, data_dir), _requests(spark, data_dir))
+    S.write_change_set(spark, kind, book, tables, rejected)
+    return out
+
+
+def add_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _change(spark, data_dir, C.add_users, "add_users", ["users", "teachers"])
+
+
+def enrol_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _change(spark, data_dir, C.enrol_students, "enrol_students", ["users", "students"])
+
+
+def add_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _change(spark, data_dir, C.add_teachers, "add_teachers", ["users", "teachers"])
+
+
+def add_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _change(spark, data_dir, C.add_groups, "add_groups", ["class_groups"])
+
+
+def add_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _change(spark, data_dir, C.add_courses, "add_courses", ["courses"])
+
+
+def add_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _change(spark, data_dir, C.add_lessons, "add_lessons", ["lessons"])
+
+
+def assign_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _change(spark, data_dir, C.assign_loads, "assign_loads", ["teacher_courses"])
+
+
+def unassign_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _change(spark, data_dir, C.unassign_loads, "unassign_loads", ["teacher_courses"])
+
+
+def update_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _change(spark, data_dir, C.update_users, "update_users", ["users"])
+
+
+def update_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _change(spark, data_dir, C.update_students, "update_students", ["students", "users"])
+
+
+def update_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _change(spark, data_dir, C.update_teachers, "update_teachers", ["users"])
+
+
+def rename_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _change(spark, data_dir, C.rename_courses, "rename_courses", ["courses"])
+
+
+def rename_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _change(spark, data_dir, C.rename_groups, "rename_groups", ["class_groups"])
+
+
+def set_password_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _change(spark, data_dir, C.set_password_hashes, "set_password_hashes", ["users"])
+
+
+def sync_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles for TEACHER accounts without one; writes the new teachers table."""
+    book, added = C.sync_teachers(_book(spark, data_dir))
+    S.write_change_set(spark, "sync_teachers", book, ["teachers"])
+    return added
+
+
+_CASCADE_TABLES = ["users", "students", "teachers", "teacher_courses", "grades", "class_groups",
+                   "courses", "lessons"]
+
+
+def _delete(spark: SparkSession, data_dir: str, op, kind: str) -> DataFrame:
+    book, changes = op(_book(spark, data_dir), _requests(spark, data_dir))
+    S.write_change_set(spark, kind, book, _CASCADE_TABLES)
+    return changes
+
+
+def delete_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _delete(spark, data_dir, C.delete_users, "delete_users")
+
+
+def delete_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _delete(spark, data_dir, C.delete_students, "delete_students")
+
+
+def delete_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _delete(spark, data_dir, C.delete_teachers, "delete_teachers")
+
+
+def delete_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _delete(spark, data_dir, C.delete_groups, "delete_groups")
+
+
+def delete_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _delete(spark, data_dir, C.delete_courses, "delete_courses")
+
+
+def upsert_marks_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply mark-by-date requests; write the new marks table and rejected requests; return the
+    marks table as written."""
+    book, rejected = C.upsert_marks_by_date(_book(spark, data_dir), _requests(spark, data_dir))
+    root = S.write_change_set(spark, "upsert_marks_by_date", book, ["grades"], rejected)
+    return spark.read.parquet(f"{root}/grades.parquet")
+
+
+def check_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.check_integrity(_book(spark, data_dir))
+
+
+def hash_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.hash_credentials(_requests(spark, data_dir))
+
+
+def verify_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.verify_credentials(_book(spark, data_dir), read_log(spark, data_dir, "login_attempts"))
+
+
+def apply_admin_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the whole administration log to all eight tables as one batch and save a new
+    complete gradebook version; returns the saved table counts."""
+    book, _ = C.apply_admin_requests(_book(spark, data_dir), _requests(spark, data_dir))
+    return S.save_gradebook(spark, book, "admin_batches")

@@ -35,3 +35,13 @@ def new_location(spark: SparkSession, kind: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used before a nondeterministic result (random salts) is read more than once, so every
+    reader sees the same values even if tasks are retried.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

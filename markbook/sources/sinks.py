@@ -60,6 +60,19 @@ def save_gradebook(spark: SparkSession, book: Gradebook, kind: str = "gradebook"
     return spark.createDataFrame(counts, "table_name string, row_count bigint, version string")
 
 
+def write_change_set(spark: SparkSession, kind: str, book: Gradebook, tables: list[str],
+                     rejected: DataFrame | None = None) -> str:
+    """Write the changed tables of a batch (and its rejected requests) under one new folder,
+    then mark it complete.  Returns the folder."""
+    root = new_location(spark, kind)
+    for name in tables:
+        book.table(name).write.mode("errorifexists").parquet(f"{root}/{name}.parquet")
+    if rejected is not None:
+        rejected.write.mode("errorifexists").parquet(f"{root}/rejected.parquet")
+    _write_marker(spark, root, "\n".join(tables))
+    return root
+
+
 def latest_complete_version(spark: SparkSession, parent: str) -> str | None:
     """The newest version folder under ``parent`` that carries the completion marker."""
     p, fs = _fs(spark, parent)
