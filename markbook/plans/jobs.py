@@ -17,7 +17,9 @@ from markbook.operators import integrity as I
 from markbook.operators import directory as D
 from markbook.operators import edits as E
 from markbook.operators import journal as JR
+from markbook.session import new_location
 from markbook.sources import sinks as S
+from markbook.streaming import marks as ST
 from markbook.sources.requests import ingest_admin_requests as ingest_admin_requests_frame
 from markbook.sources.requests import ingest_mark_edits as ingest_mark_edits_frame
 from markbook.sources.sinks import write_side_output, write_table
@@ -385,3 +387,33 @@ def apply_admin_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     complete gradebook version; returns the saved table counts."""
     book, _ = C.apply_admin_requests(_book(spark, data_dir), _requests(spark, data_dir))
     return S.save_gradebook(spark, book, "admin_batches")
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+def _edit_log_files(data_dir: str) -> str:
+    """The edit log of a table folder as a file-stream source (a glob over its Parquet files)."""
+    return f"{data_dir.rstrip('/')}/mark_edits*.parquet"
+
+
+def stream_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the edit stream over everything available, then write and return the marks table."""
+    book = _book(spark, data_dir)
+    out = new_location(spark, "stream_marks")
+    ST.run_edit_stream(spark, book, _edit_log_files(data_dir), out)
+    return spark.read.parquet(write_table(ST.current_marks(spark, book, out), "grades"))
+
+
+def _stream_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    book = _book(spark, data_dir)
+    out = new_location(spark, f"stream_{name}")
+    ST.run_edit_stream(spark, book, _edit_log_files(data_dir), out, ST.stream_reports([name]))
+    return ST.latest_report(spark, out, name)
+
+
+def stream_group_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_report(spark, data_dir, "group_rating")
+
+
+def stream_grade_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_report(spark, data_dir, "grade_forecast")
