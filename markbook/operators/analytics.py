@@ -259,3 +259,113 @@ def approx_rating_quantiles(book: Gradebook, accuracy: int = 10000) -> DataFrame
             .agg(F.count(F.lit(1)).alias("members"), q.alias("q"))
             .select("group_id", "members", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
                     F.col("q")[2].alias("q75")))
+
+
+# Plain SQL statements of the analytics reports over the tables (views named like the tables),
+# used to test the plans above.  Mark readings: all-digit text for the numeric reading, a
+# leading signed integer after ASCII white space for the leading reading.
+
+_LEADING_SQL = r"TRY_CAST(NULLIF(regexp_extract({c}, '^[ \t\n\x0B\f\r]*([+-]?[0-9]+)', 1), '') AS INTEGER)"
+_NUMERIC_SQL = r"CASE WHEN regexp_full_match({c}, '[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
+_NORMALIZED_SQL = (r"upper(regexp_replace({c}, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+                   r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}"
+                   r"\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'))")
+
+MARK_HISTORY_SQL = f"""
+WITH m AS (
+  SELECT g.student_id, g.lesson_id, l.course_id, l.lesson_date, g.grade,
+         {_LEADING_SQL.replace("{c}", "g.grade")} AS lead
+  FROM grades g JOIN lessons l ON l.id = g.lesson_id)
+SELECT student_id, lesson_id, course_id, lesson_date,
+       CASE WHEN grade IS NULL OR grade = 'Н' THEN 0 ELSE lead END AS grade,
+       CASE WHEN grade IS NULL OR grade = 'Н' THEN false WHEN lead IS NOT NULL THEN true END
+         AS present
+FROM m
+"""
+
+ATTENDANCE_SUMMARY_SQL = f"""
+WITH h AS ({MARK_HISTORY_SQL})
+SELECT student_id, course_id, COUNT(*) AS marked,
+       COUNT(*) FILTER (WHERE present = false) AS absent,
+       COUNT(*) FILTER (WHERE present = true) AS present,
+       COUNT(*) FILTER (WHERE present IS NULL) AS unreadable,
+       CASE WHEN COUNT(*) FILTER (WHERE present IS NOT NULL) > 0
+            THEN (COUNT(*) FILTER (WHERE present = false))::DOUBLE
+                 / (COUNT(*) FILTER (WHERE present IS NOT NULL))::DOUBLE END AS absence_rate
+FROM h GROUP BY student_id, course_id
+"""
+
+TRANSCRIPT_SQL = """
+SELECT g.student_id, g.lesson_id, l.course_id, c.name AS course_name, g.grade,
+       l.lesson_date AS date_assigned,
+       ROW_NUMBER() OVER (PARTITION BY g.student_id
+                          ORDER BY l.lesson_date DESC NULLS LAST, g.lesson_id DESC) AS position
+FROM grades g JOIN lessons l ON l.id = g.lesson_id JOIN courses c ON c.id = l.course_id
+"""
+
+GROUP_RATING_SQL = f"""
+WITH t AS (SELECT student_id, AVG({_NUMERIC_SQL.replace("{c}", "grade")}) AS m
+           FROM grades GROUP BY student_id),
+r AS (SELECT s.group_id, s.id AS student_id, u.first_name, u.last_name, t.m
+      FROM students s JOIN users u ON u.id = s.user_id LEFT JOIN t ON t.student_id = s.id
+      WHERE s.group_id IS NOT NULL)
+SELECT group_id, student_id, first_name, last_name, COALESCE(m, 0.0) AS average_grade,
+       ROW_NUMBER() OVER (PARTITION BY group_id ORDER BY m DESC NULLS LAST, student_id) AS position
+FROM r
+"""
+
+GROUP_AVERAGES_SQL = f"""
+WITH t AS (SELECT student_id, SUM(v) AS s, COUNT(v) AS c
+           FROM (SELECT student_id, {_NUMERIC_SQL.replace("{c}", "grade")} AS v FROM grades)
+           GROUP BY student_id),
+r AS (SELECT s.group_id, s.user_id, u.first_name, u.last_name, t.s, t.c
+      FROM students s JOIN users u ON u.id = s.user_id LEFT JOIN t ON t.student_id = s.id
+      WHERE s.group_id IS NOT NULL),
+a AS (SELECT group_id, user_id, concat_ws(' ', any_value(first_name), any_value(last_name)) AS name,
+             SUM(s) AS s, SUM(c) AS c
+      FROM r GROUP BY group_id, user_id)
+SELECT group_id, user_id, name,
+       CASE WHEN c > 0 THEN s::DOUBLE / c::DOUBLE ELSE 0.0 END AS average_grade,
+       ROW_NUMBER() OVER (PARTITION BY group_id
+                          ORDER BY COALESCE(c, 0) > 0,
+                                   CASE WHEN c > 0 THEN s::DOUBLE / c::DOUBLE END DESC NULLS LAST,
+                                   user_id) AS position
+FROM a
+"""
+
+COURSE_MARK_DISTRIBUTION_SQL = f"""
+WITH m AS (SELECT l.course_id, {_NORMALIZED_SQL.replace("{c}", "g.grade")} AS t
+           FROM grades g JOIN lessons l ON l.id = g.lesson_id)
+SELECT course_id, COUNT(*) AS mark_count,
+       COUNT(*) FILTER (WHERE t = '5') AS n5, COUNT(*) FILTER (WHERE t = '4') AS n4,
+       COUNT(*) FILTER (WHERE t = '3') AS n3, COUNT(*) FILTER (WHERE t = '2') AS n2,
+       COUNT(*) FILTER (WHERE t = 'Н') AS absent,
+       COUNT(*) FILTER (WHERE t IS NULL OR t = '') AS blank,
+       COUNT(*) FILTER (WHERE t IS NOT NULL AND t NOT IN ('5', '4', '3', '2', 'Н', '')) AS other
+FROM m GROUP BY course_id
+"""
+
+MARK_CODES_SQL = f"""
+WITH d AS (SELECT grade, COUNT(*) AS row_count FROM grades GROUP BY grade),
+x AS (SELECT grade, row_count, {_NUMERIC_SQL.replace("{c}", "grade")} AS numeric,
+             {_LEADING_SQL.replace("{c}", "grade")} AS "leading",
+             {_NORMALIZED_SQL.replace("{c}", "grade")} AS normalized
+      FROM d)
+SELECT grade, row_count, numeric, "leading",
+       CASE WHEN grade IS NULL OR grade = 'Н' THEN 0 ELSE "leading" END AS attend_grade,
+       CASE WHEN grade IS NULL OR grade = 'Н' THEN false WHEN "leading" IS NOT NULL THEN true END
+         AS present,
+       normalized,
+       COALESCE(normalized IN ('2', '3', '4', '5', 'Н', ''), false) AS valid
+FROM x
+"""
+
+FORECAST_TREND_COUNTS_SQL = f"""
+WITH f AS ({GRADE_FORECAST_SQL})
+SELECT s.group_id, f.course_id,
+       COUNT(*) FILTER (WHERE trend = 'up') AS up, COUNT(*) FILTER (WHERE trend = 'down') AS down,
+       COUNT(*) FILTER (WHERE trend = 'stable') AS stable,
+       COUNT(*) FILTER (WHERE trend = 'none') AS no_forecast
+FROM f LEFT JOIN students s ON s.id = f.student_id
+GROUP BY s.group_id, f.course_id
+"""

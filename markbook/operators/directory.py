@@ -194,3 +194,102 @@ def course_groups(book: Gradebook) -> DataFrame:
     return (book.lessons.select("course_id", "group_id").distinct()
             .join(_class_names(book), "group_id", "inner")
             .select("course_id", "group_id", "group_name"))
+
+
+# Plain SQL statements of the directory reports over the tables (views named like the tables),
+# used to test the Spark plans above.
+
+LIST_USERS_SQL = """
+SELECT id, login, role, first_name, last_name, ROW_NUMBER() OVER (ORDER BY id) AS position
+FROM users
+"""
+
+FIND_USERS_SQL = """
+SELECT a.attempt_id, u.id AS user_id, u.login, u.role, u.first_name, u.last_name
+FROM (SELECT DISTINCT attempt_id, login FROM login_attempts WHERE login IS NOT NULL) a
+JOIN users u ON u.login = a.login
+"""
+
+LIST_COURSES_SQL = """
+SELECT id, name, ROW_NUMBER() OVER (ORDER BY id) AS position FROM courses
+"""
+
+FIND_GROUPS_SQL = """
+SELECT g.id, g.name FROM class_groups g
+WHERE g.id IN (SELECT target_id FROM admin_requests WHERE entity = 'group' AND target_id IS NOT NULL)
+"""
+
+STUDENT_DIRECTORY_SQL = """
+SELECT s.id, s.user_id, COALESCE(u.first_name, '—') AS first_name,
+       COALESCE(u.last_name, '—') AS last_name, COALESCE(u.login, '—') AS login, s.dob,
+       COALESCE(s.group_id, 0) AS group_id, ROW_NUMBER() OVER (ORDER BY s.id) AS position
+FROM students s LEFT JOIN users u ON u.id = s.user_id
+"""
+
+STUDENT_PROFILES_SQL = """
+SELECT s.id, s.user_id, COALESCE(u.first_name, '—') AS first_name,
+       COALESCE(u.last_name, '—') AS last_name, u.login, s.dob, s.group_id,
+       COALESCE(g.name, 'Нет группы') AS group_name
+FROM students s JOIN users u ON u.id = s.user_id LEFT JOIN class_groups g ON g.id = s.group_id
+"""
+
+TEACHER_PROFILES_SQL = """
+SELECT t.teacher_id, u.id AS user_id, u.first_name, u.last_name, u.login
+FROM (SELECT user_id, MIN(id) AS teacher_id FROM teachers GROUP BY user_id) t
+JOIN users u ON u.id = t.user_id
+"""
+
+RESOLVE_PRINCIPALS_SQL = """
+SELECT u.id AS user_id, u.login, u.role,
+       CASE WHEN upper(u.role) = 'STUDENT' THEN s.sid ELSE u.id END AS principal_id,
+       CASE WHEN upper(u.role) = 'STUDENT' AND s.sid IS NULL THEN 'no_student_row' ELSE 'ok' END
+         AS status
+FROM users u LEFT JOIN (SELECT user_id, MIN(id) AS sid FROM students GROUP BY user_id) s
+  ON s.user_id = u.id
+"""
+
+TEACHING_LOADS_SQL = """
+SELECT tc.teacher_id, tc.course_id, tc.group_id, u.first_name, u.last_name,
+       c.name AS course_name, g.name AS group_name,
+       ROW_NUMBER() OVER (ORDER BY u.last_name NULLS LAST, c.name NULLS LAST, tc.teacher_id,
+                          tc.course_id, tc.group_id) AS position
+FROM teacher_courses tc JOIN users u ON u.id = tc.teacher_id
+JOIN courses c ON c.id = tc.course_id JOIN class_groups g ON g.id = tc.group_id
+"""
+
+TEACHER_COURSE_GROUPS_SQL = """
+SELECT tc.teacher_id, tc.course_id, tc.group_id, g.name AS group_name,
+       ROW_NUMBER() OVER (PARTITION BY tc.teacher_id, tc.course_id
+                          ORDER BY g.name NULLS LAST, tc.group_id) AS position
+FROM (SELECT DISTINCT teacher_id, course_id, group_id FROM teacher_courses) tc
+JOIN class_groups g ON g.id = tc.group_id
+"""
+
+GROUP_SIZES_SQL = """
+SELECT g.id, g.name, COUNT(s.group_id) AS student_count, ROW_NUMBER() OVER (ORDER BY g.id) AS position
+FROM class_groups g LEFT JOIN students s ON s.group_id = g.id
+GROUP BY g.id, g.name
+"""
+
+TEACHER_DIRECTORY_SQL = """
+WITH names AS (
+  SELECT tc.teacher_id AS user_id, string_agg(DISTINCT g.name, ', ' ORDER BY g.name) AS grps
+  FROM teacher_courses tc JOIN class_groups g ON g.id = tc.group_id GROUP BY tc.teacher_id)
+SELECT u.id AS user_id, u.first_name, u.last_name, u.login, COALESCE(n.grps, '—') AS groups,
+       ROW_NUMBER() OVER (ORDER BY u.last_name NULLS LAST, u.id) AS position
+FROM users u LEFT JOIN names n ON n.user_id = u.id
+WHERE u.id IN (SELECT user_id FROM teachers)
+"""
+
+TEACHER_COURSE_LIST_SQL = """
+SELECT tc.teacher_id, tc.course_id, c.name AS course_name,
+       ROW_NUMBER() OVER (PARTITION BY tc.teacher_id ORDER BY c.name NULLS LAST, tc.course_id)
+         AS position
+FROM (SELECT DISTINCT teacher_id, course_id FROM teacher_courses) tc
+JOIN courses c ON c.id = tc.course_id
+"""
+
+COURSE_GROUPS_SQL = """
+SELECT DISTINCT l.course_id, l.group_id, g.name AS group_name
+FROM lessons l JOIN class_groups g ON g.id = l.group_id
+"""

@@ -180,3 +180,26 @@ def journal_matrix(book: Gradebook, course_id: int | None = None,
              .select("course_id", "group_id",
                      F.transform("d", lambda s: s["lesson_date"]).alias("lesson_dates")))
     return wide.join(dates, ["course_id", "group_id"], "inner")
+
+
+# Plain SQL statements of the journal reports over the tables, used to test the plans above.
+
+LESSON_SCHEDULE_SQL = """
+SELECT course_id, group_id, id, lesson_date, homework,
+       ROW_NUMBER() OVER (PARTITION BY course_id, group_id ORDER BY lesson_date NULLS LAST, id)
+         AS position
+FROM lessons
+"""
+
+JOURNAL_MARKS_SQL = """
+SELECT l.course_id, l.group_id, g.student_id, g.lesson_id, g.grade
+FROM grades g JOIN lessons l ON l.id = g.lesson_id
+"""
+
+GRADE_GRID_SQL = """
+SELECT l.course_id, l.group_id, l.id AS lesson_id, l.lesson_date, s.id AS student_id,
+       concat_ws(' ', u.first_name, u.last_name) AS student_name,
+       COALESCE(g.grade, '') AS grade
+FROM lessons l JOIN students s ON s.group_id = l.group_id JOIN users u ON u.id = s.user_id
+LEFT JOIN grades g ON g.student_id = s.id AND g.lesson_id = l.id
+"""

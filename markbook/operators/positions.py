@@ -12,6 +12,11 @@ key that holds a third of all rows, so numbering is done on a range-partitioned
 4. A join on (partition, key) turns the row id into the 1-based position.
 
 Every step is balanced: no task sees more than one range partition of data.
+
+When the tagged rows feed two consumers (the aggregate and the join), they are checkpointed
+first.  Range bounds come from sampling, and two separate evaluations of the exchange could
+sample differently and place a row in different partitions; reading one stored copy keeps the
+partition ids and row ids consistent, even when tasks are retried.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.session import shuffle_partitions
+from markbook.session import materialize, shuffle_partitions
 
 _PID = "_rank_pid"
 _ROW = "_rank_row"
@@ -45,7 +50,7 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """Add ``name``, the 1-based rank of each row within ``keys`` (all rows when empty) by the
     sort expressions ``order``.  Give ``order`` a unique tie-break so numbering is stable."""
     keys = list(keys)
-    tagged = _sorted_partitions(df, keys, order, num_partitions)
+    tagged = materialize(_sorted_partitions(df, keys, order, num_partitions))
     renamed = {k: f"_rank_key{i}" for i, k in enumerate(keys)}
     stats = (tagged.groupBy(_PID, *keys)
              .agg(F.min(_ROW).alias(_FIRST), F.count(F.lit(1)).alias(_COUNT))
@@ -111,9 +116,9 @@ def running_max_before(df: DataFrame, time_col: str, value_col: str,
     """
     n = num_partitions or shuffle_partitions(df.sparkSession)
     t = F.unix_micros(F.col(time_col))
-    ranged = (df.repartitionByRange(n, F.col(time_col).asc_nulls_first())
-              .withColumn(_PID, F.spark_partition_id())
-              .withColumn("_rm_t", t))
+    ranged = materialize(df.repartitionByRange(n, F.col(time_col).asc_nulls_first())
+                         .withColumn(_PID, F.spark_partition_id())
+                         .withColumn("_rm_t", t))
     local_w = (Window.partitionBy(_PID).orderBy("_rm_t")
                .rangeBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_rm_local", F.max(value_col).over(local_w))
