@@ -96,8 +96,9 @@ def teacher_activity(book: Gradebook, mark_edits: DataFrame) -> DataFrame:
     """Per posting account (null as its own row): distinct requests, distinct accepted requests
     and distinct cells touched by accepted edits.
 
-    Distinct counts are computed as two-level aggregations (first per (account, seq) and per
-    (account, cell), then per account), so a single busy account is summed from partial rows.
+    Each request (seq) counts once, for one account: the smallest non-null account among its
+    deliveries (a retry may arrive without its account), else null.  Counting runs as two-level
+    aggregations -- per seq, then per account -- so a busy account is summed from partial rows.
     """
     cand = candidate_edits(mark_edits)
     cells = cand.where(F.col("reason").isNull()).select(*CELL).distinct()
@@ -106,15 +107,17 @@ def teacher_activity(book: Gradebook, mark_edits: DataFrame) -> DataFrame:
     tagged = (cand.join(ok_cells, CELL, "left")
               .select("editor_user_id", "seq", "student_id", "lesson_id",
                       (F.col("reason").isNull() & F.col("known").isNotNull()).alias("ok")))
-    per_seq = (tagged.groupBy("editor_user_id", "seq").agg(F.max("ok").alias("ok"))
-               .groupBy("editor_user_id")
-               .agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(F.col("ok"), 1))
-                    .alias("accepted")))
-    per_cell = (tagged.where(F.col("ok")).select("editor_user_id", *CELL).distinct()
-                .groupBy("editor_user_id").agg(F.count(F.lit(1)).alias("cells")))
-    return (per_seq.alias("l").join(per_cell.alias("r"),
-                                    F.col("l.editor_user_id").eqNullSafe(F.col("r.editor_user_id")),
-                                    "left")
+    per_seq = (tagged.groupBy("seq")
+               .agg(F.min("editor_user_id").alias("editor_user_id"), F.max("ok").alias("ok"),
+                    F.max("student_id").alias("student_id"), F.max("lesson_id").alias("lesson_id")))
+    counts = (per_seq.groupBy("editor_user_id")
+              .agg(F.count(F.lit(1)).alias("requests"),
+                   F.count(F.when(F.col("ok"), 1)).alias("accepted")))
+    touched = (per_seq.where(F.col("ok")).select("editor_user_id", *CELL).distinct()
+               .groupBy("editor_user_id").agg(F.count(F.lit(1)).alias("cells")))
+    return (counts.alias("l").join(touched.alias("r"),
+                                   F.col("l.editor_user_id").eqNullSafe(F.col("r.editor_user_id")),
+                                   "left")
             .select(F.col("l.editor_user_id").alias("editor_user_id"), "requests", "accepted",
                     F.coalesce("cells", F.lit(0).cast("bigint")).alias("cells")))
 
