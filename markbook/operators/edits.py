@@ -53,10 +53,11 @@ def accepted_edits(book: Gradebook, mark_edits: DataFrame) -> DataFrame:
     return cand.join(ok_cells, CELL, "left_semi").drop("reason")
 
 
-def rejected_edits(book: Gradebook, mark_edits: DataFrame) -> DataFrame:
+def rejected_edits(book: Gradebook, mark_edits: DataFrame,
+                   cand: DataFrame | None = None) -> DataFrame:
     """One row per rejected seq: (seq, reason), in the order readable, valid mark, student,
-    lesson."""
-    cand = candidate_edits(mark_edits)
+    lesson.  ``cand`` may pass ``candidate_edits(mark_edits)`` computed once."""
+    cand = candidate_edits(mark_edits) if cand is None else cand
     early = cand.where(F.col("reason").isNotNull()).select("seq", "reason")
     valid = cand.where(F.col("reason").isNull())
     cells = valid.select(*CELL).distinct()
@@ -65,11 +66,27 @@ def rejected_edits(book: Gradebook, mark_edits: DataFrame) -> DataFrame:
     return early.unionByName(late).distinct()
 
 
-def winning_edits(book: Gradebook, mark_edits: DataFrame) -> DataFrame:
+def _mark_code(grade):
+    """A valid normalized mark as a small integer (position in VALID_MARKS), so per-cell
+    winners aggregate with fixed-width buffers (hash aggregation, map-side combine)."""
+    out = None
+    for i, m in enumerate(M.VALID_MARKS):
+        out = F.when(grade == m, F.lit(i)) if out is None else out.when(grade == m, F.lit(i))
+    return out
+
+
+def _mark_of(code):
+    return F.element_at(F.array(*[F.lit(m) for m in M.VALID_MARKS]), code + 1)
+
+
+def winning_edits(book: Gradebook, mark_edits: DataFrame,
+                  cand: DataFrame | None = None) -> DataFrame:
     """Per cell, the accepted edit with the largest seq: (student_id, lesson_id, grade, seq)."""
-    cand = candidate_edits(mark_edits).where(F.col("reason").isNull())
+    cand = (candidate_edits(mark_edits) if cand is None else cand).where(F.col("reason").isNull())
     win = (cand.groupBy(*CELL)
-           .agg(F.max_by("grade", "seq").alias("grade"), F.max("seq").alias("seq")))
+           .agg(F.max_by(_mark_code(F.col("grade")), "seq").alias("code"),
+                F.max("seq").alias("seq"))
+           .select(*CELL, _mark_of(F.col("code")).alias("grade"), "seq"))
     status = cell_status(book, win.select(*CELL))
     return (win.join(status.where(F.col("cell_reason").isNull()).select(*CELL), CELL, "left_semi"))
 
@@ -81,13 +98,16 @@ def apply_winners(grades: DataFrame, winners: DataFrame) -> DataFrame:
     return keep.unionByName(winners.select("student_id", "lesson_id", "grade"))
 
 
-def upsert_marks(book: Gradebook, mark_edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+def upsert_marks(book: Gradebook, mark_edits: DataFrame,
+                 cand: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(new marks table, rejected edits) after applying the whole edit log as upserts.
 
     The largest accepted seq wins per cell whatever the arrival order, so applying a log twice,
-    or in seq-ordered pieces, gives the same table.
+    or in seq-ordered pieces, gives the same table.  Pass ``cand`` (``candidate_edits`` of the
+    log, persisted) to parse the log once for both outputs.
     """
-    return apply_winners(book.grades, winning_edits(book, mark_edits)), rejected_edits(book, mark_edits)
+    return (apply_winners(book.grades, winning_edits(book, mark_edits, cand)),
+            rejected_edits(book, mark_edits, cand))
 
 
 # --- edit-log analytics ----------------------------------------------------------------------

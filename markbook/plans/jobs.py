@@ -7,6 +7,7 @@ shared folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -214,9 +215,13 @@ def upsert_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole edit log; write the new marks table and the rejected edits to new
     folders; return the marks table as written."""
     book = _book(spark, data_dir)
-    new, rejected = E.upsert_marks(book, read_log(spark, data_dir, "mark_edits"))
+    log = read_log(spark, data_dir, "mark_edits")
+    cand = E.candidate_edits(log).persist(StorageLevel.MEMORY_AND_DISK)
+    new, rejected = E.upsert_marks(book, log, cand)
     write_side_output(rejected, "rejected_mark_edits")
-    return spark.read.parquet(write_table(new, "grades"))
+    path = write_table(new, "grades")
+    cand.unpersist()
+    return spark.read.parquet(path)
 
 
 def teacher_activity(spark: SparkSession, data_dir: str) -> DataFrame:

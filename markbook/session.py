@@ -44,4 +44,9 @@ def materialize(df):
     reader sees the same values even if tasks are retried.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached while the checkpoint is written, so the data is computed once: writing a reliable
+    # checkpoint runs a second job over the same plan.
+    df = df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out

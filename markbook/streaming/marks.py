@@ -27,12 +27,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook import schema
 from markbook.operators import analytics as A
-from markbook.operators.edits import CELL, apply_winners, rejected_edits, winning_edits
+from markbook.operators.edits import (CELL, apply_winners, candidate_edits, rejected_edits,
+                                      winning_edits)
+from markbook.session import materialize
 from markbook.sources.sinks import COMPLETE, _fs, _write_marker
 from markbook.sources.tables import Gradebook, path_exists
 
@@ -95,8 +98,10 @@ def current_marks(spark: SparkSession, book: Gradebook, out_dir: str) -> DataFra
 def apply_edit_batch(spark: SparkSession, book: Gradebook, batch: DataFrame, batch_id: int,
                      out_dir: str, reports: dict[str, Refresher] | None = None) -> None:
     """Handle one micro-batch of raw edit-log rows (see the module description)."""
-    _write_version(rejected_edits(book, batch), f"{out_dir}/{REJECTED}", batch_id)
-    touched = winning_edits(book, batch)
+    cand = candidate_edits(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    _write_version(rejected_edits(book, batch, cand), f"{out_dir}/{REJECTED}", batch_id)
+    touched = materialize(winning_edits(book, batch, cand))
+    cand.unpersist()
     prev = read_overlay(spark, out_dir, before=batch_id)
     merged = (prev.unionByName(touched.select(*CELL, "grade", "seq"))
               .groupBy(*CELL)
