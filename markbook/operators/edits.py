@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions import marks as M
 from markbook.operators.positions import running_max_before
-from markbook.sources.requests import parse_mark_edits
+from markbook.sources.requests import MARK_EDIT_FIELDS_SQL, parse_mark_edits
 from markbook.sources.tables import Gradebook
 
 INVALID_MARK = "invalid_mark"
@@ -180,3 +180,32 @@ def approx_daily_active_students(book: Gradebook, mark_edits: DataFrame,
     acc = accepted_edits(book, mark_edits)
     return (acc.groupBy(F.to_date("received_at").alias("arrival_day"))
             .agg(F.approx_count_distinct("student_id", relative_error).alias("distinct_students")))
+
+
+# Plain SQL of the batch upsert over the tables, used to test the plans above.
+_NORMALIZE_SQL = (r"upper(regexp_replace(grade, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}"
+                  r"\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r "
+                  r"\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}"
+                  r"\x{3000}]+$', '', 'g'))")
+
+UPSERT_MARKS_SQL = f"""
+WITH e AS ({MARK_EDIT_FIELDS_SQL}),
+acc AS (
+  SELECT seq, student_id, lesson_id, {_NORMALIZE_SQL} AS norm FROM e
+  WHERE reason IS NULL
+    AND {_NORMALIZE_SQL} IN ('2', '3', '4', '5', 'Н', '')
+    AND student_id IN (SELECT id FROM students) AND lesson_id IN (SELECT id FROM lessons)),
+win AS (SELECT student_id, lesson_id, arg_max(norm, seq) AS grade FROM acc
+        GROUP BY student_id, lesson_id)
+SELECT g.student_id, g.lesson_id, g.grade FROM grades g
+WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.student_id = g.student_id
+                                        AND w.lesson_id = g.lesson_id)
+UNION ALL
+SELECT student_id, lesson_id, grade FROM win
+"""
+
+FIND_MARKS_SQL = f"""
+SELECT g.student_id, g.lesson_id, g.grade FROM grades g
+WHERE (g.student_id, g.lesson_id) IN (
+  SELECT (student_id, lesson_id) FROM ({MARK_EDIT_FIELDS_SQL}) WHERE reason IS NULL)
+"""

@@ -56,3 +56,35 @@ def check_integrity(book: Gradebook) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _integrity_sql() -> str:
+    def row(table: str, rule: str) -> str:
+        keys = schema.PRIMARY_KEYS[table]
+        key = " || '/' || ".join(f"CAST({k} AS VARCHAR)" for k in keys)
+        return f"SELECT '{table}' AS tbl, '{rule}' AS rule, {key} AS key_text FROM {table}"
+
+    parts = []
+    for table in schema.TABLE_NAMES:
+        keys = ", ".join(schema.PRIMARY_KEYS[table])
+        set_ = " AND ".join(f"{k} IS NOT NULL" for k in schema.PRIMARY_KEYS[table])
+        parts.append(f"{row(table, 'primary_key')} WHERE {set_} GROUP BY {keys} "
+                     f"HAVING COUNT(*) > 1")
+        for c in schema.NOT_NULL[table]:
+            parts.append(f"{row(table, 'not_null:' + c)} WHERE {c} IS NULL")
+        for rule, cols in schema.UNIQUE.get(table, ()):
+            cs = ", ".join(cols)
+            nn = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+            parts.append(f"{row(table, rule)} WHERE ({cs}) IN (SELECT ({cs}) FROM {table} "
+                         f"WHERE {nn} GROUP BY {cs} HAVING COUNT(*) > 1)")
+        for c, n in schema.MAX_LENGTH.get(table, {}).items():
+            parts.append(f"{row(table, 'length:' + c)} WHERE length({c}) > {n}")
+    for table, col, parent, pcol in schema.FOREIGN_KEYS:
+        parts.append(f"{row(table, 'foreign_key:' + col)} WHERE {col} IS NOT NULL AND {col} "
+                     f"NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Plain SQL of the integrity audit over the tables, built from the same constraint lists, for
+# tests.
+INTEGRITY_SQL = _integrity_sql()

@@ -203,3 +203,39 @@ SELECT l.course_id, l.group_id, l.id AS lesson_id, l.lesson_date, s.id AS studen
 FROM lessons l JOIN students s ON s.group_id = l.group_id JOIN users u ON u.id = s.user_id
 LEFT JOIN grades g ON g.student_id = s.id AND g.lesson_id = l.id
 """
+
+RESOLVE_LESSONS_SQL = """
+WITH r AS (
+  SELECT seq, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS obj
+  FROM admin_requests WHERE entity = 'mark_by_date'),
+f AS (
+  SELECT seq,
+         CASE WHEN obj THEN json_type(body, '$.student_id') END AS ts,
+         CASE WHEN obj THEN json_extract_string(body, '$.student_id') END AS ss,
+         CASE WHEN obj THEN json_type(body, '$.course_id') END AS tc,
+         CASE WHEN obj THEN json_extract_string(body, '$.course_id') END AS sc,
+         CASE WHEN obj THEN json_type(body, '$.lesson_date') END AS td,
+         CASE WHEN obj THEN json_extract_string(body, '$.lesson_date') END AS sd
+  FROM r),
+q AS (
+  SELECT seq,
+         CASE WHEN ts IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(ss AS BIGINT)
+              WHEN ts = 'VARCHAR' AND regexp_full_match(ss, '[0-9]+') THEN TRY_CAST(ss AS BIGINT)
+         END AS student_id,
+         CASE WHEN tc IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(sc AS BIGINT)
+              WHEN tc = 'VARCHAR' AND regexp_full_match(sc, '[0-9]+') THEN TRY_CAST(sc AS BIGINT)
+         END AS course_id,
+         CASE WHEN td = 'VARCHAR' AND regexp_full_match(sd, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(sd AS DATE) END AS lesson_date
+  FROM f),
+ok AS (SELECT * FROM q WHERE student_id IS NOT NULL AND course_id IS NOT NULL
+                         AND lesson_date IS NOT NULL),
+first AS (SELECT course_id, group_id, lesson_date, MIN(id) AS lesson_id FROM lessons
+          GROUP BY course_id, group_id, lesson_date)
+SELECT ok.seq, ok.student_id, ok.course_id, ok.lesson_date, first.lesson_id,
+       first.lesson_id IS NOT NULL AS matched
+FROM ok LEFT JOIN students s ON s.id = ok.student_id
+LEFT JOIN first ON first.course_id = ok.course_id AND first.lesson_date = ok.lesson_date
+               AND first.group_id = s.group_id
+"""

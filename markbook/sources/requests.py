@@ -119,3 +119,47 @@ def readable_requests(admin_requests: DataFrame, entity: str, action: str) -> Da
     p = parse_admin_requests(admin_requests.where((F.col("entity") == entity)
                                                   & (F.col("action") == action)))
     return p.where(F.col("reason").isNull())
+
+
+# Plain SQL of the edit-log reading over the tables (views named like the tables), used to test
+# the plans above: JSON kinds come from json_type, ids may be integers or digit strings.
+MARK_EDIT_FIELDS_SQL = """
+WITH p AS (
+  SELECT seq, received_at, editor_user_id, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS obj
+  FROM mark_edits),
+f AS (
+  SELECT seq, received_at, editor_user_id, obj,
+         CASE WHEN obj THEN json_type(body, '$.student_id') END AS ts,
+         CASE WHEN obj THEN json_type(body, '$.lesson_id') END AS tl,
+         CASE WHEN obj THEN json_type(body, '$.grade') END AS tg,
+         CASE WHEN obj THEN json_extract_string(body, '$.student_id') END AS ss,
+         CASE WHEN obj THEN json_extract_string(body, '$.lesson_id') END AS sl,
+         CASE WHEN obj THEN json_extract_string(body, '$.grade') END AS sg
+  FROM p),
+t AS (
+  SELECT *,
+         CASE WHEN ts IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(ss AS BIGINT)
+              WHEN ts = 'VARCHAR' AND regexp_full_match(ss, '[0-9]+') THEN TRY_CAST(ss AS BIGINT)
+         END AS sid,
+         CASE WHEN tl IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(sl AS BIGINT)
+              WHEN tl = 'VARCHAR' AND regexp_full_match(sl, '[0-9]+') THEN TRY_CAST(sl AS BIGINT)
+         END AS lid
+  FROM f),
+r AS (
+  SELECT *,
+         CASE WHEN NOT obj THEN 'malformed'
+              WHEN ts IS NULL OR ts = 'NULL' OR tl IS NULL OR tl = 'NULL' OR tg IS NULL
+                   OR tg = 'NULL' THEN 'missing_field'
+              WHEN sid IS NULL OR lid IS NULL OR tg <> 'VARCHAR' THEN 'bad_type' END AS reason
+  FROM t)
+SELECT seq, received_at, editor_user_id,
+       CASE WHEN reason IS NULL THEN sid END AS student_id,
+       CASE WHEN reason IS NULL THEN lid END AS lesson_id,
+       CASE WHEN reason IS NULL THEN sg END AS grade, reason
+FROM r
+"""
+
+INGEST_MARK_EDITS_SQL = f"""
+SELECT DISTINCT seq, student_id, lesson_id, grade, reason FROM ({MARK_EDIT_FIELDS_SQL})
+"""

@@ -98,3 +98,16 @@ def load_summary(book: Gradebook) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _load_summary_sql() -> str:
+    parts = []
+    for name in schema.TABLE_NAMES:
+        bad = " OR ".join(f"{c} IS NULL" for c in schema.NOT_NULL[name])
+        parts.append(f"SELECT '{name}' AS table_name, COUNT(*) AS row_count, "
+                     f"COUNT(*) FILTER (WHERE {bad}) AS null_count FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Plain SQL of the load report over the tables (views named like the tables), for tests.
+LOAD_SUMMARY_SQL = _load_summary_sql()

@@ -3,9 +3,13 @@
 import pytest
 
 from markbook.operators import analytics as A
+from markbook.operators import edits as E
+from markbook.operators import integrity as IG
 from markbook.operators import directory as D
 from markbook.operators import journal as JR
 from markbook.plans import jobs
+from markbook.sources import requests as RQ
+from markbook.sources import tables as TB
 from tests.conftest import duck_for
 from tests.helpers import assert_same
 
@@ -36,6 +40,12 @@ CASES = [
     (jobs.lesson_schedule, JR.LESSON_SCHEDULE_SQL),
     (jobs.journal_marks, JR.JOURNAL_MARKS_SQL),
     (jobs.grade_grid, JR.GRADE_GRID_SQL),
+    (jobs.resolve_lessons, JR.RESOLVE_LESSONS_SQL),
+    (jobs.ingest_mark_edits, RQ.INGEST_MARK_EDITS_SQL),
+    (jobs.upsert_marks, E.UPSERT_MARKS_SQL),
+    (jobs.find_marks, E.FIND_MARKS_SQL),
+    (jobs.load_report, TB.LOAD_SUMMARY_SQL),
+    (jobs.check_integrity, IG.INTEGRITY_SQL),
 ]
 
 
