@@ -38,3 +38,13 @@ def two_decimals(c: Column | str) -> Column:
 def iso_date(c: Column | str) -> Column:
     """A date as 'YYYY-MM-DD' text, null stays null."""
     return F.date_format(_col(c), "yyyy-MM-dd")
+
+
+def day_month(c: Column | str) -> Column:
+    """A lesson date as the journal's column header, 'dd.MM'."""
+    return F.date_format(_col(c), "dd.MM")
+
+
+def role_matches(role: Column | str, required: str) -> Column:
+    """Role equality ignoring case (no trimming: ' STUDENT' is not a student)."""
+    return F.upper(_col(role)) == required.upper()

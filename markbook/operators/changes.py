@@ -485,14 +485,31 @@ def delete_users(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradebook,
     return delete_accounts(book, _targets(admin_requests, "user"))
 
 
-def delete_teachers(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradebook, DataFrame]:
-    """Accounts named by teacher delete requests (as account ids), deleted like accounts."""
-    return delete_accounts(book, _targets(admin_requests, "teacher"))
-
-
-def delete_students(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradebook, DataFrame]:
-    """Students named by student delete requests, deleted through their accounts."""
+def delete_teachers(book: Gradebook, admin_requests: DataFrame,
+                    by: str = "user_id") -> tuple[Gradebook, DataFrame]:
+    """Accounts named by teacher delete requests, deleted like accounts.  Targets are account
+    ids (``by="user_id"``, as the administration pages send them) or teacher profile ids
+    (``by="teacher_id"``), whose accounts are then deleted."""
+    targets = _targets(admin_requests, "teacher")
+    if by == "teacher_id":
+        targets = (book.teachers.join(targets, "id", "left_semi")
+                   .select(F.col("user_id").alias("id")))
+    return delete_accounts(book, targets)
+
+
+def delete_students(book: Gradebook, admin_requests: DataFrame,
+                    keep_account: bool = False) -> tuple[Gradebook, DataFrame]:
+    """Students named by student delete requests, deleted through their accounts; with
+    ``keep_account`` only the students rows and their marks go."""
     sids = _targets(admin_requests, "student")
+    if keep_account:
+        gone = book.students.join(sids, "id", "left_semi")
+        sid = sids.select(F.col("id").alias("student_id"))
+        gone_grades = book.grades.join(sid, "student_id", "left_semi")
+        new = book.with_tables(students=book.students.join(sids, "id", "left_anti"),
+                               grades=book.grades.join(sid, "student_id", "left_anti"))
+        return new, union_all([_deleted("students", gone),
+                               _deleted("grades", gone_grades, "student_id", "lesson_id")])
     accounts = book.students.join(sids, "id", "left_semi").select(F.col("user_id").alias("id"))
     return delete_accounts(book, accounts)
 

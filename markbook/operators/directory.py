@@ -45,6 +45,16 @@ def find_users(book: Gradebook, logins: DataFrame) -> DataFrame:
             .select("attempt_id", "user_id", "login", "role", "first_name", "last_name"))
 
 
+def find_accounts(book: Gradebook, ids: DataFrame, role: str | None = None) -> DataFrame:
+    """Accounts by id (a DataFrame with column ``id``), optionally only those whose role
+    matches ``role`` ignoring case.  The password hash is not returned."""
+    keys = ids.select(F.col("id").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
+    out = _accounts(book).join(keys, "user_id", "left_semi")
+    if role is not None:
+        out = out.where(X.role_matches("role", role))
+    return out
+
+
 def list_courses(book: Gradebook) -> DataFrame:
     """Every course, repeated names included, numbered by id."""
     return with_position(book.courses.select("id", "name"), [], [F.col("id").asc()])
@@ -83,9 +93,16 @@ def group_roster(book: Gradebook) -> DataFrame:
                                            F.col("id").asc()])
 
 
-def student_profiles(book: Gradebook) -> DataFrame:
-    """Profile of every student with an account: names, login, birth date and class name."""
-    return (book.students.join(_accounts(book), "user_id", "inner")
+def student_profiles(book: Gradebook, students: DataFrame | None = None,
+                     accounts: DataFrame | None = None) -> DataFrame:
+    """Profile of every student with an account: names, login, birth date and class name.
+    ``students`` (column ``id``) or ``accounts`` (column ``user_id``) narrow it to given keys."""
+    base = book.students
+    if students is not None:
+        base = base.join(students.select("id").distinct(), "id", "left_semi")
+    if accounts is not None:
+        base = base.join(accounts.select("user_id").distinct(), "user_id", "left_semi")
+    return (base.join(_accounts(book), "user_id", "inner")
             .join(_class_names(book), "group_id", "left")
             .select("id", "user_id", X.fill("first_name", X.DASH).alias("first_name"),
                     X.fill("last_name", X.DASH).alias("last_name"), "login", "dob", "group_id",
@@ -103,7 +120,7 @@ def resolve_principals(book: Gradebook) -> DataFrame:
     """The id each account's session acts as: its lowest student id for a student account
     (role equal to STUDENT ignoring case), otherwise the account id."""
     sid = book.students.groupBy("user_id").agg(F.min("id").alias("student_id"))
-    is_student = F.upper(F.col("role")) == "STUDENT"
+    is_student = X.role_matches("role", "STUDENT")
     return (_accounts(book).join(sid, "user_id", "left")
             .select("user_id", "login", "role",
                     F.when(is_student, F.col("student_id")).otherwise(F.col("user_id"))

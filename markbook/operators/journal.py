@@ -18,9 +18,12 @@ from markbook.operators.positions import with_position
 from markbook.sources.tables import Gradebook
 
 
-def lesson_schedule(book: Gradebook) -> DataFrame:
-    """Lessons of every journal numbered oldest first (date, then id), homework as stored."""
-    les = book.lessons.select("course_id", "group_id", "id", "lesson_date", "homework")
+def lesson_schedule(book: Gradebook, homework_placeholder: str | None = None) -> DataFrame:
+    """Lessons of every journal numbered oldest first (date, then id), homework as stored, or
+    with ``homework_placeholder`` (such as ``text.NO_HOMEWORK``) where there is none."""
+    hw = F.col("homework") if homework_placeholder is None else X.fill("homework",
+                                                                      homework_placeholder)
+    les = book.lessons.select("course_id", "group_id", "id", "lesson_date", hw.alias("homework"))
     return with_position(les, ["course_id", "group_id"],
                          [F.col("lesson_date").asc_nulls_last(), F.col("id").asc()])
 

@@ -152,3 +152,22 @@ def test_integrity_clean_and_dirty(spark):
     got = {(r.tbl, r.rule, r.key_text) for r in check_integrity(dirty).collect()}
     assert got == {("grades", "primary_key", "1/1"), ("grades", "length:grade", "77/1"),
                    ("grades", "foreign_key:student_id", "77/1")}
+
+
+def test_delete_student_keep_account_and_teacher_by_profile(spark):
+    book = golden_book(spark)
+    new, _ = C.delete_students(book, admin_log(spark, [(1, "student", "delete", 1, None)]),
+                               keep_account=True)
+    assert new.users.count() == 10 and new.students.count() == 5 and new.grades.count() == 8
+    new, _ = C.delete_teachers(book, admin_log(spark, [(1, "teacher", "delete", 2, None)]),
+                               by="teacher_id")
+    assert new.users.where("id = 3").count() == 0 and new.users.where("id = 2").count() == 1
+
+
+def test_find_accounts_and_profiles(spark):
+    book = golden_book(spark)
+    ids = spark.createDataFrame([(2,), (11,), (99,)], "id long")
+    assert sorted(r.user_id for r in D.find_accounts(book, ids).collect()) == [2, 11]
+    assert [r.user_id for r in D.find_accounts(book, ids, role="teacher").collect()] == [2]
+    p = D.student_profiles(book, students=spark.createDataFrame([(6,)], "id long")).collect()
+    assert [(r.first_name, r.group_name) for r in p] == [("—", "Нет группы")]
