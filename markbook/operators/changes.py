@@ -587,11 +587,39 @@ def upsert_marks_by_date(book: Gradebook, admin_requests: DataFrame) -> tuple[Gr
 
 # --- a whole administration batch -----------------------------------------------------------
 
-def _settle(old: Gradebook, new: Gradebook) -> Gradebook:
-    """Checkpoint the tables a step changed, so the next step plans over stored data instead of
-    an ever-growing lineage."""
-    changed = {n: materialize(df) for n, df in new.items() if df is not old.table(n)}
-    return new.with_tables(**changed)
+def delete_everything_named(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradebook, DataFrame]:
+    """All delete requests of a batch as one cascade: the accounts named by user and teacher
+    deletes and the accounts of deleted students, then the named classes and courses.
+
+    Deletions commute, so one pass over each child table (marks above all) replaces a pass per
+    request kind.  Returns (book, changes)."""
+    students = _targets(admin_requests, "student")
+    accounts = union_all([
+        _targets(admin_requests, "user"), _targets(admin_requests, "teacher"),
+        book.students.join(students, "id", "left_semi").select(F.col("user_id").alias("id"))])
+    book, by_account = delete_accounts(book, accounts)
+    book, by_group = delete_groups(book, admin_requests)
+    book, by_course = delete_courses(book, admin_requests)
+    return book, union_all([by_account, by_group, by_course]).distinct()
+
+
+class _Settler:
+    """Checkpoints a table after every few changes, so chained steps plan over stored data
+    instead of an ever-growing lineage, without rewriting large tables on every step."""
+
+    def __init__(self, every: int = 3):
+        self.every = every
+        self.changes: dict[str, int] = {}
+
+    def __call__(self, old: Gradebook, new: Gradebook) -> Gradebook:
+        settled = {}
+        for name, df in new.items():
+            if df is old.table(name):
+                continue
+            self.changes[name] = self.changes.get(name, 0) + 1
+            if self.changes[name] % self.every == 0:
+                settled[name] = materialize(df)
+        return new.with_tables(**settled)
 
 
 def apply_admin_requests(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradebook, DataFrame]:
@@ -613,18 +641,17 @@ def apply_admin_requests(book: Gradebook, admin_requests: DataFrame) -> tuple[Gr
              with_hashes(enrol_students), lambda b, r: (sync_teachers(b)[0], None, None),
              add_lessons, assign_loads, unassign_loads, update_users, update_teachers,
              update_students, rename_courses, rename_groups, with_hashes(set_password_hashes)]
+    settle = _Settler()
     rejected = []
     for step in steps:
         new, _, rej = step(book, admin_requests)
-        book = _settle(book, new)
+        book = settle(book, new)
         if rej is not None:
             rejected.append(materialize(rej))
     new, rej = upsert_marks_by_date(book, admin_requests)
-    book = _settle(book, new)
+    book = settle(book, new)
     rejected.append(materialize(rej))
-    for step in (delete_users, delete_students, delete_teachers, delete_groups, delete_courses):
-        new, _ = step(book, admin_requests)
-        book = _settle(book, new)
+    book, _ = delete_everything_named(book, admin_requests)
     kinds = admin_requests.select("seq", "entity", "action")
     return book, union_all(rejected).join(kinds, "seq", "left").select("seq", "entity", "action",
                                                                       "reason")

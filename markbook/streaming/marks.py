@@ -5,21 +5,21 @@ micro-batch is handled by ``foreachBatch``:
 
 1. The batch's edits are parsed and validated exactly as the batch upsert does; rejected edits
    are written as a side output of that batch.
-2. The batch's accepted edits are reduced to one winner per cell (largest seq) and merged with
-   the previous batch's *overlay*: the table of every edited cell with its winning seq.  A later
-   seq always wins, whatever the arrival order, so late edits are never dropped and a
-   redelivered or retried edit changes nothing.
-3. The overlay is written as a new version folder named after the batch id; a marker file
-   written last makes it visible.  The current marks table is the stored marks with the overlay
-   applied (``current_marks``), so a micro-batch rewrites only the edited cells, not the whole
-   marks table.
+2. The batch's accepted edits are reduced to one winner per cell (largest seq) and written as
+   the batch's *delta*, a version folder named after the batch id with a marker file written
+   last.  The *overlay* -- every edited cell with its winning seq -- is the latest compacted
+   overlay plus the deltas after it, folded by largest seq; every few batches a new compacted
+   overlay is written.  A later seq always wins, whatever the arrival order, so late edits are
+   never dropped and a redelivered or retried edit changes nothing.
+3. The current marks table is the stored marks with the overlay applied (``current_marks``), so
+   a micro-batch writes only the cells it touched, never the whole marks table.
 4. Optional reports (class rating, forecasts) are refreshed for the students touched by the
    batch and written as new versions too.
 
 The stream's checkpoint records which batches committed.  After a stop, the restarted query
-replays the last uncommitted batch with the same id and the same files; it reads the overlay of
-the batch before, so the replay writes the same content again and nothing is lost or applied
-twice.  Versions are only ever added, never overwritten or deleted.
+replays the last uncommitted batch with the same id and the same files; its delta depends on
+that batch alone and a compaction on the batches up to it, so the replay writes the same
+content again and nothing is lost or applied twice.  Versions are only ever added, never overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ from markbook.sources.sinks import COMPLETE, _fs, _write_marker
 from markbook.sources.tables import Gradebook, path_exists
 
 OVERLAY = "overlay"
+DELTAS = "deltas"
 REJECTED = "rejected"
 OVERLAY_SCHEMA = "student_id bigint, lesson_id bigint, grade string, seq bigint"
 
@@ -83,11 +84,34 @@ def _write_version(df: DataFrame, folder: str, batch_id: int) -> str:
     return path
 
 
+def _latest_per_batch(spark: SparkSession, folder: str, after: int, before: int) -> list[str]:
+    """One completed version path per batch id in (after, before); replays of a batch wrote
+    identical content, so any of them will do."""
+    chosen: dict[int, str] = {}
+    for bid, path in _versions(spark, folder):
+        if after < bid < before:
+            chosen[bid] = path
+    return [chosen[b] for b in sorted(chosen)]
+
+
 def read_overlay(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
-    path = latest_version(spark, f"{out_dir}/{OVERLAY}", before)
-    if path is None:
+    """Every edited cell with its winning (largest-seq) edit, as of the batches below
+    ``before``: the latest compacted overlay plus the per-batch deltas written after it."""
+    limit = before if before is not None else 1 << 62
+    base_path = latest_version(spark, f"{out_dir}/{OVERLAY}", limit)
+    base_id = -1 if base_path is None else int(base_path.rsplit("/b", 1)[1].split("-", 1)[0])
+    parts = [spark.read.schema(OVERLAY_SCHEMA).parquet(p)
+             for p in ([base_path] if base_path else [])
+             + _latest_per_batch(spark, f"{out_dir}/{DELTAS}", base_id, limit)]
+    if not parts:
         return spark.createDataFrame([], OVERLAY_SCHEMA)
-    return spark.read.schema(OVERLAY_SCHEMA).parquet(path)
+    if len(parts) == 1:
+        return parts[0]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return (union.groupBy(*CELL)
+            .agg(F.max_by("grade", "seq").alias("grade"), F.max("seq").alias("seq")))
 
 
 def current_marks(spark: SparkSession, book: Gradebook, out_dir: str) -> DataFrame:
@@ -96,19 +120,27 @@ def current_marks(spark: SparkSession, book: Gradebook, out_dir: str) -> DataFra
 
 
 def apply_edit_batch(spark: SparkSession, book: Gradebook, batch: DataFrame, batch_id: int,
-                     out_dir: str, reports: dict[str, Refresher] | None = None) -> None:
-    """Handle one micro-batch of raw edit-log rows (see the module description)."""
+                     out_dir: str, reports: dict[str, Refresher] | None = None,
+                     compact_every: int = 10) -> None:
+    """Handle one micro-batch of raw edit-log rows (see the module description).
+
+    The batch writes only the cells it touched (a delta); every ``compact_every`` batches the
+    deltas since the last compaction are folded into a new full overlay, so reading the
+    current state never reads more than ``compact_every`` deltas.
+    """
     cand = candidate_edits(batch).persist(StorageLevel.MEMORY_AND_DISK)
     _write_version(rejected_edits(book, batch, cand), f"{out_dir}/{REJECTED}", batch_id)
-    touched = materialize(winning_edits(book, batch, cand))
+    touched = winning_edits(book, batch, cand).select(*CELL, "grade", "seq")
+    delta_path = _write_version(touched, f"{out_dir}/{DELTAS}", batch_id)
     cand.unpersist()
-    prev = read_overlay(spark, out_dir, before=batch_id)
-    merged = (prev.unionByName(touched.select(*CELL, "grade", "seq"))
-              .groupBy(*CELL)
-              .agg(F.max_by("grade", "seq").alias("grade"), F.max("seq").alias("seq")))
-    path = _write_version(merged, f"{out_dir}/{OVERLAY}", batch_id)
+    if batch_id % compact_every == compact_every - 1:
+        _write_version(read_overlay(spark, out_dir, before=batch_id + 1), f"{out_dir}/{OVERLAY}",
+                       batch_id)
     if reports:
-        overlay = spark.read.schema(OVERLAY_SCHEMA).parquet(path)
+        touched = spark.read.schema(OVERLAY_SCHEMA).parquet(delta_path)
+        students = touched.select("student_id").distinct()
+        overlay = read_overlay(spark, out_dir, before=batch_id + 1).join(students, "student_id",
+                                                                         "left_semi")
         now = book.with_tables(grades=apply_winners(book.grades, overlay))
         cells = touched.select(*CELL)
         for name, refresh in reports.items():
@@ -120,13 +152,13 @@ def apply_edit_batch(spark: SparkSession, book: Gradebook, batch: DataFrame, bat
 def run_edit_stream(spark: SparkSession, book: Gradebook, source: str, out_dir: str,
                     reports: dict[str, Refresher] | None = None,
                     max_files_per_trigger: int | None = None, available_now: bool = True,
-                    processing_time: str | None = None):
+                    processing_time: str | None = None, compact_every: int = 10):
     """Start (or resume, from ``out_dir/_checkpoint``) the edit stream.  With
     ``available_now`` it processes everything present and stops; otherwise it keeps running on
     ``processing_time`` triggers and the StreamingQuery is returned."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_edit_batch(spark, book, batch, batch_id, out_dir, reports)
+        apply_edit_batch(spark, book, batch, batch_id, out_dir, reports, compact_every)
 
     writer = (edit_stream(spark, source, max_files_per_trigger).writeStream
               .foreachBatch(on_batch)

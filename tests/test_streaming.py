@@ -39,19 +39,20 @@ def test_stream_equals_batch_across_restart(spark, odd):
     for p in staged[:2]:
         os.rename(p, os.path.join(landing, os.path.basename(p)))
     ST.run_edit_stream(spark, book, landing + "/*", out, ST.stream_reports(["group_rating"]),
-                       max_files_per_trigger=1)
+                       max_files_per_trigger=1, compact_every=2)
     # The rest lands; the restarted query resumes from its checkpoint.
     for p in staged[2:]:
         os.rename(p, os.path.join(landing, os.path.basename(p)))
     ST.run_edit_stream(spark, book, landing + "/*", out, ST.stream_reports(["group_rating"]),
-                       max_files_per_trigger=1)
+                       max_files_per_trigger=1, compact_every=2)
+    assert len(ST._versions(spark, f"{out}/{ST.OVERLAY}")) == 2
     batch, _ = E.upsert_marks(book, me)
     streamed = ST.current_marks(spark, book, out)
     assert _rows(streamed) == _rows(batch)
     rating = A.group_rating(book.with_tables(grades=batch))
     assert _rows(ST.latest_report(spark, out, "group_rating")) == _rows(rating)
     # Replaying the last batch (as after a crash before its commit) changes nothing.
-    last = max(v for v, _ in ST._versions(spark, f"{out}/overlay"))
+    last = max(v for v, _ in ST._versions(spark, f"{out}/{ST.DELTAS}"))
     tail = spark.read.parquet(os.path.join(landing, "part-004"))
     ST.apply_edit_batch(spark, book, tail, last, out)
     assert _rows(ST.current_marks(spark, book, out)) == _rows(batch)
