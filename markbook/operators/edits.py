@@ -144,11 +144,18 @@ def teacher_activity(book: Gradebook, mark_edits: DataFrame) -> DataFrame:
 
 def edit_churn(book: Gradebook, mark_edits: DataFrame) -> DataFrame:
     """Cells with at least two accepted edits (one per seq): how many, how many distinct marks,
-    and the mark of the largest seq."""
-    acc = accepted_edits(book, mark_edits).select("seq", *CELL, "grade").distinct()
-    per_mark = acc.groupBy(*CELL, "grade").agg(F.count(F.lit(1)).alias("k"),
-                                               F.max("seq").alias("last_seq"))
-    return (per_mark.groupBy(*CELL)
+    and the mark of the largest seq.
+
+    Edits are reduced to one row per (cell, mark) -- deduplicated by seq first, which spreads a
+    hot cell by seq -- before the cells are checked against students and lessons."""
+    cand = candidate_edits(mark_edits).where(F.col("reason").isNull())
+    per_mark = (cand.select(*CELL, "grade", "seq").distinct()
+                .groupBy(*CELL, "grade").agg(F.count(F.lit(1)).alias("k"),
+                                             F.max("seq").alias("last_seq")))
+    ok = cell_status(book, per_mark.select(*CELL).distinct()).where(
+        F.col("cell_reason").isNull()).select(*CELL)
+    return (per_mark.join(ok, CELL, "left_semi")
+            .groupBy(*CELL)
             .agg(F.sum("k").alias("edits"), F.count(F.lit(1)).alias("distinct_marks"),
                  F.max_by("grade", "last_seq").alias("final_grade"))
             .where(F.col("edits") >= 2))
@@ -175,10 +182,15 @@ def late_edit_counts(mark_edits: DataFrame) -> DataFrame:
 
 def approx_daily_active_students(book: Gradebook, mark_edits: DataFrame,
                                  relative_error: float = 0.01) -> DataFrame:
-    """Per UTC arrival day with an accepted edit: an HyperLogLog++ estimate of the distinct
-    students edited (mergeable sketches, so no day is gathered into one task)."""
-    acc = accepted_edits(book, mark_edits)
-    return (acc.groupBy(F.to_date("received_at").alias("arrival_day"))
+    """Per UTC arrival day with an accepted edit: a HyperLogLog++ estimate of the distinct
+    students edited.  Edits are first reduced to distinct (day, cell) rows, so a cell edited
+    all day long is one row before any join; the sketches merge across partitions."""
+    cand = candidate_edits(mark_edits).where(F.col("reason").isNull())
+    per_day = cand.select(F.to_date("received_at").alias("arrival_day"), *CELL).distinct()
+    ok = cell_status(book, per_day.select(*CELL).distinct()).where(
+        F.col("cell_reason").isNull()).select(*CELL)
+    return (per_day.join(ok, CELL, "left_semi")
+            .groupBy("arrival_day")
             .agg(F.approx_count_distinct("student_id", relative_error).alias("distinct_students")))
 
 
