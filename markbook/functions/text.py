@@ -48,3 +48,9 @@ def day_month(c: Column | str) -> Column:
 def role_matches(role: Column | str, required: str) -> Column:
     """Role equality ignoring case (no trimming: ' STUDENT' is not a student)."""
     return F.upper(_col(role)) == required.upper()
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions import marks as M
+from markbook.functions import text as X
 from markbook.operators.positions import running_max_before
 from markbook.sources.requests import MARK_EDIT_FIELDS_SQL, parse_mark_edits
 from markbook.sources.tables import Gradebook
@@ -173,7 +174,7 @@ def late_edit_counts(mark_edits: DataFrame) -> DataFrame:
     rows = mark_edits.select("seq", "received_at")
     prior = running_max_before(rows, "received_at", "seq")
     late = F.col("prior_max").isNotNull() & (F.col("prior_max") > F.col("seq"))
-    return (prior.groupBy(F.to_date("received_at").alias("arrival_day"))
+    return (prior.groupBy(X.utc_day("received_at").alias("arrival_day"))
             .agg(F.count(F.lit(1)).alias("received"),
                  F.count(F.when(late, 1)).alias("late"),
                  F.coalesce(F.max(F.when(late, F.col("prior_max") - F.col("seq"))),
@@ -186,7 +187,7 @@ def approx_daily_active_students(book: Gradebook, mark_edits: DataFrame,
     students edited.  Edits are first reduced to distinct (day, cell) rows, so a cell edited
     all day long is one row before any join; the sketches merge across partitions."""
     cand = candidate_edits(mark_edits).where(F.col("reason").isNull())
-    per_day = cand.select(F.to_date("received_at").alias("arrival_day"), *CELL).distinct()
+    per_day = cand.select(X.utc_day("received_at").alias("arrival_day"), *CELL).distinct()
     ok = cell_status(book, per_day.select(*CELL).distinct()).where(
         F.col("cell_reason").isNull()).select(*CELL)
     return (per_day.join(ok, CELL, "left_semi")

@@ -187,3 +187,14 @@ def test_running_max_strictly_before(spark):
     df = spark.createDataFrame(rows, "t timestamp, v long")
     got = sorted((r.t, r.v, r.prior_max) for r in running_max_before(df, "t", "v", num_partitions=3).collect())
     assert [p for _, _, p in got] == [None, None, 9, 9, 9, 10]
+
+
+def test_arrival_days_ignore_session_time_zone(spark, odd_edits):
+    _, me, _, _, _, _ = odd_edits
+    want = sorted(map(tuple, E.late_edit_counts(me).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = sorted(map(tuple, E.late_edit_counts(me).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want
