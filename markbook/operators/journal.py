@@ -166,6 +166,10 @@ def journal_matrix(book: Gradebook, course_id: int | None = None,
         ["course_id", "group_id"], [F.col("lesson_date").asc_nulls_last(), F.col("lesson_id").asc()],
         name="column")
     width = numbered.agg(F.max("column")).first()[0] or 0
+    if width == 0:
+        return book.lessons.sparkSession.createDataFrame(
+            [], "course_id bigint, group_id bigint, student_id bigint, student_name string, "
+                "lesson_dates array<date>")
     members = current_members(book).select(
         F.col("id").alias("student_id"), "group_id",
         X.full_name("last_name", "first_name").alias("student_name"))
