@@ -622,15 +622,37 @@ class _Settler:
         return new.with_tables(**settled)
 
 
-def apply_admin_requests(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradebook, DataFrame]:
-    """Apply one batch of administration requests to all eight tables.
-
-    Kinds apply in dependency order -- classes and courses, accounts, profiles, lessons, loads,
-    updates and renames, passwords, marks by date, then deletes with their cascades -- and
-    within a kind in seq order, so a request may rely on any earlier-kind request of the batch.
-    Callers that need strict seq order across kinds submit the log in consecutive seq windows,
-    one batch per window.  Returns (new book, rejected (seq, entity, action, reason)).
+def apply_admin_requests(book: Gradebook, admin_requests: DataFrame,
+                         windows: int = 1) -> tuple[Gradebook, DataFrame]:
+    """Apply administration requests to all eight tables.
+
+    Within one batch, kinds apply in dependency order -- classes and courses, accounts,
+    profiles, lessons, loads, updates and renames, passwords, marks by date, then deletes with
+    their cascades -- and within a kind in seq order, so a request may rely on any earlier-kind
+    request of the batch.  With ``windows`` > 1 the log is cut into that many consecutive seq
+    ranges (from approximate quantiles of seq) applied one after another, so requests of
+    different kinds in different windows follow seq order.  Returns (new book, rejected (seq,
+    entity, action, reason)).
     """
+    if windows <= 1:
+        return _apply_batch(book, admin_requests)
+    cuts = admin_requests.approxQuantile("seq", [i / windows for i in range(1, windows)], 0.001)
+    edges = [None] + sorted(set(cuts)) + [None]
+    rejected = []
+    for lo, hi in zip(edges, edges[1:]):
+        part = admin_requests
+        if lo is not None:
+            part = part.where(F.col("seq") > F.lit(lo))
+        if hi is not None:
+            part = part.where(F.col("seq") <= F.lit(hi))
+        book, rej = _apply_batch(book, materialize(part))
+        book = book.with_tables(**{n: materialize(df) for n, df in book.items()})
+        rejected.append(rej)
+    return book, union_all(rejected)
+
+
+def _apply_batch(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradebook, DataFrame]:
+    """One batch of ``apply_admin_requests``."""
     from markbook.operators.credentials import hash_credentials
     hashes = hash_credentials(admin_requests)
 
