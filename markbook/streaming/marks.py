@@ -35,7 +35,6 @@ from markbook import schema
 from markbook.operators import analytics as A
 from markbook.operators.edits import (CELL, apply_winners, candidate_edits, rejected_edits,
                                       winning_edits)
-from markbook.session import materialize
 from markbook.sources.sinks import COMPLETE, _fs, _write_marker
 from markbook.sources.tables import Gradebook, path_exists
 
