@@ -187,3 +187,12 @@ def test_admin_batch_and_seq_windows(spark):
     two, rej2 = C.apply_admin_requests(book, log, windows=2)
     assert sorted(r.name for r in two.class_groups.collect()) == ["G-21", "G-22", "G-23", "X"]
     assert rej2.count() == 0
+
+
+def test_journal_matrix_one_journal(spark):
+    m = JR.journal_matrix(golden_book(spark), course_id=1, group_id=1)
+    rows = {r.student_id: [r[f"lesson_00{i}"] for i in range(1, 5)] for r in m.collect()}
+    assert rows == {1: ["3", "Н", "4", "5"], 2: ["5", "4", "3", ""], 3: ["Н", "", "", ""],
+                    4: ["", "", "", ""]}
+    names = {r.student_id: r.student_name for r in m.collect()}
+    assert names[2] == "Ёлкин Борис"
