@@ -196,3 +196,16 @@ def test_journal_matrix_one_journal(spark):
                     4: ["", "", "", ""]}
     names = {r.student_id: r.student_name for r in m.collect()}
     assert names[2] == "Ёлкин Борис"
+
+
+def test_marks_by_date_largest_lesson_wins(spark):
+    import datetime
+    d = datetime.date
+    m = {(r.course_id, r.group_id, r.student_id): r for r in JR.marks_by_date(golden_book(spark)).collect()}
+    s1 = m[1, 1, 1]
+    assert s1.dates == [d(2024, 9, 2), d(2024, 9, 9), d(2024, 9, 16), d(2024, 9, 23)]
+    assert s1.marks == {d(2024, 9, 2): "3", d(2024, 9, 9): "Н", d(2024, 9, 16): "4",
+                        d(2024, 9, 23): "5"}
+    assert m[1, 1, 2].marks == {d(2024, 9, 2): "5", d(2024, 9, 9): "4", d(2024, 9, 16): "3"}
+    assert m[1, 2, 5].marks == {d(2024, 9, 2): "4"}
+    assert m[1, 1, 4].marks == {} and m[1, 1, 2].student_name == "Ёлкин Борис"
