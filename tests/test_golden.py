@@ -209,3 +209,13 @@ def test_marks_by_date_largest_lesson_wins(spark):
     assert m[1, 1, 2].marks == {d(2024, 9, 2): "5", d(2024, 9, 9): "4", d(2024, 9, 16): "3"}
     assert m[1, 2, 5].marks == {d(2024, 9, 2): "4"}
     assert m[1, 1, 4].marks == {} and m[1, 1, 2].student_name == "Ёлкин Борис"
+
+
+def test_journal_document(spark):
+    docs = {(r.course_id, r.group_id): r for r in JR.journal_document(golden_book(spark)).collect()}
+    doc = docs[1, 1]
+    assert [x.id for x in doc.lessons] == [1, 2, 3, 4] and doc.lessons[1].homework is None
+    assert [x.id for x in doc.students] == [1, 4, 2, 3]
+    assert [(g.student_id, g.lesson_id) for g in doc.grades][-1] == (5, 1) and len(doc.grades) == 11
+    assert docs[1, 2].students[0].id == 5 and len(docs[1, 2].grades) == 1
+    assert set(docs) == {(1, 1), (2, 1), (1, 2), (3, 1)}
