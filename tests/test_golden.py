@@ -219,3 +219,17 @@ def test_journal_document(spark):
     assert [(g.student_id, g.lesson_id) for g in doc.grades][-1] == (5, 1) and len(doc.grades) == 11
     assert docs[1, 2].students[0].id == 5 and len(docs[1, 2].grades) == 1
     assert set(docs) == {(1, 1), (2, 1), (1, 2), (3, 1)}
+
+
+def test_report_card_and_teacher_lists(spark):
+    book = golden_book(spark)
+    cards = {(r.student_id, r.course_id): r for r in A.report_card(book).collect()}
+    c = cards[1, 1]
+    assert [m.lesson_id for m in c.marks] == [4, 3, 2, 1] and c.course_name == "Math"
+    assert [m.lesson_id for m in cards[1, 2].marks] == [8, 5] and cards[1, 2].trend == "down"
+    assert cards[3, 1].marks[0].grade is None and cards[3, 1].trend == "none"
+    lists = {r.user_id: r for r in D.teacher_group_lists(book).collect()}
+    assert set(lists) == {2, 3, 4}
+    assert (lists[2].group_ids, lists[2].group_names) == ([1, 2], ["G-21", "G-22"])
+    assert (lists[3].group_ids, lists[3].group_names) == ([], [])
+    assert lists[4].group_ids == [1]
