@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.llm import near_duplicates, sharding
-from markbook.llm.common import read_table
+from markbook.llm import near_duplicates, quality, secrets, sharding, toxicity
+from markbook.llm.common import held_out, read_table
 
 
 def size_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +19,27 @@ def size_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles are at least 80 % the same."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), 4, 80)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones that aren't held out."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return (quality.score(docs, quality.train(docs, labels))
+            .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that aren't held out."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return (toxicity.toxicity(docs, labels)
+            .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, with the counts of the three basic kinds."""
+    found = secrets.scan_secrets(read_table(spark, data_dir, "documents"))
+    basic = ("assign", "access", "hex")
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(of_kind, basic),
+                        F.sha2(secrets.listed(F.filter("spans", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
+                        secrets.listed(F.col("spans")).alias("spans"))

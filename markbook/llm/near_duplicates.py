@@ -11,15 +11,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.llm.common import stored, texts
 from markbook.llm.components import connected_components
 from markbook.llm.wordhash import mix, shingles
 
-#: With these a pair of similarity 0.8 shares no band with probability 5e-5.
-BANDS, BAND_ROWS = 25, 5
+#: With these a pair of similarity 0.8 shares no band with probability 8e-5.
+BANDS, BAND_ROWS = 40, 7
+#: The lowest bits of all coordinates, 64 to a column.  Two sets of similarity s differ in about
+#: (1 - s) / 2 of the bits; a pair of similarity 0.8 misses the limit with probability 4e-5.
+BITS = [f"bits_{i}" for i in range(-(-BANDS * BAND_ROWS // 64))]
+MOST_BITS_APART = 48
 BLOCK = 1 << 15  # shingles permuted at once, so that they stay in the processor's cache
 
 
@@ -49,13 +53,17 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _sketches(size: int):
-    @F.pandas_udf("n_shingles long, low long, high long, bands array<long>")
+    @F.pandas_udf(f"n_shingles long, low long, high long, bands array<long>, {' long, '.join(BITS)} long")
     def sketch(text: pd.Series) -> pd.DataFrame:
         sets = [shingles(t, size) for t in text]
         full = [s for s in sets if len(s)]
         keys = np.zeros((len(full), BANDS), np.uint64)
+        bits = np.zeros((len(sets), 8 * len(BITS)), np.uint8)
         if full:
-            rows = signatures(full).reshape(len(full), BANDS, BAND_ROWS).astype(np.uint64)
+            rows = signatures(full)
+            packed = np.packbits((rows & 1).astype(np.uint8), axis=1)
+            bits[[len(s) > 0 for s in sets], : packed.shape[1]] = packed
+            rows = rows.reshape(len(full), BANDS, BAND_ROWS).astype(np.uint64)
             keys += np.arange(1, BANDS + 1, dtype=np.uint64)
             for r in range(BAND_ROWS):
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, r])
@@ -66,10 +74,16 @@ def _sketches(size: int):
             "high": [int(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64))
                      if len(s) else 0 for s in sets],
             "bands": [next(bands) if len(s) else [] for s in sets],
-        })
+        } | dict(zip(BITS, bits.view(np.int64).T, strict=True)))
     return sketch
 
 
+def _alike(one: str, other: str) -> Column:
+    """Whether the bits of the rows under two table aliases allow for the wanted similarity."""
+    apart = sum((F.bit_count(F.col(f"{one}.{b}").bitwiseXOR(F.col(f"{other}.{b}"))) for b in BITS), F.lit(0))
+    return apart <= MOST_BITS_APART
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are at least ``percent`` % similar."""
     @F.pandas_udf("binary")
@@ -112,24 +126,33 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     same = ["n_shingles", "low", "high"]
     sets = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = sets.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    members = stored(sets.join(firsts, (sets.doc_id == firsts.first_id), "left_semi")
+    members = stored(sets.join(firsts, sets.doc_id == firsts.first_id, "left_semi")
                      .select("doc_id", F.explode("bands").alias("bucket")), "buckets")
-    heads = members.groupBy("bucket").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    shared = stored(members.join(heads, "bucket").select("bucket", F.col("doc_id").alias("a"), "b"), "shared")
-    tried = stored(shared.where("a <> b").select("a", "b").distinct(), "candidates")
+    heads = members.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
+    bits = sketches.select("doc_id", *BITS)
+    shared = stored(members.join(heads, "bucket").join(bits, "doc_id")
+                    .select("bucket", "head", "doc_id", *BITS), "shared")
+    tried = stored(shared.where("doc_id <> head").drop("bucket").distinct().alias("x")
+                   .join(bits.alias("y"), (F.col("x.head") == F.col("y.doc_id")) & _alike("x", "y"))
+                   .select(F.col("x.doc_id").alias("a"), F.col("x.head").alias("b")), "candidates")
     links = _confirmed(tried, docs, shingle_words, percent)
 
     groups = connected_components(links)
-    placed = (shared.join(groups, F.col("a") == F.col("id"), "left")
-              .select("bucket", "a", F.coalesce("component_id", "a").alias("component")))
-    parts = placed.select("bucket", "component").distinct()
-    apart = (parts.join(parts.select("bucket", F.col("component").alias("other")), "bucket")
-             .where("component < other"))
-    rest = (apart.join(placed, ["bucket", "component"])
-            .join(placed.select("bucket", F.col("a").alias("b"), F.col("component").alias("other")),
-                  ["bucket", "other"])
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
+    placed = stored(shared.join(groups, F.col("doc_id") == F.col("id"), "left")
+                    .select("bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component"), *BITS),
+                    "placed")
+    # A group with one member in a bucket stands for that member, so its bits decide at once.
+    parts = placed.groupBy("bucket", "component").agg(
+        F.count("*").alias("n"), *(F.min(b).alias(b) for b in BITS))
+    apart = (parts.alias("x").join(parts.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
+                                   & (F.col("x.component") < F.col("y.component"))
+                                   & ((F.col("x.n") > 1) | (F.col("y.n") > 1) | _alike("x", "y")))
+             .select("x.bucket", F.col("x.component").alias("component"), F.col("y.component").alias("other")))
+    rest = (apart.join(placed, ["bucket", "component"]).alias("x")
+            .join(placed.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
+                  & (F.col("x.other") == F.col("y.component")) & _alike("x", "y"))
+            .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
+            .distinct().join(tried, ["a", "b"], "left_anti"))
     rest = stored(rest, "candidates")
     if not rest.isEmpty():
         groups = connected_components(links.union(_confirmed(rest, docs, shingle_words, percent)))
