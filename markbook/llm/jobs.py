@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.llm import near_duplicates, quality, secrets, sharding, toxicity
-from markbook.llm.common import held_out, read_table
+from markbook.llm import near_duplicates, packing, quality, secrets, sharding, token_counts, toxicity
+from markbook.llm.common import held_out, read_table, stored
+from markbook.session import new_location
 
 
 def size_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +44,21 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(of_kind, basic),
                         F.sha2(secrets.listed(F.filter("spans", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
                         secrets.listed(F.col("spans")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 1024 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), 1024).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of the distinct texts by source and language: all are loaded, then repeats taken back."""
+    docs = read_table(spark, data_dir, "documents").withColumn("copies_of", F.sha2(F.coalesce("text", F.lit("")), 256))
+    counted = stored(token_counts.count_tokens(docs, "byte-bpe-50k").drop("text"), "token-counts")
+    state = new_location(spark, "corpus/token-totals")
+    token_counts.commit(token_counts.signed(counted, 1), state, "load")
+    first = counted.groupBy("copies_of").agg(F.min("doc_id").alias("first_id"))
+    repeats = counted.join(first, "copies_of").where("doc_id > first_id")
+    token_counts.commit(token_counts.signed(repeats, -1), state, "repeats")
+    return token_counts.totals(spark, state)
