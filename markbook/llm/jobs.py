@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.llm import near_duplicates, packing, quality, secrets, sharding, token_counts, toxicity
+from markbook.llm import decontamination, near_duplicates, packing, quality, secrets, sharding, token_counts, toxicity, vectors
 from markbook.llm.common import held_out, read_table, stored
 from markbook.session import new_location
 
@@ -62,3 +62,14 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     repeats = counted.join(first, "copies_of").where("doc_id > first_id")
     token_counts.commit(token_counts.signed(repeats, -1), state, "repeats")
     return token_counts.totals(spark, state)
+
+
+def leaked_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold benchmark items, word for word or with a few edits."""
+    return decontamination.benchmark_matches(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.9 or more."""
+    return vectors.near_vectors(read_table(spark, data_dir, "embeddings"), 0.9)
