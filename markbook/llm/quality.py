@@ -6,15 +6,16 @@ labels alone, decides how much each passage counts; the weighted mean of the enc
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.llm import passages
-from markbook.llm.common import labelled_sample, texts
+from markbook.llm.common import labelled_sample
 
 TRAINING_ROWS = 4_000  # labelled documents learned from, at most
 TRAINING_PASSAGES = 40_000_000 // (4 * passages.WIDTH)  # what the training matrix may hold
@@ -96,12 +97,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Attenti
     return fit(bags, np.array(marks))
 
 
-def score(docs: DataFrame, model: AttentionModel) -> DataFrame:
-    """doc_id and score (0 to 1, higher: better) of every whole text.
-
-    Null and empty texts are scored as a document with one empty passage; repeated rows get equal
-    scores; an empty table gives an empty result.
-    """
+def scorer(model: AttentionModel) -> Callable[[Column], Column]:
+    """The model as a function of a text column; null counts as empty."""
     @F.pandas_udf("double")
     def scored(text: pd.Series) -> pd.Series:
         out = []
@@ -111,4 +108,13 @@ def score(docs: DataFrame, model: AttentionModel) -> DataFrame:
             out.append(model.forward(np.concatenate(bags), starts)["score"])
         return pd.Series(np.concatenate(out) if out else [], dtype=float)
 
-    return texts(docs).select("doc_id", scored("text").alias("score"))
+    return lambda text: scored(F.coalesce(text, F.lit("")))
+
+
+def score(docs: DataFrame, model: AttentionModel) -> DataFrame:
+    """doc_id and score (0 to 1, higher: better) of every whole text.
+
+    Null and empty texts are scored as a document with one empty passage; repeated rows get equal
+    scores; an empty table gives an empty result.
+    """
+    return docs.select("doc_id", scorer(model)(F.col("text")).alias("score"))

@@ -31,6 +31,7 @@ RULES = {
     "google": (r"AIza[A-Za-z0-9_-]{35}", 0, 39),
     "web_token": (r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 0),
 }
+SPANS = "array<struct<start:int,kind_order:int,end:int,kind:string>>"
 MOST_WORDINGS = 64  # literal wordings of one rule that are told apart
 
 
@@ -103,7 +104,7 @@ def _spans(kind: str, order: int) -> Column:
         whole.alias("whole"), part.alias("part")), lambda before, m: F.struct(
             F.char_length(before).alias("before"), F.char_length(m["whole"]).alias("n"),
             F.char_length(m["part"]).alias("part")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind_order:int,end:int,kind:string>>").alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def add(state, m):
         at = state["at"] + m["before"]
@@ -113,22 +114,46 @@ def _spans(kind: str, order: int) -> Column:
     return F.aggregate(lengths, start, add, lambda state: state["spans"])
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
-    """doc_id and spans, an array of (start, kind_order, end, kind) in order, for every document.
-
-    Null and empty texts have no spans; repeated rows and rows without an id are scanned like any
-    other; an empty table gives an empty result.
-    """
+def _with_spans(docs: DataFrame) -> DataFrame:
+    """``docs`` under the alias d, with all spans of each row as the column secret_spans."""
     queries = {kind: trigram_query(rule[0]) for kind, rule in RULES.items()}
     indexed = {kind: q for kind, q in queries.items() if q}
     trigrams = sorted({t for q in indexed.values() for alternative in q for t in alternative})
     found = stored(_candidates(posting_lists(docs, trigrams), indexed), "secret-candidates")
-    none = F.array().cast("array<struct<start:int,kind_order:int,end:int,kind:string>>")
-    rows = texts(docs).alias("d").join(found.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")), "left")
+    none = F.array().cast(SPANS)
+    rows = docs.alias("d").join(found.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")), "left")
     spans = [(_spans(kind, i) if kind not in indexed else
-              F.when(F.array_contains("rules", kind), _spans(kind, i)).otherwise(none))
+              F.when(F.array_contains("f.rules", kind), _spans(kind, i)).otherwise(none))
              for i, kind in enumerate(RULES)]
-    return rows.select("d.doc_id", F.array_sort(F.flatten(F.array(*(F.coalesce(s, none) for s in spans)))).alias("spans"))
+    return rows.select("d.*", F.array_sort(F.flatten(F.array(*(F.coalesce(s, none) for s in spans)))).alias("secret_spans"))
+
+
+def scan_secrets(docs: DataFrame) -> DataFrame:
+    """doc_id and spans, an array of (start, kind_order, end, kind) in order, for every document.
+
+    Null and empty texts have no spans; repeated rows and rows without an id are scanned like any
+    other; an empty table gives an empty result.
+    """
+    return _with_spans(texts(docs)).select("doc_id", F.col("secret_spans").alias("spans"))
+
+
+def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
+    """The documents with ``mark`` in place of every secret; overlapping secrets get one mark.
+
+    All columns stay; n_chars, where there is one, follows the new text.
+    """
+    def add(state, s):
+        before = F.substring("text", state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(
+            s["start"] < state["at"], state["text"]).otherwise(F.concat(state["text"], before, F.lit(mark))).alias("text"))
+
+    found = _with_spans(docs)
+    clean = F.aggregate("secret_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), add,
+                        lambda state: F.concat(state["text"], F.substring("text", state["at"] + 1, F.char_length("text"))))
+    out = found.withColumn("text", F.when(F.size("secret_spans") > 0, clean).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.when(F.size("secret_spans") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return out.select(*docs.columns)
 
 
 def listed(spans: Column) -> Column:
