@@ -450,13 +450,18 @@ def _deleted(tbl: str, df: DataFrame, id_col: str = "id", id2: str | None = None
                      F.lit("deleted").alias("change"))
 
 
-def delete_accounts(book: Gradebook, user_ids: DataFrame) -> tuple[Gradebook, DataFrame]:
+def delete_accounts(book: Gradebook, user_ids: DataFrame,
+                    student_ids: DataFrame | None = None) -> tuple[Gradebook, DataFrame]:
     """Remove accounts with their students rows and those students' marks, their teacher
-    profiles and their teaching loads.  ``user_ids`` has column ``id``."""
-    ids = user_ids.select("id").where(F.col("id").isNotNull()).distinct()
-    gone_users = book.users.join(ids, "id", "left_semi")
+    profiles and their teaching loads.  ``user_ids`` has column ``id``; an id without an account
+    changes nothing.  ``student_ids`` (``id``) names students that go even without an account."""
+    gone_users = book.users.join(user_ids.select("id").distinct(), "id", "left_semi")
+    ids = gone_users.select("id").distinct()
     uid = ids.select(F.col("id").alias("user_id"))
     gone_students = book.students.join(uid, "user_id", "left_semi")
+    if student_ids is not None:
+        gone_students = gone_students.unionByName(
+            book.students.join(student_ids, "id", "left_semi")).distinct()
     sid = gone_students.select(F.col("id").alias("student_id")).distinct()
     gone_grades = book.grades.join(sid, "student_id", "left_semi")
     gone_teachers = book.teachers.join(uid, "user_id", "left_semi")
@@ -464,7 +469,7 @@ def delete_accounts(book: Gradebook, user_ids: DataFrame) -> tuple[Gradebook, Da
     gone_loads = book.teacher_courses.join(tid, "teacher_id", "left_semi")
     new = book.with_tables(
         users=book.users.join(ids, "id", "left_anti"),
-        students=book.students.join(uid, "user_id", "left_anti"),
+        students=book.students.join(sid.toDF("id"), "id", "left_anti"),
         grades=book.grades.join(sid, "student_id", "left_anti"),
         teachers=book.teachers.join(uid, "user_id", "left_anti"),
         teacher_courses=book.teacher_courses.join(tid, "teacher_id", "left_anti"))
@@ -511,7 +516,7 @@ def delete_students(book: Gradebook, admin_requests: DataFrame,
         return new, union_all([_deleted("students", gone),
                                _deleted("grades", gone_grades, "student_id", "lesson_id")])
     accounts = book.students.join(sids, "id", "left_semi").select(F.col("user_id").alias("id"))
-    return delete_accounts(book, accounts)
+    return delete_accounts(book, accounts, sids)
 
 
 def _delete_lessons(book: Gradebook, gone_lessons: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -597,7 +602,7 @@ def delete_everything_named(book: Gradebook, admin_requests: DataFrame) -> tuple
     accounts = union_all([
         _targets(admin_requests, "user"), _targets(admin_requests, "teacher"),
         book.students.join(students, "id", "left_semi").select(F.col("user_id").alias("id"))])
-    book, by_account = delete_accounts(book, accounts)
+    book, by_account = delete_accounts(book, accounts, students)
     book, by_group = delete_groups(book, admin_requests)
     book, by_course = delete_courses(book, admin_requests)
     return book, union_all([by_account, by_group, by_course]).distinct()

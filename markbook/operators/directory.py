@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from markbook.functions import marks as M
 from markbook.functions import text as X
 from markbook.operators.positions import with_position
 from markbook.sources.tables import Gradebook
@@ -310,3 +311,25 @@ COURSE_GROUPS_SQL = """
 SELECT DISTINCT l.course_id, l.group_id, g.name AS group_name
 FROM lessons l JOIN class_groups g ON g.id = l.group_id
 """
+
+
+def teacher_load_summary(book: Gradebook) -> DataFrame:
+    """Per teacher account, the classes, courses and lessons of its loads and the marks in them.
+
+    Teachers who share a journal each count it in full.  Marks are counted per journal before
+    they meet the loads.
+    """
+    loads = (book.teacher_courses.select(F.col("teacher_id").alias("user_id"), "course_id", "group_id").distinct()
+             .join(_accounts(book).select("user_id"), "user_id", "left_semi")
+             .join(_course_names(book), "course_id", "left_semi").join(_class_names(book), "group_id", "left_semi"))
+    marks = (book.grades.where(F.coalesce(M.normalize_mark("grade"), F.lit("")) != "")
+             .groupBy("lesson_id").agg(F.count("*").alias("marks")))
+    journals = (book.lessons.select(F.col("id").alias("lesson_id"), "course_id", "group_id").join(marks, "lesson_id", "left")
+                .groupBy("course_id", "group_id").agg(F.count("*").alias("lessons"), F.sum("marks").alias("marks")))
+    sums = (loads.join(journals, ["course_id", "group_id"], "left").groupBy("user_id")
+            .agg(F.count_distinct("group_id").alias("classes"), F.count_distinct("course_id").alias("courses"),
+                 F.sum("lessons").alias("lessons"), F.sum("marks").alias("marks")))
+    teachers = book.teachers.select("user_id").union(loads.select("user_id")).distinct()
+    return (_accounts(book).join(teachers, "user_id", "left_semi").join(sums, "user_id", "left")
+            .select("user_id", "first_name", "last_name",
+                    *(F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("classes", "courses", "lessons", "marks"))))

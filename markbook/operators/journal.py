@@ -246,3 +246,27 @@ FROM ok LEFT JOIN students s ON s.id = ok.student_id
 LEFT JOIN first ON first.course_id = ok.course_id AND first.lesson_date = ok.lesson_date
                AND first.group_id = s.group_id
 """
+
+
+def class_attendance_by_day(book: Gradebook) -> DataFrame:
+    """Per class and lesson date, how many of its current members were marked absent that day.
+
+    A member counts once a day, however many lessons it missed.  Marks of former members and in
+    other classes' lessons don't count; the share is null for a class without members.
+    """
+    accounts = book.users.select(F.col("id").alias("user_id")).distinct()
+    members = (book.students.where("group_id IS NOT NULL").join(accounts, "user_id", "left_semi")
+               .select(F.col("id").alias("student_id"), "group_id"))
+    absences = (book.grades.where(~F.coalesce(M.attendance_present("grade"), F.lit(True)))
+                .join(book.lessons.select(F.col("id").alias("lesson_id"), "group_id", "lesson_date"), "lesson_id")
+                .join(members, ["student_id", "group_id"], "left_semi")
+                .groupBy("group_id", "lesson_date").agg(F.count_distinct("student_id").alias("absent")))
+    names = book.class_groups.select(F.col("id").alias("group_id"), F.col("name").alias("group_name"))
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("members"))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0).cast("bigint"))
+    return (book.lessons.select("group_id", "lesson_date").distinct()
+            .join(names, "group_id", "left").join(sizes, "group_id", "left")
+            .join(absences, ["group_id", "lesson_date"], "left")
+            .select("group_id", "lesson_date", "group_name", count("members").alias("members"),
+                    count("absent").alias("absent"),
+                    F.when(F.col("members") > 0, count("absent") / F.col("members")).alias("absent_share")))

@@ -201,14 +201,28 @@ def journal_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return JR.journal_matrix(_book(spark, data_dir))
 
 
+def class_attendance_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return JR.class_attendance_by_day(_book(spark, data_dir))
+
+
+def teacher_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.teacher_load_summary(_book(spark, data_dir))
+
+
 # --- request logs ---------------------------------------------------------------------------
 
 def ingest_mark_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_mark_edits_frame(read_log(spark, data_dir, "mark_edits"))
+    """Typed mark edits; those that can't be read are also written aside with their reason."""
+    edits = ingest_mark_edits_frame(read_log(spark, data_dir, "mark_edits"))
+    write_table(edits.where("reason IS NOT NULL"), "unreadable_mark_edits")
+    return edits
 
 
 def ingest_admin_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_admin_requests_frame(read_log(spark, data_dir, "admin_requests"))
+    """Typed requests; those that can't be read are also written aside with their reason."""
+    requests = ingest_admin_requests_frame(read_log(spark, data_dir, "admin_requests"))
+    write_table(requests.where("reason IS NOT NULL"), "unreadable_admin_requests")
+    return requests
 
 
 def upsert_marks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,7 +427,10 @@ def _stream_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     book = _book(spark, data_dir)
     out = new_location(spark, f"stream_{name}")
     ST.run_edit_stream(spark, book, _edit_log_files(data_dir), out, ST.stream_reports([name]))
-    return ST.latest_report(spark, out, name)
+    report = ST.latest_report(spark, out, name)
+    if report is None:  # not a single edit
+        report = ST.REPORTS[name](spark, book, spark.createDataFrame([], "student_id bigint, lesson_id bigint"), None)
+    return report
 
 
 def stream_group_rating(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_location(spark: SparkSession, kind: str) -> str:
-    """A fresh folder name below the shared folder, never used before (time plus a random part)."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{shared_dir(spark)}/{kind}/v{stamp}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder name below the shared folder; names sort in the order they were made."""
+    return f"{shared_dir(spark)}/{kind}/v{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -99,7 +99,9 @@ def parse_admin_requests(admin_requests: DataFrame) -> DataFrame:
         cond = (ent == e) & (act == a)
         r = _reason(ids, texts)
         reason = F.when(cond, r) if reason is None else reason.when(cond, r)
-    needs_target = act.isin(*TARGETED_ACTIONS) | ent.isin(*TARGETED_ENTITIES)
+    # A load is removed by its triple of teacher, course and class, not by an id.
+    needs_target = ((act.isin(*TARGETED_ACTIONS) | ent.isin(*TARGETED_ENTITIES))
+                    & ~((ent == "load") & (act == "delete")))
     body_reason = reason.otherwise(F.lit(None).cast("string"))
     no_target = needs_target & F.col("target_id").isNull()
     full = (F.when(body_reason == MALFORMED, F.lit(MALFORMED))

@@ -137,7 +137,7 @@ def apply_edit_batch(spark: SparkSession, book: Gradebook, batch: DataFrame, bat
                        batch_id)
     if reports:
         touched = spark.read.schema(OVERLAY_SCHEMA).parquet(delta_path)
-        students = touched.select("student_id").distinct()
+        students = _with_classmates(book, touched.select("student_id").distinct())
         overlay = read_overlay(spark, out_dir, before=batch_id + 1).join(students, "student_id",
                                                                          "left_semi")
         now = book.with_tables(grades=apply_winners(book.grades, overlay))
@@ -148,6 +148,14 @@ def apply_edit_batch(spark: SparkSession, book: Gradebook, batch: DataFrame, bat
             _write_version(refresh(spark, now, cells, before), folder, batch_id)
 
 
+def _with_classmates(book: Gradebook, students: DataFrame) -> DataFrame:
+    """``students`` (student_id) and everyone in their classes: a class is rated as a whole, so
+    the edits of all its members count, whichever batch they came in."""
+    members = book.students.select(F.col("id").alias("student_id"), "group_id")
+    groups = members.join(students, "student_id", "left_semi").select("group_id").distinct()
+    return students.union(members.join(groups, "group_id", "left_semi").select("student_id")).distinct()
+
+
 def run_edit_stream(spark: SparkSession, book: Gradebook, source: str, out_dir: str,
                     reports: dict[str, Refresher] | None = None,
                     max_files_per_trigger: int | None = None, available_now: bool = True,

@@ -233,3 +233,29 @@ def test_report_card_and_teacher_lists(spark):
     assert (lists[2].group_ids, lists[2].group_names) == ([1, 2], ["G-21", "G-22"])
     assert (lists[3].group_ids, lists[3].group_names) == ([], [])
     assert lists[4].group_ids == [1]
+
+
+def test_unassign_loads_by_exact_triple(spark):
+    log = admin_log(spark, [
+        (1, "load", "delete", None, '{"teacher_id": 2, "course_id": 1, "group_id": 1}'),
+        (2, "load", "delete", None, '{"teacher_id": 2, "course_id": 2, "group_id": 2}'),
+        (3, "load", "delete", None, '{"teacher_id": 4, "course_'),
+    ])
+    book, removed, bad = C.unassign_loads(golden_book(spark), log)
+    assert [r.id for r in removed.collect()] == [1]
+    assert sorted(r.id for r in book.teacher_courses.collect()) == [2, 3, 4]
+    assert [(r.seq, r.reason) for r in bad.collect()] == [(3, "malformed")]
+
+
+def test_attendance_by_day(spark):
+    rows = {(r.group_id, str(r.lesson_date)): (r.group_name, r.members, r.absent, r.absent_share)
+            for r in JR.class_attendance_by_day(golden_book(spark)).collect()}
+    assert rows[1, "2024-09-02"] == ("G-21", 4, 1, 0.25)
+    assert rows[1, "2024-09-09"] == ("G-21", 4, 2, 0.5)
+    assert rows[2, "2024-09-02"] == ("G-22", 1, 0, 0.0)
+    assert len(rows) == 7
+
+
+def test_teacher_load_summary(spark):
+    rows = {r.user_id: tuple(r)[3:] for r in D.teacher_load_summary(golden_book(spark)).collect()}
+    assert rows == {2: (2, 2, 7, 12), 3: (0, 0, 0, 0), 4: (1, 1, 1, 1)}

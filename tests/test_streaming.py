@@ -11,6 +11,8 @@ from markbook.operators import edits as E
 from markbook.sources.tables import load_gradebook, read_log
 from markbook.streaming import marks as ST
 
+from tests.golden import edit_log, golden_book
+
 
 def _split_log(spark, me, folder, parts):
     """Write the edit log as ``parts`` files in arrival order (a stand-in for a landing folder)."""
@@ -69,3 +71,14 @@ def test_stream_forecast_equals_batch(spark, sf01):
     batch, _ = E.upsert_marks(book, me)
     want = A.grade_forecast(book.with_tables(grades=batch))
     assert _rows(ST.latest_report(spark, out, "grade_forecast")) == _rows(want)
+
+
+def test_rating_keeps_classmates_edits_of_earlier_batches(spark):
+    book = golden_book(spark)
+    out = tempfile.mkdtemp(prefix="stream-classmates-")
+    log = edit_log(spark, [(1, 1, 2, '{"student_id": 1, "lesson_id": 1, "grade": "2"}'),
+                           (2, 2, 2, '{"student_id": 2, "lesson_id": 1, "grade": "3"}')])
+    for i in range(2):
+        ST.apply_edit_batch(spark, book, log.where(F.col("seq") == i + 1), i, out, ST.stream_reports(["group_rating"]))
+    batch, _ = E.upsert_marks(book, log)
+    assert _rows(ST.latest_report(spark, out, "group_rating")) == _rows(A.group_rating(book.with_tables(grades=batch)))
