@@ -21,7 +21,7 @@ from markbook.llm.wordhash import span_hashes
 
 GRAM = 64               # bytes of an anchor's own string
 CHUNK = 60_000          # bytes of a text looked at at once
-MOST_CONTEXTS = 200     # distinct strings around one anchor that one task sorts
+MOST_CONTEXTS = 8_000   # distinct strings around one anchor that one task sorts, about 6 MB
 SPANS = "doc_id long, first long, last long"
 
 
