@@ -24,7 +24,7 @@ PLACES = [[(0, 3, 6, 9, 12), (1, 4, 7, 10, 13)], [(0, 2, 5, 8, 11), (3, 5, 7, 9,
 LEAST_WORDS = 5            # shorter items can't be told from ordinary prose
 EDITS_PER_WORD = 0.2       # word edits allowed for each word of an item
 ITEMS_AT_ONCE = 20_000     # items searched for in one pass over the documents
-BLOCK = 1 << 15            # words embedded at once
+BLOCK = 1 << 14            # words embedded at once
 FILTER_BITS = 20
 MATCHES = "doc_id long, item_id long, first_word long, last_word long, edits int"
 
@@ -44,9 +44,12 @@ def embed(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
             seen = symbols[at]
             for i, places in enumerate(PLACES[walk]):
                 if step in places:
-                    sums[i] = sums[i] * np.uint64(0x9E3779B97F4A7C15) + seen
+                    sums[i] *= np.uint64(0x9E3779B97F4A7C15)
+                    sums[i] += seen
                     read[i] = at - starts + 1
-            at = at + ((seen >> np.uint64(20 * walk + step)) & np.uint64(1)).astype(np.int64)
+            seen >>= np.uint64(20 * walk + step)
+            seen &= np.uint64(1)
+            at += seen.view(np.int64)
         keys += [mix(s) for s in sums]
         reach += read
     return np.array(keys), np.array(reach)
@@ -76,6 +79,7 @@ class Index:
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.items = [(i, w) for i, w in ((i, words(t)) for i, t in items) if len(w) >= LEAST_WORDS]
+        self.vocabularies = [frozenset(w.tolist()) for _, w in self.items]
         keys, owners, offsets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         self.lengths = sorted({len(w) for _, w in self.items if len(w) <= STEPS})
         for number, (_, w) in enumerate(self.items):
@@ -120,7 +124,9 @@ class Index:
             most = int(EDITS_PER_WORD * len(item))
             first = max(0, begin - most)
             around = document[first:max(0, begin + len(item) + most)]
-            if (number, begin) in begun or np.isin(item, around).sum() < len(item) - most:
+            # Every edit takes away one different word at most.
+            known = self.vocabularies[number]
+            if (number, begin) in begun or len(known.intersection(around.tolist())) < len(known) - most:
                 continue
             edits, end = best_match(item, around)
             if edits <= most:
