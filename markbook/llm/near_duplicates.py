@@ -7,8 +7,6 @@ similar documents into shared buckets, and every proposed link is confirmed on t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -25,6 +23,8 @@ BANDS, BAND_ROWS = 40, 7
 BITS = [f"bits_{i}" for i in range(-(-BANDS * BAND_ROWS // 64))]
 MOST_BITS_APART = 48
 BLOCK = 1 << 15  # shingles permuted at once, so that they stay in the processor's cache
+#: What one task compares at once with as much again; a document weighs its shingles and ROW_WEIGHT.
+MOST_WEIGHT, ROW_WEIGHT = 1_000_000, 1_000
 
 
 def _permute(x: np.ndarray) -> np.ndarray:
@@ -84,28 +84,58 @@ def _alike(one: str, other: str) -> Column:
     return apart <= MOST_BITS_APART
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are at least ``percent`` % similar."""
-    @F.pandas_udf("binary")
-    def packed(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: shingles(t, size).tobytes())
+def links_between(hosts: list[np.ndarray], visitors: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """(visitor, host) for every visitor's first host whose set is at least ``percent`` % similar."""
+    sizes = np.array([len(h) for h in hosts])
+    known, place = np.unique(np.concatenate(hosts), return_inverse=True)
+    starts, out = np.cumsum(sizes) - sizes, []
+    held = np.zeros(len(known) + 1, np.int64)
+    for number, visitor in enumerate(visitors):
+        at = np.searchsorted(known, visitor)
+        at = at[known[np.minimum(at, len(known) - 1)] == visitor]
+        if not len(at):
+            continue
+        held[at] = 1
+        both = np.add.reduceat(held[place], starts)
+        held[at] = 0
+        close = np.flatnonzero(100 * both >= percent * (sizes + len(visitor) - both))
+        if len(close):
+            out.append((number, int(close[0])))
+    return out
+
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            keep = []
-            for x, y in zip(rows["set_a"], rows["set_b"], strict=True):
-                one, two = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = 0
-                if 100 * min(len(one), len(two)) >= percent * max(len(one), len(two)):
-                    both = len(np.intersect1d(one, two, assume_unique=True))
-                keep.append(both > 0 and 100 * both >= percent * (len(one) + len(two) - both))
-            yield rows.loc[keep, ["a", "b"]]
+def _confirmed(hosts: DataFrame, visitors: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) from visiting documents to a group they visit, on full shingle sets.
 
-    wanted = pairs.select("a").union(pairs.select("b")).distinct()
-    sets = stored(texts(docs).join(wanted, F.col("doc_id") == F.col("a"), "left_semi")
-                  .select("doc_id", packed("text").alias("words")), "shingles")
-    joined = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b"))
-    return stored(joined.mapInPandas(compare, "a long, b long"), "near-links")
+    Both tables have the columns host (the group), doc_id and n_shingles.  A link to one member is
+    enough to join a group.  Large groups, and groups with many visitors, are split into blocks;
+    every block of a group's members meets every block of its visitors, and only links leave a task.
+    """
+    both = stored(hosts.withColumn("visits", F.lit(False)).union(visitors.withColumn("visits", F.lit(True)))
+                  .withColumn("weight", F.col("n_shingles") + ROW_WEIGHT), "meetings")
+    blocks = lambda side: F.ceil(F.sum(F.when(side, F.col("weight"))) / MOST_WEIGHT).cast("int")
+    sizes = both.groupBy("host").agg(blocks(~F.col("visits")).alias("host_blocks"), blocks(F.col("visits")).alias("visitor_blocks"))
+    bundles = (both.agg(F.sum("weight")).first()[0] or 0) // MOST_WEIGHT + 1
+    all_of = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    own = lambda n: F.array(F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int"))
+    split = (F.col("host_blocks") > 1) | (F.col("visitor_blocks") > 1)
+    dealt = (both.join(sizes, "host")
+             .withColumn("host_block", F.explode(F.when(F.col("visits"), all_of("host_blocks")).otherwise(own("host_blocks"))))
+             .withColumn("visitor_block", F.explode(F.when(F.col("visits"), own("visitor_blocks")).otherwise(all_of("visitor_blocks"))))
+             .select("host", "doc_id", "visits", "host_block", "visitor_block", split.alias("split"),
+                     F.when(split, F.col("host")).otherwise(F.pmod(F.xxhash64("host"), F.lit(bundles))).alias("bundle")))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, group in rows.groupby("host"):
+            here, there = group[~group["visits"]], group[group["visits"]]
+            if len(here) and len(there):
+                found = links_between([shingles(t, size) for t in here["text"]], [shingles(t, size) for t in there["text"]], percent)
+                out += [(there["doc_id"].iloc[v], here["doc_id"].iloc[h]) for v, h in found]
+        return pd.DataFrame(out, columns=["a", "b"])
+
+    return stored(dealt.join(docs, "doc_id").groupBy("split", "bundle", "host_block", "visitor_block")
+                  .applyInPandas(compare, "a long, b long"), "near-links")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -117,9 +147,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     blank texts have none and link to nothing.  Ids are expected to be distinct; rows without an
     id come back alone, with a null component.
 
-    Equal sets are merged before anything else, so masses of copies cost one member.  In every
-    bucket each member is first compared with the smallest one; whatever is then still in
-    different groups, although it shares a bucket, is compared pair by pair.
+    Equal sets are merged before anything else, so masses of copies cost one member.  Each member
+    is first compared with one other, the smallest alike that leads one of its buckets.  Groups
+    that then still share a bucket are compared member by member.
     """
     sketches = stored(texts(docs).select("doc_id", _sketches(shingle_words)("text").alias("s"))
                       .select("doc_id", "s.*"), "sketches")
@@ -129,33 +159,40 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = stored(sets.join(firsts, sets.doc_id == firsts.first_id, "left_semi")
                      .select("doc_id", F.explode("bands").alias("bucket")), "buckets")
     heads = members.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    bits = sketches.select("doc_id", *BITS)
-    shared = stored(members.join(heads, "bucket").join(bits, "doc_id")
-                    .select("bucket", "head", "doc_id", *BITS), "shared")
-    tried = stored(shared.where("doc_id <> head").drop("bucket").distinct().alias("x")
-                   .join(bits.alias("y"), (F.col("x.head") == F.col("y.doc_id")) & _alike("x", "y"))
-                   .select(F.col("x.doc_id").alias("a"), F.col("x.head").alias("b")), "candidates")
-    links = _confirmed(tried, docs, shingle_words, percent)
+    shared = stored(members.join(heads, "bucket").select("bucket", "head", "doc_id"), "shared")
+    bits = sketches.select("doc_id", "n_shingles", *BITS)
+    tried = stored(shared.where("doc_id <> head").select("doc_id", "head").distinct()
+                   .join(bits.alias("x"), "doc_id").join(bits.alias("y"), (F.col("head") == F.col("y.doc_id")) & _alike("x", "y"))
+                   .groupBy(F.col("x.doc_id").alias("doc_id"), "x.n_shingles")
+                   .agg(F.min(F.struct("head", F.col("y.n_shingles").alias("n"))).alias("y"))
+                   .select("doc_id", "n_shingles", F.col("y.head").alias("host"), F.col("y.n").alias("host_shingles")), "candidates")
+    bucketed = stored(texts(docs).join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "bucketed")
+    links = _confirmed(tried.select("host", F.col("host").alias("doc_id"), F.col("host_shingles").alias("n_shingles")).distinct(),
+                       tried.select("host", "doc_id", "n_shingles"), bucketed, shingle_words, percent)
 
     groups = connected_components(links)
-    placed = stored(shared.join(groups, F.col("doc_id") == F.col("id"), "left")
-                    .select("bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component"), *BITS),
-                    "placed")
+    placed = shared.join(groups, F.col("doc_id") == F.col("id"), "left").select(
+        "bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component"))
+    parts = stored(placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")), "parts")
+    mixed = parts.groupBy("bucket").agg(F.count("*").alias("parts")).where("parts > 1").select("bucket")
+    parts = stored(parts.join(mixed, "bucket").join(bits, "doc_id"), "parts")
     # A group with one member in a bucket stands for that member, so its bits decide at once.
-    parts = placed.groupBy("bucket", "component").agg(
-        F.count("*").alias("n"), *(F.min(b).alias(b) for b in BITS))
-    apart = (parts.alias("x").join(parts.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
-                                   & (F.col("x.component") < F.col("y.component"))
-                                   & ((F.col("x.n") > 1) | (F.col("y.n") > 1) | _alike("x", "y")))
-             .select("x.bucket", F.col("x.component").alias("component"), F.col("y.component").alias("other")))
-    rest = (apart.join(placed, ["bucket", "component"]).alias("x")
-            .join(placed.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
-                  & (F.col("x.other") == F.col("y.component")) & _alike("x", "y"))
-            .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
-            .distinct().join(tried, ["a", "b"], "left_anti"))
-    rest = stored(rest, "candidates")
-    if not rest.isEmpty():
-        groups = connected_components(links.union(_confirmed(rest, docs, shingle_words, percent)))
+    apart = stored(parts.alias("x").join(parts.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
+                                         & (F.col("x.component") < F.col("y.component"))
+                                         & ((F.col("x.n") > 1) | (F.col("y.n") > 1) | _alike("x", "y")))
+                   .select(F.col("x.component").alias("one"), F.col("y.component").alias("other")).distinct(), "apart")
+    if not apart.isEmpty():
+        people = (shared.select("doc_id").distinct().join(groups, F.col("doc_id") == F.col("id"), "left").join(bits, "doc_id")
+                  .select(F.coalesce("component_id", "doc_id").alias("component"), "doc_id", "n_shingles"))
+        people = stored(people, "members")
+        counts = people.groupBy("component").agg(F.count("*").alias("n"))
+        # The smaller group visits the larger one.
+        visits = stored(apart.join(counts.toDF("one", "n_one"), "one").join(counts.toDF("other", "n_other"), "other")
+                        .select(F.when(F.col("n_one") >= F.col("n_other"), F.col("one")).otherwise(F.col("other")).alias("host"),
+                                F.when(F.col("n_one") >= F.col("n_other"), F.col("other")).otherwise(F.col("one")).alias("component")), "visits")
+        hosts = people.join(visits.select(F.col("host").alias("component")).distinct(), "component", "left_semi").toDF("host", "doc_id", "n_shingles")
+        visitors = visits.join(people, "component").select("host", "doc_id", "n_shingles")
+        groups = connected_components(links.union(_confirmed(hosts, visitors, bucketed, shingle_words, percent)))
 
     firsts = (firsts.join(groups, F.col("first_id") == F.col("id"), "left")
               .select(*same, F.coalesce("component_id", "first_id").alias("component_id")))

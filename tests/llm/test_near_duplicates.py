@@ -1,6 +1,9 @@
 import random
 import re
 
+import pytest
+
+from markbook.llm import near_duplicates as module
 from markbook.llm.near_duplicates import near_duplicates
 
 from tests.llm.helpers import documents
@@ -22,7 +25,9 @@ def brute_force(texts, size, percent):
     return [(i, len(s), group[i], group[i] == i) for i, s in enumerate(sets)]
 
 
-def test_groups_match_all_pairs(spark):
+@pytest.mark.parametrize("most_weight", [module.MOST_WEIGHT, 3_000])
+def test_groups_match_all_pairs(spark, monkeypatch, most_weight):
+    monkeypatch.setattr(module, "MOST_WEIGHT", most_weight)  # the small one splits groups into blocks
     # Made-up texts: chains of edited copies, exact copies, very short, blank and very long ones.
     rng = random.Random(5)
     word = lambda: rng.choice("abcdefgh") + rng.choice(["an", "or", "It", "é"]) + str(rng.randrange(30))
