@@ -55,6 +55,11 @@ def embed(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.array(keys), np.array(reach)
 
 
+def chosen_starts(symbols: np.ndarray) -> np.ndarray:
+    """Where windows begin: at words that hash lower than the next two, in items and documents alike."""
+    return np.flatnonzero((symbols[:-2] < symbols[1:-1]) & (symbols[:-2] < symbols[2:]))
+
+
 def _exact_keys(symbols: np.ndarray, n: int) -> np.ndarray:
     """A key for each run of exactly ``n`` words."""
     out = np.full(max(0, len(symbols) - n + 1), n, np.uint64)
@@ -75,24 +80,25 @@ def best_match(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
 
 
 class Index:
-    """Keys of all windows of a block of benchmark items."""
+    """Keys of the chosen windows of a block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.items = [(i, w) for i, w in ((i, words(t)) for i, t in items) if len(w) >= LEAST_WORDS]
         self.vocabularies = [frozenset(w.tolist()) for _, w in self.items]
         keys, owners, offsets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        self.lengths = sorted({len(w) for _, w in self.items if len(w) <= STEPS})
+        self.lengths = set()
         for number, (_, w) in enumerate(self.items):
-            if len(w) <= STEPS:
-                keys.append(_exact_keys(w, len(w)))
-                owners.append(np.array([number]))
-                offsets.append(np.array([0]))
-            starts = np.arange(len(w))
+            starts = chosen_starts(w)
             found, reach = embed(np.append(w, np.zeros(STEPS, np.uint64)), starts)
             inside = reach + starts <= len(w)
             keys.append(found[inside])
             offsets.append(np.broadcast_to(starts, found.shape)[inside])
             owners.append(np.full(inside.sum(), number))
+            if len(w) <= STEPS or not inside.any():  # short or monotonous: looked up whole as well
+                self.lengths.add(len(w))
+                keys.append(_exact_keys(w, len(w)))
+                owners.append(np.array([number]))
+                offsets.append(np.array([0]))
         keys = np.concatenate(keys)
         order = np.argsort(keys, kind="stable")
         self.keys, self.owners, self.offsets = keys[order], np.concatenate(owners)[order], np.concatenate(offsets)[order]
@@ -106,13 +112,15 @@ class Index:
     def meetings(self, symbols: np.ndarray) -> set[tuple[int, int]]:
         """(item number, place where the item would begin) for every key that meets."""
         padded = np.append(symbols, np.zeros(STEPS, np.uint64))
-        rows = [*embed(padded, np.arange(len(symbols)))[0], *(_exact_keys(symbols, n) for n in self.lengths)]
+        starts = chosen_starts(padded)
+        rows = [(starts, keys) for keys in embed(padded, starts)[0]]
+        rows += [(np.arange(len(symbols)), _exact_keys(symbols, n)) for n in self.lengths]
         out = set()
-        for keys in rows:
-            places = np.flatnonzero(self.filter[self._short(keys)])
-            low = np.searchsorted(self.keys, keys[places], "left")
-            high = np.searchsorted(self.keys, keys[places], "right")
-            for place, a, b in zip(places[high > low], low[high > low], high[high > low], strict=True):
+        for begins, keys in rows:
+            near = np.flatnonzero(self.filter[self._short(keys)])
+            low = np.searchsorted(self.keys, keys[near], "left")
+            high = np.searchsorted(self.keys, keys[near], "right")
+            for place, a, b in zip(begins[near[high > low]], low[high > low], high[high > low], strict=True):
                 out.update((int(self.owners[i]), int(place - self.offsets[i])) for i in range(a, b))
         return out
 

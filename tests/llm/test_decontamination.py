@@ -32,3 +32,10 @@ def test_edited_copies_are_found(spark):
     assert not [r for r in found if r.doc_id >= clean]
     assert benchmark_matches(documents(spark, []), benchmark).count() == 0
     assert benchmark_matches(documents(spark, texts), benchmark.where("false")).count() == 0
+
+
+def test_item_of_one_repeated_word(spark):
+    # Made-up text: no word of the item is lower than the next, so no window begins in it.
+    benchmark = spark.createDataFrame([(1, "la " * 20)], "item_id long, text string")
+    found = benchmark_matches(documents(spark, ["before " + "la " * 20 + "after", "la la la"]), benchmark)
+    assert [(r.doc_id, r.item_id, r.edits) for r in found.collect()] == [(0, 1, 0)]
