@@ -250,11 +250,9 @@ def approx_rating_quantiles(book: Gradebook, accuracy: int = 10000) -> DataFrame
     ``percentile_approx`` keeps a rank error of at most n / accuracy and merges partial
     sketches, so a very large class is summarized without sorting it in one task.
     """
-    r = group_rating(book)
-    totals = numeric_totals(book.grades).where(F.col("num_count") > 0).select(
-        F.col("student_id"))
-    rated = r.join(totals, "student_id", "left_semi")
-    q = F.percentile_approx("average_grade", [0.25, 0.5, 0.75], accuracy)
+    totals = numeric_totals(book.grades).where(F.col("num_count") > 0).withColumnRenamed("student_id", "id")
+    rated = roster(book).join(totals, "id").select("group_id", _mean("num_sum", "num_count").alias("mean"))
+    q = F.percentile_approx("mean", [0.25, 0.5, 0.75], accuracy)
     return (rated.groupBy("group_id")
             .agg(F.count(F.lit(1)).alias("members"), q.alias("q"))
             .select("group_id", "members", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),

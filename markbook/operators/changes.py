@@ -573,11 +573,15 @@ def delete_courses(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradeboo
 
 def upsert_marks_by_date(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradebook, DataFrame]:
     """Apply mark requests addressed by (student, course, date), each resolved to the lesson of
-    the student's class; returns (book with new marks, rejected)."""
+    the student's class; returns (book with new marks, rejected).
+
+    A request without a usable mark is judged by its lesson first: 'no_lesson', then 'invalid_mark'.
+    """
     from markbook.operators.edits import apply_winners
     from markbook.operators.journal import lesson_by_date_requests, resolve_lessons
     req, bad = requests_of(admin_requests, "mark_by_date", "add")
-    parsed = lesson_by_date_requests(admin_requests).join(req.select("seq"), "seq", "left_semi")
+    parsed = lesson_by_date_requests(admin_requests.where(F.col("action") == "add"))
+    bad = bad.join(parsed.select("seq"), "seq", "left_anti")
     resolved = resolve_lessons(book, parsed).join(parsed.select("seq", "grade"), "seq")
     unreadable_date = req.join(parsed.select("seq"), "seq", "left_anti").select(
         "seq", F.lit(BAD_DATE).alias("reason"))

@@ -410,6 +410,9 @@ def apply_admin_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streaming ------------------------------------------------------------------------------
 
+FILES_PER_BATCH = 64  # log files that a micro-batch takes, so that a long backlog isn't one batch
+
+
 def _edit_log_files(data_dir: str) -> str:
     """The edit log of a table folder as a file-stream source (a glob over its Parquet files)."""
     return f"{data_dir.rstrip('/')}/mark_edits*.parquet"
@@ -419,14 +422,15 @@ def stream_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the edit stream over everything available, then write and return the marks table."""
     book = _book(spark, data_dir)
     out = new_location(spark, "stream_marks")
-    ST.run_edit_stream(spark, book, _edit_log_files(data_dir), out)
+    ST.run_edit_stream(spark, book, _edit_log_files(data_dir), out, max_files_per_trigger=FILES_PER_BATCH)
     return spark.read.parquet(write_table(ST.current_marks(spark, book, out), "grades"))
 
 
 def _stream_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     book = _book(spark, data_dir)
     out = new_location(spark, f"stream_{name}")
-    ST.run_edit_stream(spark, book, _edit_log_files(data_dir), out, ST.stream_reports([name]))
+    ST.run_edit_stream(spark, book, _edit_log_files(data_dir), out, ST.stream_reports([name]),
+                       max_files_per_trigger=FILES_PER_BATCH)
     report = ST.latest_report(spark, out, name)
     if report is None:  # not a single edit
         report = ST.REPORTS[name](spark, book, spark.createDataFrame([], "student_id bigint, lesson_id bigint"), None)

@@ -124,6 +124,11 @@ def test_update_users_swap_rejected(spark):
     assert {r.seq: r.reason for r in rej.collect()} == {1: "login_taken", 2: "login_taken"}
 
 
+def test_rating_quantiles(spark):
+    found = A.approx_rating_quantiles(golden_book(spark)).collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 23 / 6, 23 / 6, 4.0), (2, 1, 4.5, 4.5, 4.5)]
+
+
 def test_upsert_marks_by_date(spark):
     book = golden_book(spark)
     log = admin_log(spark, [
@@ -134,12 +139,15 @@ def test_upsert_marks_by_date(spark):
         (3, "mark_by_date", "add", None,
          '{"student_id": 6, "course_id": 1, "lesson_date": "2024-09-02", "grade": "4"}'),
         (4, "mark_by_date", "add", None,
-         '{"student_id": 1, "course_id": 1, "lesson_date": "2024-02-30", "grade": "4"}')])
+         '{"student_id": 1, "course_id": 1, "lesson_date": "2024-02-30", "grade": "4"}'),
+        (5, "mark_by_date", "add", None, '{"student_id": 5, "course_id": 1, "lesson_date": "2024-09-02"}'),
+        (6, "mark_by_date", "add", None, '{"student_id": 6, "course_id": 1, "lesson_date": "2024-09-02"}'),
+        (7, "mark_by_date", "add", None, '{"course_id": 1, "lesson_date": "2024-09-02", "grade": "4"}')])
     new, rej = C.upsert_marks_by_date(book, log)
     g = by(new.grades, "student_id", "lesson_id")
     assert g[5, 6].grade == "3" and g[5, 1].grade == "5"
-    assert {r.seq: r.reason for r in rej.collect()} == {2: "invalid_mark", 3: "no_lesson",
-                                                        4: "bad_date"}
+    assert {r.seq: r.reason for r in rej.collect()} == {
+        2: "invalid_mark", 3: "no_lesson", 4: "bad_date", 5: "invalid_mark", 6: "no_lesson", 7: "missing_field"}
     assert new.grades.count() == 15
 
 
