@@ -98,7 +98,7 @@ def maximal_repeats(before: list[bytes], after: list[bytes], least: int) -> list
 
 
 def repeated_spans(docs: DataFrame, least: int = 400) -> DataFrame:
-    """doc_id, first, last (exclusive) of strings of ``least`` bytes or more that start elsewhere too.
+    """doc_id, first, last (exclusive) of what strings of ``least`` bytes that start elsewhere too cover.
 
     Spans of a document may overlap.  Documents need distinct ids; rows without one are left out.
     """
@@ -117,32 +117,37 @@ def repeated_spans(docs: DataFrame, least: int = 400) -> DataFrame:
     equal = places.join(alike.where("n > 1").select("gram", "whole"), ["gram", "whole"]).select(
         "doc_id", "first", (F.col("last") + least).alias("last"))
 
-    wanted = (places.join(alike.where("contexts > 1").select("gram", "whole", "one", "contexts"), ["gram", "whole"])
+    wanted = (places.join(alike.where("contexts > 1").select("gram", "whole", "one", "contexts", (F.col("n") == 1).alias("single")), ["gram", "whole"])
               .where((F.col("doc_id") == F.col("one.doc_id")) & (F.col("first") == F.col("one.first")))
-              .groupBy("doc_id").agg(F.collect_list(F.struct("gram", "anchor", "first", "last", "contexts")).alias("places")))
+              .groupBy("doc_id").agg(F.collect_list(F.struct("gram", "anchor", "first", "last", "contexts", "single")).alias("places")))
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             yield pd.DataFrame(
-                [(i, p["gram"], p["contexts"], p["anchor"], d[p["first"]:p["anchor"]][::-1], d[p["anchor"]:p["last"] + least])
+                [(i, p["gram"], p["contexts"], p["single"], p["anchor"], d[p["first"]:p["anchor"]][::-1], d[p["anchor"]:p["last"] + least])
                  for i, d, ps in zip(rows["doc_id"], rows["data"], rows["places"], strict=True) for p in ps],
-                columns=["doc_id", "gram", "contexts", "anchor", "before", "after"])
+                columns=["doc_id", "gram", "contexts", "single", "anchor", "before", "after"])
 
     around = stored(docs.join(wanted, "doc_id").mapInPandas(
-        surroundings, "doc_id long, gram long, contexts long, anchor long, before binary, after binary"), "surroundings")
+        surroundings, "doc_id long, gram long, contexts long, single boolean, anchor long, before binary, after binary"), "surroundings")
 
+    # All repeats around one anchor touch there, so together they cover one stretch.  Surroundings that
+    # occur more than once are covered already.
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            out = set()
-            for ids, at, before, after in zip(rows["ids"], rows["anchors"], rows["befores"], rows["afters"], strict=True):
+            out = []
+            for places, before, after in zip(rows["places"], rows["befores"], rows["afters"], strict=True):
+                reach = np.zeros((len(places), 2), np.int64)
                 for members, left, right in maximal_repeats(list(map(bytes, before)), list(map(bytes, after)), least):
-                    out.update((int(ids[m]), int(at[m]) - left, int(at[m]) + right) for m in members)
-            yield pd.DataFrame(sorted(out), columns=["doc_id", "first", "last"])
+                    reach[members] = np.maximum(reach[members], (left, right))
+                out += [(p["doc_id"], p["anchor"] - left, p["anchor"] + right)
+                        for p, (left, right) in zip(places, reach.tolist(), strict=True) if p["single"] and right]
+            yield pd.DataFrame(out, columns=["doc_id", "first", "last"])
 
     small = (around.where(F.col("contexts") <= MOST_CONTEXTS).groupBy("gram")
-             .agg(F.collect_list(F.struct("doc_id", "anchor", "before", "after")).alias("x"))
-             .select(F.col("x.doc_id").alias("ids"), F.col("x.anchor").alias("anchors"),
-                     F.col("x.before").alias("befores"), F.col("x.after").alias("afters")).mapInPandas(compare, SPANS))
+             .agg(F.collect_list(F.struct(F.struct("doc_id", "anchor", "single").alias("place"), "before", "after")).alias("x"))
+             .select(F.col("x.place").alias("places"), F.col("x.before").alias("befores"), F.col("x.after").alias("afters"))
+             .mapInPandas(compare, SPANS))
 
     # Around very common anchors every window is counted by its hash: no task holds them together.
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
