@@ -14,7 +14,8 @@ Every operator takes the current Gradebook and the request log and returns new t
 * Deletes cascade parent to child with left-anti / left-semi joins, following the schema's
   foreign keys (a class deletion sets students' class to null instead).
 
-Plain passwords never reach an output or a checkpoint: they are hashed when a request is read.
+Plain passwords never reach an output or a checkpoint: requests are read without them, and only
+the passwords of accepted requests are fetched from the log and hashed.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions import json_fields as J
 from markbook.functions import marks as M
-from markbook.functions.credentials import hash_column
+from markbook.operators.credentials import hash_credentials
 from markbook.operators.positions import with_position
 from markbook.session import materialize
 from markbook.sources.requests import parse_admin_requests
@@ -49,40 +50,24 @@ LOGIN_MAX, ROLE_MAX, NAME_MAX, GROUP_NAME_MAX, COURSE_NAME_MAX = 50, 20, 100, 50
 
 # --- shared helpers -------------------------------------------------------------------------
 
-# Request kinds whose body carries a plain-text password.
-PASSWORD_KINDS = {("user", "add"), ("student", "add"), ("teacher", "add"), ("password", "update")}
-
-
-def requests_of(admin_requests: DataFrame, entity: str, action: str,
-                hashes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def requests_of(admin_requests: DataFrame, entity: str, action: str) -> tuple[DataFrame, DataFrame]:
     """(readable requests of one kind with typed body fields, unreadable ones as (seq, reason)).
 
-    The parsed requests are kept (cached, or checkpointed when they carry password hashes), so
-    the many checks of an operator read them once instead of re-parsing the log.  Plain
-    passwords never reach storage: readable requests that carry one get ``password_hash`` first
-    (from ``hashes``, a (seq, password_hash) table hashed once for the whole log, or hashed
-    here, with random salts, hence checkpointed), and the raw body is dropped.
+    The parsed requests are checkpointed without the raw body and the password, so the many
+    checks of an operator read them once instead of re-parsing the log.
     """
-    p = parse_admin_requests(admin_requests.where((F.col("entity") == entity)
-                                                  & (F.col("action") == action))).drop("body")
-    if (entity, action) in PASSWORD_KINDS:
-        ok = p.where(F.col("reason").isNull())
-        if hashes is None:
-            cores = p.sparkSession.sparkContext.defaultParallelism
-            ok = (ok.repartition(cores, "seq")
-                  .withColumn("password_hash", hash_column(F.col("password"))))
-        else:
-            ok = ok.join(hashes.select("seq", "password_hash"), "seq", "left")
-        bad = p.where(F.col("reason").isNotNull()).withColumn("password_hash",
-                                                              F.lit(None).cast("string"))
-        p = ok.unionByName(bad)
-        p = materialize(p.drop("password"))
-    else:
-        p = p.drop("password").persist()
+    p = materialize(parse_admin_requests(admin_requests.where(
+        (F.col("entity") == entity) & (F.col("action") == action))).drop("body", "password"))
     return p.where(F.col("reason").isNull()), p.where(F.col("reason").isNotNull()).select(
         "seq", "reason")
 
 
+def with_password_hashes(accepted: DataFrame, admin_requests: DataFrame) -> DataFrame:
+    """Accepted requests with ``password_hash``; no other request's password is hashed."""
+    accepted = materialize(accepted)
+    return accepted.join(hash_credentials(admin_requests, accepted), "seq", "left")
+
+
 def fits(c: Column | str, n: int) -> Column:
     """Text of at most n code points; null fits."""
     c = F.col(c) if isinstance(c, str) else c
@@ -176,21 +161,20 @@ def sync_teachers(book: Gradebook, accounts: DataFrame | None = None) -> tuple[G
     return book.with_tables(teachers=teachers), added
 
 
-def add_users(book: Gradebook, admin_requests: DataFrame,
-              hashes: DataFrame | None = None) -> tuple[Gradebook, DataFrame, DataFrame]:
+def add_users(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradebook, DataFrame, DataFrame]:
     """Accounts from user add requests; then profiles for the new TEACHER accounts.
     Returns (book, added rows, rejected)."""
-    req, bad = requests_of(admin_requests, "user", "add", hashes)
+    req, bad = requests_of(admin_requests, "user", "add")
     ok, rej = check(req, [(fits("login", LOGIN_MAX), TOO_LONG), (fits("role", ROLE_MAX), TOO_LONG),
                           (fits("first_name", NAME_MAX), TOO_LONG),
                           (fits("last_name", NAME_MAX), TOO_LONG)])
     ok, dup = first_per_key(ok, "login", book.users, LOGIN_TAKEN)
-    ok = ok.select("seq", "login", "password_hash", "role",
+    ok = ok.select("seq", "login", "role",
                    F.coalesce(F.when(J.is_present("first_name"), F.col("first_name")), F.lit(""))
                    .alias("first_name"),
                    F.coalesce(F.when(J.is_present("last_name"), F.col("last_name")), F.lit(""))
                    .alias("last_name"))
-    added = materialize(allocate_ids(ok, book.users, "id"))
+    added = with_password_hashes(allocate_ids(ok, book.users, "id"), admin_requests)
     users = book.users.unionByName(user_rows(added, "id", F.col("role")))
     book2 = book.with_tables(users=users)
     book3, _ = sync_teachers(book2, added.select(F.col("id").alias("user_id")))
@@ -198,10 +182,9 @@ def add_users(book: Gradebook, admin_requests: DataFrame,
     return book3, out, union_all([bad, rej, dup])
 
 
-def enrol_students(book: Gradebook, admin_requests: DataFrame,
-                   hashes: DataFrame | None = None) -> tuple[Gradebook, DataFrame, DataFrame]:
+def enrol_students(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradebook, DataFrame, DataFrame]:
     """A STUDENT account and a students row per accepted student add request, both or neither."""
-    req, bad = requests_of(admin_requests, "student", "add", hashes)
+    req, bad = requests_of(admin_requests, "student", "add")
     req = _exists(req.withColumn("dob_value", J.iso_date_value(F.col("dob"))), "group_id",
                   book.class_groups)
     ok, rej = check(req, [(F.col("_has_group_id"), UNKNOWN_GROUP),
@@ -211,7 +194,7 @@ def enrol_students(book: Gradebook, admin_requests: DataFrame,
                           (fits("last_name", NAME_MAX), TOO_LONG)])
     ok, dup = first_per_key(ok, "login", book.users, LOGIN_TAKEN)
     ok = allocate_ids(ok, book.users, "user_id")
-    ok = materialize(allocate_ids(ok, book.students, "student_id"))
+    ok = with_password_hashes(allocate_ids(ok, book.students, "student_id"), admin_requests)
     users = book.users.unionByName(user_rows(ok, "user_id", "STUDENT"))
     students = book.students.unionByName(ok.select(F.col("student_id").alias("id"), "user_id",
                                                    "group_id", F.col("dob_value").alias("dob")))
@@ -220,16 +203,15 @@ def enrol_students(book: Gradebook, admin_requests: DataFrame,
     return book.with_tables(users=users, students=students), out, union_all([bad, rej, dup])
 
 
-def add_teachers(book: Gradebook, admin_requests: DataFrame,
-                 hashes: DataFrame | None = None) -> tuple[Gradebook, DataFrame, DataFrame]:
+def add_teachers(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradebook, DataFrame, DataFrame]:
     """A TEACHER account and one profile per accepted teacher add request (class ids ignored)."""
-    req, bad = requests_of(admin_requests, "teacher", "add", hashes)
+    req, bad = requests_of(admin_requests, "teacher", "add")
     ok, rej = check(req, [(fits("login", LOGIN_MAX), TOO_LONG),
                           (fits("first_name", NAME_MAX), TOO_LONG),
                           (fits("last_name", NAME_MAX), TOO_LONG)])
     ok, dup = first_per_key(ok, "login", book.users, LOGIN_TAKEN)
     ok = allocate_ids(ok, book.users, "user_id")
-    ok = materialize(allocate_ids(ok, book.teachers, "teacher_id"))
+    ok = with_password_hashes(allocate_ids(ok, book.teachers, "teacher_id"), admin_requests)
     users = book.users.unionByName(user_rows(ok, "user_id", "TEACHER"))
     teachers = book.teachers.unionByName(ok.select(F.col("teacher_id").alias("id"), "user_id"))
     out = ok.select("seq", "user_id", "teacher_id", "login", "first_name", "last_name")
@@ -416,11 +398,10 @@ def rename_groups(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradebook
     return book.with_tables(class_groups=groups), changed.select("id", "name"), union_all([bad, rej, dup])
 
 
-def set_password_hashes(book: Gradebook, admin_requests: DataFrame,
-                        hashes: DataFrame | None = None) -> tuple[Gradebook, DataFrame, DataFrame]:
+def set_password_hashes(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradebook, DataFrame, DataFrame]:
     """Store salted hashes of new passwords, by account id (scope user) or by student id (scope
     student); the latest accepted request per account wins."""
-    req, bad = requests_of(admin_requests, "password", "update", hashes)
+    req, bad = requests_of(admin_requests, "password", "update")
     students = book.students.select(F.col("id").alias("target_id"), F.col("user_id").alias("_sid_user"))
     req = req.join(students, "target_id", "left")
     ok, rej = check(req, [(F.col("scope").isin("user", "student"), BAD_SCOPE),
@@ -429,9 +410,8 @@ def set_password_hashes(book: Gradebook, admin_requests: DataFrame,
     ok = ok.withColumn("user_id", F.when(F.col("scope") == "student", F.col("_sid_user"))
                        .otherwise(F.col("target_id")))
     ok = ok.join(book.users.select(F.col("id").alias("user_id")).distinct(), "user_id", "left_semi")
-    hashed = (ok.groupBy("user_id").agg(F.max_by("password_hash", "seq").alias("password_hash"),
-                                        F.max("seq").alias("seq"))
-              .select("user_id", "seq", "password_hash"))
+    latest = ok.groupBy("user_id").agg(F.max("seq").alias("seq"))
+    hashed = with_password_hashes(latest, admin_requests).select("user_id", "seq", "password_hash")
     f = hashed.select(F.col("user_id").alias("id"), F.col("password_hash").alias("_new_hash"))
     users = (book.users.join(f, "id", "left")
              .select(*[F.coalesce(F.col("_new_hash"), F.col(c)).alias(c) if c == "password_hash"
@@ -662,16 +642,10 @@ def apply_admin_requests(book: Gradebook, admin_requests: DataFrame,
 
 def _apply_batch(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradebook, DataFrame]:
     """One batch of ``apply_admin_requests``."""
-    from markbook.operators.credentials import hash_credentials
-    hashes = hash_credentials(admin_requests)
-
-    def with_hashes(op):
-        return lambda b, r: op(b, r, hashes)
-
-    steps = [add_groups, add_courses, with_hashes(add_users), with_hashes(add_teachers),
-             with_hashes(enrol_students), lambda b, r: (sync_teachers(b)[0], None, None),
+    steps = [add_groups, add_courses, add_users, add_teachers, enrol_students,
+             lambda b, r: (sync_teachers(b)[0], None, None),
              add_lessons, assign_loads, unassign_loads, update_users, update_teachers,
-             update_students, rename_courses, rename_groups, with_hashes(set_password_hashes)]
+             update_students, rename_courses, rename_groups, set_password_hashes]
     settle = _Settler()
     rejected = []
     for step in steps:
