@@ -1,5 +1,6 @@
 import numpy as np
 
+from markbook.llm import vectors
 from markbook.llm.vectors import near_vectors
 
 
@@ -31,3 +32,20 @@ def test_links_match_all_pairs(spark):
         assert r.kept == (r.component_id == i)
         assert all(found[j].component_id == r.component_id for j in links[i]) or not links[i] or r.n_links < len(links[i])
     assert near_vectors(table.where("false")).count() == 0
+
+
+def test_pairs_just_above_the_limit_are_found(spark, monkeypatch):
+    # Most vectors are none of those that the rotations are learned from, as in any large table.
+    monkeypatch.setattr(vectors, "TRAINING_ROWS", 200)
+    rng = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one = unit(rng.normal(size=(2000, 64)))
+    aside = rng.normal(size=one.shape)
+    aside = unit(aside - (aside * one).sum(1, keepdims=True) * one)
+    cosine = rng.uniform(0.9001, 0.92, size=(2000, 1))
+    other = cosine * one + np.sqrt(1 - cosine**2) * aside
+    rows = [(i, v) for i, v in enumerate([*one.tolist(), *other.tolist()])]
+    found = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    met = [found[i + 2000].component_id == i for i in range(2000)]
+    assert sum(met) >= 0.9 * len(met)
+    assert sum(r.n_links for r in found.values()) <= 2 * len(met)
