@@ -53,14 +53,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of the distinct texts by source and language: all are loaded, then repeats taken back."""
-    docs = read_table(spark, data_dir, "documents").withColumn("copies_of", F.sha2(F.coalesce("text", F.lit("")), 256))
-    counted = stored(token_counts.count_tokens(docs, "byte-bpe-50k").drop("text"), "token-counts")
+    """Tokens of all documents by source and language: loaded with estimates, then revised by exact counts."""
+    docs = read_table(spark, data_dir, "documents").withColumn(
+        "estimate", F.ceil(F.octet_length(F.coalesce("text", F.lit(""))) / 4))
+    exact = stored(token_counts.count_tokens(docs, "byte-bpe-50k").select(*token_counts.KEYS, "n_tokens", "estimate"), "token-counts")
+    estimated = exact.withColumns({"n_tokens": F.col("estimate"), "version": F.lit("estimate")})
     state = new_location(spark, "corpus/token-totals")
-    token_counts.commit(token_counts.signed(counted, 1), state, "load")
-    first = counted.groupBy("copies_of").agg(F.min("doc_id").alias("first_id"))
-    repeats = counted.join(first, "copies_of").where("doc_id > first_id")
-    token_counts.commit(token_counts.signed(repeats, -1), state, "repeats")
+    token_counts.commit(token_counts.signed(estimated, 1), state, "load")
+    token_counts.commit(token_counts.signed(estimated, -1).union(token_counts.signed(exact, 1)), state, "recount")
     return token_counts.totals(spark, state)
 
 

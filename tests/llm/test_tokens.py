@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from markbook.llm import token_counts
+from markbook.llm import jobs, token_counts
 from markbook.llm.packing import BITS, hilbert_position, pack_documents
 from markbook.llm.tokens import encode, rank_file
 
@@ -56,3 +56,13 @@ def test_totals_follow_signed_batches(spark, tmp_path):
     assert read() == [("s", "en", "1", 3, 5)]
     token_counts.commit(token_counts.signed(old, -1).union(token_counts.signed(new.where("doc_id = 1"), 1)), state, "recount")
     assert read() == [("s", "en", "2", 1, 3)]
+
+
+def test_totals_cover_repeated_documents(spark, tmp_path, tokenizer):
+    # The second source holds nothing but copies of the first one's texts.
+    one = documents(spark, TEXTS)
+    copies = one.selectExpr("doc_id + 1000 AS doc_id", "text", "lang", "'copies' AS source", "n_chars")
+    one.union(copies).write.parquet(str(tmp_path / "documents.parquet"))
+    tokens = sum(len(tokenizer.encode(t or "", add_special_tokens=False).ids) for t in TEXTS)
+    found = sorted(tuple(r) for r in jobs.token_totals(spark, str(tmp_path)).collect())
+    assert found == [(source, "en", "byte-bpe-50k", len(TEXTS), tokens) for source in ("copies", "s")]
