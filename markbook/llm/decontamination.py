@@ -2,8 +2,9 @@
 
 A random walk over a word sequence copies each word once or more to its output; two sequences a few
 edits apart soon walk in step again, so their outputs differ in few places.  Keys of a few sampled
-output places, over several walks, therefore meet for nearly all near copies.  Every meeting is
-checked by exact edit distance between the whole item and the document around it.
+output places, over several walks, therefore meet for nearly all near copies.  Items too short for
+that are cut into one piece more than they may have edits, so that one piece of any copy is whole.
+Every meeting is checked by exact edit distance between the whole item and the document around it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ WALKS, STEPS = 3, 14
 #: Output places that make a key, two keys for each walk.
 PLACES = [[(0, 3, 6, 9, 12), (1, 4, 7, 10, 13)], [(0, 2, 5, 8, 11), (3, 5, 7, 9, 13)], [(0, 1, 3, 5, 7), (4, 6, 8, 10, 12)]]
 LEAST_WORDS = 5            # shorter items can't be told from ordinary prose
+EMBEDDED_WORDS = 20        # shorter items are looked up by their pieces
 EDITS_PER_WORD = 0.2       # word edits allowed for each word of an item
 ITEMS_AT_ONCE = 20_000     # items searched for in one pass over the documents
 BLOCK = 1 << 14            # words embedded at once
@@ -55,9 +57,11 @@ def embed(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.array(keys), np.array(reach)
 
 
-def chosen_starts(symbols: np.ndarray) -> np.ndarray:
-    """Where windows begin: at words that hash lower than the next two, in items and documents alike."""
-    return np.flatnonzero((symbols[:-2] < symbols[1:-1]) & (symbols[:-2] < symbols[2:]))
+def pieces(item: np.ndarray) -> tuple[np.ndarray, int]:
+    """Where equally long pieces of ``item`` begin, one more than its edits, and their length."""
+    parts = int(EDITS_PER_WORD * len(item)) + 1
+    size = len(item) // parts
+    return np.arange(parts) * size, size
 
 
 def _exact_keys(symbols: np.ndarray, n: int) -> np.ndarray:
@@ -80,7 +84,7 @@ def best_match(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
 
 
 class Index:
-    """Keys of the chosen windows of a block of benchmark items."""
+    """Keys of all windows, or of the pieces, of a block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.items = [(i, w) for i, w in ((i, words(t)) for i, t in items) if len(w) >= LEAST_WORDS]
@@ -88,17 +92,19 @@ class Index:
         keys, owners, offsets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         self.lengths = set()
         for number, (_, w) in enumerate(self.items):
-            starts = chosen_starts(w)
+            if len(w) < EMBEDDED_WORDS:
+                starts, size = pieces(w)
+                self.lengths.add(size)
+                keys.append(_exact_keys(w, size)[starts])
+                offsets.append(starts)
+                owners.append(np.full(len(starts), number))
+                continue
+            starts = np.arange(len(w))
             found, reach = embed(np.append(w, np.zeros(STEPS, np.uint64)), starts)
             inside = reach + starts <= len(w)
             keys.append(found[inside])
             offsets.append(np.broadcast_to(starts, found.shape)[inside])
             owners.append(np.full(inside.sum(), number))
-            if len(w) <= STEPS or not inside.any():  # short or monotonous: looked up whole as well
-                self.lengths.add(len(w))
-                keys.append(_exact_keys(w, len(w)))
-                owners.append(np.array([number]))
-                offsets.append(np.array([0]))
         keys = np.concatenate(keys)
         order = np.argsort(keys, kind="stable")
         self.keys, self.owners, self.offsets = keys[order], np.concatenate(owners)[order], np.concatenate(offsets)[order]
@@ -112,15 +118,13 @@ class Index:
     def meetings(self, symbols: np.ndarray) -> set[tuple[int, int]]:
         """(item number, place where the item would begin) for every key that meets."""
         padded = np.append(symbols, np.zeros(STEPS, np.uint64))
-        starts = chosen_starts(padded)
-        rows = [(starts, keys) for keys in embed(padded, starts)[0]]
-        rows += [(np.arange(len(symbols)), _exact_keys(symbols, n)) for n in self.lengths]
+        rows = [*embed(padded, np.arange(len(symbols)))[0], *(_exact_keys(symbols, n) for n in self.lengths)]
         out = set()
-        for begins, keys in rows:
+        for keys in rows:
             near = np.flatnonzero(self.filter[self._short(keys)])
             low = np.searchsorted(self.keys, keys[near], "left")
             high = np.searchsorted(self.keys, keys[near], "right")
-            for place, a, b in zip(begins[near[high > low]], low[high > low], high[high > low], strict=True):
+            for place, a, b in zip(near[high > low], low[high > low], high[high > low], strict=True):
                 out.update((int(self.owners[i]), int(place - self.offsets[i])) for i in range(a, b))
         return out
 

@@ -35,7 +35,25 @@ def test_edited_copies_are_found(spark):
 
 
 def test_item_of_one_repeated_word(spark):
-    # Made-up text: no word of the item is lower than the next, so no window begins in it.
+    # Made-up text: all windows of the item are the same.
     benchmark = spark.createDataFrame([(1, "la " * 20)], "item_id long, text string")
     found = benchmark_matches(documents(spark, ["before " + "la " * 20 + "after", "la la la"]), benchmark)
     assert [(r.doc_id, r.item_id, r.edits) for r in found.collect()] == [(0, 1, 0)]
+
+
+def test_copies_at_the_edit_limit_are_found_at_every_length(spark):
+    # Made-up words; each copy has one edit for every five words of its item, at random places.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    lengths = [n for n in (5, 7, 9, 10, 14, 15, 19, 20, 30) for _ in range(60)]
+    items, texts = [[word() for _ in range(n)] for n in lengths], []
+    for item in items:
+        copy = [[w] for w in item]
+        for at in rng.sample(range(len(item)), len(item) // 5):
+            copy[at] = rng.choice([[], [word()], [item[at], word()]])
+        texts.append(" ".join([*(word() for _ in range(30)), *sum(copy, []), *(word() for _ in range(30))]))
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = {r.doc_id for r in benchmark_matches(documents(spark, texts), benchmark).collect() if r.doc_id == r.item_id}
+    missed = [n for i, n in enumerate(lengths) if i not in found]
+    assert not [n for n in missed if n < 20]
+    assert len(missed) <= 2, missed
