@@ -39,8 +39,8 @@ def trigram_query(pattern: str) -> list[list[str]]:
     """Alternatives of trigrams (lower case) of which every match contains one whole alternative.
 
     Reads the standard library's parse of the pattern.  Literal runs are multiplied out over
-    branches and small character sets; anything else ends a run.  An empty list means that no
-    trigram is mandatory.
+    branches and small character sets; anything else ends a run, as does a part that would make more
+    than MOST_WORDINGS.  An empty list means that no trigram is mandatory.
     """
     def wordings(items) -> list[str]:
         """Literal skeletons: runs of known characters, with a NUL for every unknown stretch."""
@@ -60,9 +60,8 @@ def trigram_query(pattern: str) -> list[list[str]]:
                 more = [w + "\0" for w in wordings(value[2])]
             else:
                 more = ["\0"]
-            out = sorted({a + b for a, b in product(out, more)})
-            if len(out) > MOST_WORDINGS:
-                out = ["\0"]
+            longer = {a + b for a, b in product(out, more)}
+            out = sorted(longer if len(longer) <= MOST_WORDINGS else {a + "\0" for a in out})
         return out
 
     found = set()

@@ -34,6 +34,8 @@ def test_trigram_queries():
     assert trigram_query("[0-9a-f]{16,}") == []
     assert trigram_query("(token|pass)=") == [["ass", "pas", "ss="], ["en=", "ken", "oke", "tok"]]
     assert trigram_query("(token|[0-9]+)x") == []
+    assert ["ken", "oke", "tok"] in trigram_query(RULES["assign"][0])
+    assert len(trigram_query(RULES["assign"][0])) == 6
 
 
 def test_empty_table(spark):
