@@ -17,6 +17,7 @@ from markbook.llm.common import stored
 from markbook.llm.components import connected_components
 
 TRAINING_ROWS = 10_000  # vectors that the rotations are learned from, at most
+FEW = 100               # up to so many vectors of one length are all compared, without rotations
 ROTATIONS = 3
 CODE_BITS, SLICES = 64, 4  # of each rotation's code
 SLICE_BITS = CODE_BITS // SLICES
@@ -58,36 +59,40 @@ def near_vectors(table: DataFrame, cosine: float = 0.9) -> DataFrame:
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the smallest vec_id
     reachable over links) and kept (the vector is its component's smallest).  Vectors that are null
-    or zero or hold null or non-finite components link to nothing; so do vectors of another length
-    than most.  Equal vectors are merged before the search and counted as often as they occur.  A
+    or zero or hold null or non-finite components link to nothing; others link to vectors of their
+    own length.  Equal vectors are merged before the search and counted as often as they occur.  A
     table with null ids or without rows is fine; rows without an id link to nothing.
     """
     rows = table.select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
     good = (F.col("vec_id").isNotNull() & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
             & F.exists("v", lambda x: x != 0))
     usable = rows.where(F.coalesce(good, F.lit(False)))
-    widths = usable.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
     alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if widths is None:
-        return alone
-    usable = usable.where(F.size("v") == widths["width"])
     copies = stored(usable.groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    sample = copies.orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS).select("v").toPandas()
-    training = _units(sample["v"])
-    learned = [learn_rotation(training, 3 + i) for i in range(ROTATIONS)]
-    mean, rotations = learned[0][0], np.column_stack([rotation for _, rotation in learned])
+    widths = copies.groupBy(F.size("v").alias("width")).count().collect()
+    if not widths:
+        return alone
+    rotations = {}
+    for width in (r["width"] for r in widths if r["count"] > FEW):
+        sample = copies.where(F.size("v") == width).orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS).select("v").toPandas()
+        training = _units(sample["v"])
+        learned = [learn_rotation(training, 3 + i) for i in range(ROTATIONS)]
+        rotations[width] = learned[0][0], np.column_stack([rotation for _, rotation in learned])
 
     @F.pandas_udf("array<long>")
     def encode(v: pd.Series) -> pd.Series:
-        if not len(v):
-            return pd.Series([], dtype="object")
-        return pd.Series(list(np.packbits((_units(v) - mean) @ rotations > 0, axis=1).view(np.int64)))
+        codes, lengths = np.zeros((len(v), ROTATIONS), np.int64), v.map(len).to_numpy()
+        for width in rotations.keys() & set(lengths):
+            mean, rotation = rotations[width]
+            codes[lengths == width] = np.packbits((_units(v[lengths == width]) - mean) @ rotation > 0, axis=1).view(np.int64)
+        return pd.Series(list(codes), dtype="object")
 
-    codes = stored(copies.select("id", encode("v").alias("codes")), "codes")
+    codes = stored(copies.select("id", F.size("v").cast("long").alias("width"), encode("v").alias("codes")), "codes")
     home = None
     for i in range(ROTATIONS * SLICES):
-        part = (codes.select("id", F.col("codes")[i // SLICES].alias("code"), F.lit(i).alias("slice"))
-                .withColumn("key", F.shiftright("code", SLICE_BITS * (i % SLICES)).bitwiseAND(2**SLICE_BITS - 1)))
+        part = (codes.select("id", "width", F.col("codes")[i // SLICES].alias("code"), F.lit(i).alias("slice"))
+                .withColumn("key", F.shiftright("code", SLICE_BITS * (i % SLICES)).bitwiseAND(2**SLICE_BITS - 1)
+                            + F.col("width") * 2**SLICE_BITS).drop("width"))
         home = part if home is None else home.union(part)
     flips = F.array(F.lit(0), *(F.lit(1 << b) for b in range(SLICE_BITS)))
     probe = home.select("id", "code", "slice", F.explode(F.transform(flips, lambda f: F.col("key").bitwiseXOR(f))).alias("key"))
@@ -111,7 +116,7 @@ def near_vectors(table: DataFrame, cosine: float = 0.9) -> DataFrame:
               .withColumn("asked_block", F.explode(F.when(F.col("asks"), all_of("asked_blocks")).otherwise(own("asked_blocks"))))
               .withColumn("bundle", F.when((F.col("asking_blocks") > 1) | (F.col("asked_blocks") > 1), -1 - F.col("key"))
                           .otherwise(F.pmod(F.xxhash64("key"), F.lit(both.count() // (ROTATIONS * SLICES * BUNDLE) + 1))))
-              .join(copies.join(codes, "id"), "id").select("slice", "key", "bundle", "asking_block", "asked_block", "asks", "id", "codes", "copies", "v"))
+              .join(copies.join(codes, "id"), "id").select("slice", "width", "key", "bundle", "asking_block", "asked_block", "asks", "id", "codes", "copies", "v"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         """Links of each asker to the asked, counted in the first table where the two can meet."""
@@ -142,7 +147,7 @@ def near_vectors(table: DataFrame, cosine: float = 0.9) -> DataFrame:
             pd.DataFrame({"id": give["id"].to_numpy()[asked], "linked": 0, "other": ids[first[asked]]}),
             pd.DataFrame({"id": ties[:, 0], "linked": 0, "other": ties[:, 1]})])
 
-    links = stored(blocks.groupBy("slice", "bundle", "asking_block", "asked_block").applyInPandas(
+    links = stored(blocks.groupBy("slice", "width", "bundle", "asking_block", "asked_block").applyInPandas(
         compare, "id long, linked long, other long").where("linked > 0 OR id <> other"), "vector-links")
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("other").alias("b")))
     counts = links.groupBy("id").agg(F.sum("linked").alias("linked"))

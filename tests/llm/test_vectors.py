@@ -49,3 +49,13 @@ def test_pairs_just_above_the_limit_are_found(spark, monkeypatch):
     met = [found[i + 2000].component_id == i for i in range(2000)]
     assert sum(met) >= 0.9 * len(met)
     assert sum(r.n_links for r in found.values()) <= 2 * len(met)
+
+
+def test_every_length_is_searched(spark):
+    rng = np.random.default_rng(6)
+    pairs = rng.normal(size=(80, 32))
+    rows = [*rng.normal(size=(200, 64)).tolist(), *pairs.tolist(), *(2.5 * pairs).tolist(), [1.0, 2.0, 3.0], [1.0, 2.0, 3.0], [1.0, 2.0, 3.1], [3.0, -1.0, 0.0]]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.component_id, r.n_links) for r in near_vectors(table).collect()}
+    assert all(found[280 + i] == (200 + i, 1) for i in range(80))
+    assert [found[i] for i in range(360, 364)] == [(360, 2), (360, 2), (360, 2), (363, 0)]
