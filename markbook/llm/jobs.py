@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.llm import decontamination, near_duplicates, packing, quality, repeats, secrets, sharding, token_counts, toxicity, vectors
+from markbook.llm import collocations, decontamination, near_duplicates, packing, quality, repeats, secrets, sharding, token_counts, toxicity, vectors
 from markbook.llm.common import held_out, read_table, stored
 from markbook.session import new_location
 
@@ -79,3 +79,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents"), 400).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every language's phrases of two or three words that belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"), 10, 2000)
