@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.llm import collocations, decontamination, near_duplicates, packing, quality, repeats, secrets, sharding, token_counts, toxicity, vectors
+from markbook.llm import collocations, decontamination, near_duplicates, packing, personal, quality, repeats, secrets, sharding, token_counts, toxicity, vectors
 from markbook.llm.common import held_out, read_table, stored
 from markbook.session import new_location
 
@@ -84,3 +84,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every language's phrases of two or three words that belong together most."""
     return collocations.collocations(read_table(spark, data_dir, "documents"), 10, 2000)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data, with the counts of the strict kinds."""
+    found = personal.find_personal_data(read_table(spark, data_dir, "documents"))
+    strict = personal.KINDS[:personal.STRICT]
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(of_kind, strict),
+                        F.sha2(secrets.listed(F.filter("spans", lambda s: s["kind"].isin(*strict))), 256).alias("base_sha256"),
+                        secrets.listed(F.col("spans")).alias("spans"))
