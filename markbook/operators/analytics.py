@@ -7,12 +7,12 @@ roster), and per-key numbering uses the skew-safe helpers in ``positions``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.functions import marks as M
 from markbook.functions import text as X
-from markbook.operators.positions import numbered_sums, with_position
+from markbook.operators.positions import numbered_sums, sums_before, with_position
 from markbook.sources.tables import Gradebook
 
 
@@ -117,6 +117,41 @@ def grade_forecast(book: Gradebook) -> DataFrame:
     return forecast_from_marks(marks_in_lessons(book.grades, book.lessons))
 
 
+def forecast_backtest(book: Gradebook) -> DataFrame:
+    """Per course: how far the forecast and the plain mean were off each student's next mark.
+
+    Every readable mark but a student's first is predicted from the marks before it alone.
+    """
+    m = marks_in_lessons(book.grades, book.lessons).select(
+        "student_id", "course_id", "lesson_date", "lesson_id", M.leading_mark("grade").alias("g"))
+    before = sums_before(m.where(F.col("g").isNotNull()), ["student_id", "course_id"],
+                         [F.col("lesson_date").asc_nulls_first(), F.col("lesson_id").asc()], "g").where(F.col("n") > 0)
+    average = F.col("total").cast("double") / F.col("n").cast("double")
+    predicted = F.col("weighted").cast("double") / F.expr("(n * (n + 1)) div 2").cast("double")
+    return (before.groupBy("course_id")
+            .agg(F.count(F.lit(1)).alias("tests"), F.avg(F.abs(predicted - F.col("g"))).alias("forecast_error"),
+                 F.avg(F.abs(average - F.col("g"))).alias("mean_error")))
+
+
+def class_progress_by_month(book: Gradebook) -> DataFrame:
+    """Per class, course and month of its lessons: numeric marks, students who got them, the mean and
+    its change since the latest earlier month with marks.
+
+    Only months pass through the comparison, however many marks a class has.
+    """
+    m = (marks_in_lessons(book.grades, book.lessons)
+         .select(F.col("lesson_group_id").alias("group_id"), "course_id", "student_id",
+                 F.trunc("lesson_date", "month").alias("month"), M.numeric_mark("grade").alias("v"))
+         .where(F.col("v").isNotNull()))
+    months = (m.groupBy("group_id", "course_id", "month")
+              .agg(F.count(F.lit(1)).alias("marks"), F.count_distinct("student_id").alias("students"),
+                   F.sum("v").alias("total"))
+              .withColumn("average", _mean("total", "marks")))
+    earlier = Window.partitionBy("group_id", "course_id").orderBy("month")
+    return months.select("group_id", "course_id", "month", "marks", "students", "average",
+                         (F.col("average") - F.lag("average").over(earlier)).alias("change"))
+
+
 def report_card(book: Gradebook) -> DataFrame:
     """Per student and course: every mark newest first, with the forecast and trend."""
     m = marks_in_lessons(book.grades, book.lessons)
@@ -367,3 +402,29 @@ SELECT s.group_id, f.course_id,
 FROM f LEFT JOIN students s ON s.id = f.student_id
 GROUP BY s.group_id, f.course_id
 """
+
+FORECAST_BACKTEST_SQL = f"""
+WITH base AS (
+  SELECT g.student_id, l.course_id, l.lesson_date, g.lesson_id, {_LEADING_SQL.replace("{c}", "g.grade")} AS v
+  FROM grades g JOIN lessons l ON l.id = g.lesson_id),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY student_id, course_id ORDER BY lesson_date, lesson_id) AS i
+  FROM base WHERE v IS NOT NULL),
+before AS (
+  SELECT course_id, v, i - 1 AS n, SUM(v) OVER w AS s, SUM(i * v) OVER w AS ws
+  FROM ranked WINDOW w AS (PARTITION BY student_id, course_id ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT course_id, COUNT(*) AS tests, round(AVG(abs(ws / (n * (n + 1) / 2) - v)), 9) AS forecast_error,
+       round(AVG(abs(s / n - v)), 9) AS mean_error
+FROM before WHERE n > 0 GROUP BY course_id
+"""
+
+CLASS_PROGRESS_SQL = f"""
+WITH m AS (
+  SELECT l.group_id, l.course_id, date_trunc('month', l.lesson_date)::DATE AS month, g.student_id,
+         {_NUMERIC_SQL.replace("{c}", "g.grade")} AS v
+  FROM grades g JOIN lessons l ON l.id = g.lesson_id),
+a AS (SELECT group_id, course_id, month, COUNT(*) AS marks, COUNT(DISTINCT student_id) AS students,
+             SUM(v)::DOUBLE / COUNT(*)::DOUBLE AS average
+      FROM m WHERE v IS NOT NULL GROUP BY group_id, course_id, month)
+SELECT *, average - lag(average) OVER (PARTITION BY group_id, course_id ORDER BY month) AS change FROM a
+"""

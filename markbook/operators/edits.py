@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from markbook.functions import marks as M
 from markbook.functions import text as X
-from markbook.operators.positions import running_max_before
+from markbook.operators.positions import latest_before, running_max_before
+from markbook.session import materialize
 from markbook.sources.requests import MARK_EDIT_FIELDS_SQL, parse_mark_edits
 from markbook.sources.tables import Gradebook
 
@@ -111,6 +112,35 @@ def upsert_marks(book: Gradebook, mark_edits: DataFrame,
             rejected_edits(book, mark_edits, cand))
 
 
+def mark_audit_trail(book: Gradebook, mark_edits: DataFrame) -> DataFrame:
+    """Every change of a mark: the request, the mark before and after, when it first arrived, by whom,
+    and whether that account teaches the journal.
+
+    Edits apply in seq order within a cell, starting from the stored mark; an edit that leaves the mark
+    as it was is no change.  A cell edited over and over is spread over tasks by seq.
+    """
+    # Stored once as narrow rows, so that the log is parsed once for everything below.
+    edits = materialize(candidate_edits(mark_edits).where(F.col("reason").isNull()).groupBy("seq")
+                        .agg(F.max(F.struct(*CELL, "grade")).alias("e"), F.min("received_at").alias("received_at"),
+                             F.min("editor_user_id").alias("editor_user_id"))
+                        .select("seq", "e.*", "received_at", "editor_user_id"))
+    known = cell_status(book, edits.select(*CELL).distinct()).where(F.col("cell_reason").isNull()).select(*CELL)
+    edits = edits.join(known, CELL, "left_semi")
+    # The stored mark takes part as a row before all edits; a struct keeps a null mark apart from none.
+    stored = (book.grades.join(known, CELL, "left_semi")
+              .select(F.lit(None).cast("bigint").alias("seq"), *CELL, "grade",
+                      F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast("bigint").alias("editor_user_id")))
+    rows = edits.unionByName(stored).withColumn("mark", F.struct("grade"))
+    traced = latest_before(rows, CELL, [F.col("seq").asc_nulls_first()], "mark", "old")
+    changed = traced.where(F.col("seq").isNotNull() & ~F.col("old.grade").eqNullSafe(F.col("grade")))
+    teaches = (book.lessons.select(F.col("id").alias("lesson_id"), "course_id", "group_id")
+               .join(book.teacher_courses, ["course_id", "group_id"])
+               .select("lesson_id", F.col("teacher_id").alias("editor_user_id"), F.lit(True).alias("_teaches")).distinct())
+    return (changed.join(teaches, ["lesson_id", "editor_user_id"], "left")
+            .select("seq", *CELL, F.col("old.grade").alias("old_grade"), F.col("grade").alias("new_grade"),
+                    "received_at", "editor_user_id", F.coalesce("_teaches", F.lit(False)).alias("has_load")))
+
+
 # --- edit-log analytics ----------------------------------------------------------------------
 
 def teacher_activity(book: Gradebook, mark_edits: DataFrame) -> DataFrame:
@@ -222,3 +252,24 @@ SELECT g.student_id, g.lesson_id, g.grade FROM grades g
 WHERE (g.student_id, g.lesson_id) IN (
   SELECT (student_id, lesson_id) FROM ({MARK_EDIT_FIELDS_SQL}) WHERE reason IS NULL)
 """
+
+MARK_AUDIT_TRAIL_SQL = f"""
+WITH e AS ({MARK_EDIT_FIELDS_SQL}),
+acc AS (
+  SELECT seq, any_value(student_id) AS student_id, any_value(lesson_id) AS lesson_id,
+         any_value({_NORMALIZE_SQL}) AS grade, min(received_at) AS received_at, min(editor_user_id) AS editor
+  FROM e
+  WHERE reason IS NULL AND {_NORMALIZE_SQL} IN ('2', '3', '4', '5', 'Н', '')
+    AND student_id IN (SELECT id FROM students) AND lesson_id IN (SELECT id FROM lessons)
+  GROUP BY seq),
+steps AS (
+  SELECT acc.*, row_number() OVER w AS i, lag(grade) OVER w AS before
+  FROM acc WINDOW w AS (PARTITION BY student_id, lesson_id ORDER BY seq)),
+traced AS (
+  SELECT s.*, CASE WHEN i = 1 THEN g.grade ELSE before END AS old_grade
+  FROM steps s LEFT JOIN (SELECT DISTINCT * FROM grades) g USING (student_id, lesson_id))
+SELECT seq, student_id, lesson_id, old_grade, t.grade AS new_grade, received_at::TIMESTAMP AS received_at, editor AS editor_user_id,
+       EXISTS (SELECT 1 FROM lessons l JOIN teacher_courses c ON c.course_id = l.course_id AND c.group_id = l.group_id
+               WHERE l.id = t.lesson_id AND c.teacher_id = t.editor) AS has_load
+FROM traced t WHERE old_grade IS DISTINCT FROM t.grade
+"""

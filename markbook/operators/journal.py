@@ -189,6 +189,51 @@ def journal_matrix(book: Gradebook, course_id: int | None = None,
     return wide.join(dates, ["course_id", "group_id"], "inner")
 
 
+SHEET_TITLE = "Студент"  # heading of the column of names
+
+
+def journal_sheets(book: Gradebook) -> DataFrame:
+    """Every journal as the lines of a printable sheet: (course_id, group_id, line, student_id, cells).
+
+    Line 0 holds the heading and the lesson dates, the others a member's name and marks, in class list
+    order.  Only stored marks are joined; the empty cells between them are filled in line by line, so
+    a sheet costs what it holds.
+    """
+    lessons = lesson_schedule(book).select("course_id", "group_id", F.col("id").alias("lesson_id"), "lesson_date", "position")
+    heads = (lessons.groupBy("course_id", "group_id")
+             .agg(F.sort_array(F.collect_list(F.struct("position", F.coalesce(X.day_month("lesson_date"), F.lit("")).alias("day"))))
+                  .alias("days")))
+    marks = (book.grades.join(lessons, "lesson_id").groupBy("course_id", "group_id", "student_id")
+             .agg(F.sort_array(F.collect_list(F.struct("position", F.coalesce("grade", F.lit("")).alias("grade")))).alias("marks")))
+    names = book.users.select(F.col("id").alias("user_id"), X.full_name("last_name", "first_name").alias("name"))
+    members = (group_roster(book).select("group_id", F.col("id").alias("student_id"), "user_id", F.col("position").alias("line"))
+               .join(names, "user_id"))
+    blanks = lambda n: F.array_repeat(F.lit(""), n.cast("int"))
+    marked = F.coalesce("marks", F.array().cast("array<struct<position:bigint,grade:string>>"))
+    # Before each mark the empty cells since the one before it, after the last mark the rest.
+    earlier = F.concat(F.array(F.lit(0).cast("bigint")), marked["position"])
+    filled = F.concat(
+        F.flatten(F.zip_with(marked, F.slice(earlier, 1, F.size(marked)),
+                             lambda m, last: F.concat(blanks(m["position"] - last - 1), F.array(m["grade"])))),
+        blanks(F.size("days") - F.element_at(earlier, -1)))
+    lines = (heads.join(members, "group_id").join(marks, ["course_id", "group_id", "student_id"], "left")
+             .select("course_id", "group_id", "line", "student_id", F.concat(F.array("name"), filled).alias("cells")))
+    return lines.unionByName(heads.select(
+        "course_id", "group_id", F.lit(0).cast("bigint").alias("line"), F.lit(None).cast("bigint").alias("student_id"),
+        F.concat(F.array(F.lit(SHEET_TITLE)), F.col("days.day")).alias("cells")))
+
+
+def sheet_text(sheets: DataFrame, delimiter: str = ";") -> DataFrame:
+    """One text ``value`` per line of ``journal_sheets``, sheets whole and in order: course, class, cells.
+
+    Cells that hold the delimiter, a quote or a line break are quoted, with quotes doubled.
+    """
+    quoted = lambda c: F.when(c.rlike(f'[{delimiter}"\r\n]'), F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c)
+    cells = F.array_join(F.transform("cells", quoted), delimiter)
+    return (sheets.repartitionByRange("course_id", "group_id").sortWithinPartitions("course_id", "group_id", "line")
+            .select(F.concat_ws(delimiter, "course_id", "group_id", cells).alias("value")))
+
+
 # Plain SQL statements of the journal reports over the tables, used to test the plans above.
 
 LESSON_SCHEDULE_SQL = """
@@ -211,6 +256,19 @@ FROM lessons l JOIN students s ON s.group_id = l.group_id JOIN users u ON u.id =
 LEFT JOIN grades g ON g.student_id = s.id AND g.lesson_id = l.id
 """
 
+JOURNAL_SHEETS_SQL = """
+WITH j AS (SELECT course_id, group_id, list(strftime(lesson_date, '%d.%m') ORDER BY lesson_date, id) AS days
+           FROM lessons GROUP BY course_id, group_id),
+grid AS (
+  SELECT l.course_id, l.group_id, s.id AS student_id, any_value(concat_ws(' ', u.last_name, u.first_name)) AS name,
+         list(COALESCE(g.grade, '') ORDER BY l.lesson_date, l.id) AS marks
+  FROM lessons l JOIN students s ON s.group_id = l.group_id JOIN users u ON u.id = s.user_id
+  LEFT JOIN (SELECT DISTINCT * FROM grades) g ON g.student_id = s.id AND g.lesson_id = l.id
+  GROUP BY l.course_id, l.group_id, s.id)
+SELECT course_id, group_id, NULL::BIGINT AS student_id, list_concat(['Студент'], days) AS cells FROM j
+UNION ALL SELECT course_id, group_id, student_id, list_concat([name], marks) FROM grid
+"""
+
 RESOLVE_LESSONS_SQL = """
 WITH r AS (
   SELECT seq, body,

@@ -105,6 +105,61 @@ def numbered_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column], v
                  F.coalesce(F.sum(weighted), zero).cast(dec).alias("weighted")))
 
 
+def latest_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
+                  name: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` among the rows before this one, within ``keys`` (all
+    rows when empty) by ``order``, which must be unique; null when there is none.
+
+    Each range partition looks back within itself; what a key last held in earlier partitions comes
+    from one row per partition and key.
+    """
+    keys = list(keys)
+    tagged = materialize(_sorted_partitions(df, keys, order, num_partitions))
+    here = Window.partitionBy(_PID, *keys).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, -1)
+    renamed = {k: f"_rank_key{i}" for i, k in enumerate(keys)}
+    ends = (tagged.groupBy(_PID, *keys)
+            .agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(_ROW))).alias("_end")))
+    earlier = (Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))
+    ends = ends.select(F.col(_PID).alias("_rank_spid"), *[F.col(k).alias(r) for k, r in renamed.items()],
+                       F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    ends = ends.where(F.col("_carried").isNotNull())
+    cond = F.col(_PID) == F.col("_rank_spid")
+    for k, r in renamed.items():
+        cond = cond & F.col(k).eqNullSafe(F.col(r))
+    local = tagged.withColumn("_local", F.last(value, ignorenulls=True).over(here))
+    return local.join(ends, cond, "left").select(*df.columns, F.coalesce("_local", "_carried").alias(name))
+
+
+def sums_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
+                num_partitions: int | None = None) -> DataFrame:
+    """Add, for every row, what ``numbered_sums`` would give for the rows before it within ``keys`` by
+    ``order``: n, total and weighted.  ``value`` must not be null.
+
+    With N, S and W those sums over a key's earlier partitions and n, s and w over its rows so far in
+    this one, the weighted sum is W + w + N s: every rank here moves up by N.
+    """
+    keys, dec = list(keys), "decimal(38,0)"
+    tagged = materialize(_sorted_partitions(df, keys, order, num_partitions))
+    group = Window.partitionBy(_PID, *keys).orderBy(_ROW)
+    here = group.rowsBetween(Window.unboundedPreceding, -1)
+    v = F.col(value).cast(dec)
+    zero = lambda c: F.coalesce(c, F.lit(0).cast(dec)).cast(dec)
+    ranked = tagged.withColumn("_rank", F.row_number().over(group))
+    product = F.col("_rank").cast(dec) * v
+    part = (ranked.groupBy(_PID, *keys).agg(F.count(F.lit(1)).cast(dec).alias("_n"), F.sum(v).alias("_s"),
+                                            F.sum(product).alias("_w")))
+    earlier = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    part = part.withColumns({"_more_n": zero(F.sum("_n").over(earlier)), "_more_s": zero(F.sum("_s").over(earlier))})
+    part = part.withColumn("_more_w", zero(F.sum(F.col("_w") + F.col("_more_n") * F.col("_s")).over(earlier)))
+    part = part.where(F.col("_more_n") > 0).select(_PID, *keys, "_more_n", "_more_s", "_more_w")
+    local = ranked.withColumns({"_n": (F.col("_rank") - 1).cast(dec), "_s": zero(F.sum(v).over(here)),
+                                "_w": zero(F.sum(product).over(here))})
+    joined = local.join(part, [_PID, *keys], "left")
+    return joined.select(*df.columns, (F.col("_n") + zero(F.col("_more_n"))).cast("bigint").alias("n"),
+                         (F.col("_s") + zero(F.col("_more_s"))).cast(dec).alias("total"),
+                         (F.col("_w") + zero(F.col("_more_w")) + zero(F.col("_more_n")) * F.col("_s")).cast(dec).alias("weighted"))
+
+
 def running_max_before(df: DataFrame, time_col: str, value_col: str,
                        name: str = "prior_max", num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the maximum of ``value_col`` over rows with a strictly earlier ``time_col``

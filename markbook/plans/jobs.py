@@ -92,6 +92,14 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_rating_quantiles(_book(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.forecast_backtest(_book(spark, data_dir))
+
+
+def class_progress_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.class_progress_by_month(_book(spark, data_dir))
+
+
 # --- directory ------------------------------------------------------------------------------
 
 def list_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,6 +250,10 @@ def teacher_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.teacher_activity(_book(spark, data_dir), read_log(spark, data_dir, "mark_edits"))
 
 
+def mark_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.mark_audit_trail(_book(spark, data_dir), read_log(spark, data_dir, "mark_edits"))
+
+
 def edit_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.edit_churn(_book(spark, data_dir), read_log(spark, data_dir, "mark_edits"))
 
@@ -275,6 +287,18 @@ def export_report_cards(spark: SparkSession, data_dir: str) -> DataFrame:
                        rec.alias("record"))
 
 
+def export_journal_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every journal's sheet as delimited text; return the sheets' lines."""
+    sheets = spark.read.parquet(write_table(JR.journal_sheets(_book(spark, data_dir)), "journal_sheet_lines"))
+    S.export_text(JR.sheet_text(sheets), "journal_sheets")
+    return sheets
+
+
+def repair_gradebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a gradebook whose references all hold, and the rows that had to go; return the changes."""
+    return S.save_repaired(spark, _book(spark, data_dir))
+
+
 # --- batch changes from the administration log ----------------------------------------------
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

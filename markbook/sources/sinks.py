@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook import schema
+from markbook.operators.integrity import repair_table
 from markbook.session import new_location
 from markbook.sources.tables import Gradebook, path_exists
 
@@ -73,6 +74,26 @@ def write_change_set(spark: SparkSession, kind: str, book: Gradebook, tables: li
     return root
 
 
+def save_repaired(spark: SparkSession, book: Gradebook) -> DataFrame:
+    """Write the repaired gradebook as one new version, with ``deleted/<table>.parquet`` and
+    ``changes.parquet`` beside the tables; return the changes.
+
+    Each table is judged by the written tables that it refers to, so no check is computed twice.
+    """
+    root = new_location(spark, "repaired")
+    for name in schema.TABLE_NAMES:
+        if any(child == name for child, *_ in schema.FOREIGN_KEYS):
+            kept, deleted, changes = repair_table(book, name)
+            deleted.write.mode("errorifexists").parquet(f"{root}/deleted/{name}.parquet")
+            changes.write.mode("append").parquet(f"{root}/changes.parquet")
+        else:
+            kept = book.table(name)
+        kept.write.mode("errorifexists").parquet(f"{root}/{name}.parquet")
+        book = book.with_tables(**{name: spark.read.schema(schema.TABLES[name]).parquet(f"{root}/{name}.parquet")})
+    _write_marker(spark, root, "\n".join(schema.TABLE_NAMES))
+    return spark.read.parquet(f"{root}/changes.parquet")
+
+
 def latest_complete_version(spark: SparkSession, parent: str) -> str | None:
     """The newest version folder under ``parent`` that carries the completion marker."""
     p, fs = _fs(spark, parent)

@@ -1,6 +1,7 @@
 """Each report against a plain SQL statement of it, run by DuckDB over the same tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from markbook.operators import analytics as A
 from markbook.operators import edits as E
@@ -46,6 +47,9 @@ CASES = [
     (jobs.find_marks, E.FIND_MARKS_SQL),
     (jobs.load_report, TB.LOAD_SUMMARY_SQL),
     (jobs.check_integrity, IG.INTEGRITY_SQL),
+    (jobs.repair_gradebook, IG.REPAIR_SQL),
+    (jobs.mark_audit_trail, E.MARK_AUDIT_TRAIL_SQL),
+    (jobs.class_progress_by_month, A.CLASS_PROGRESS_SQL),
 ]
 
 
@@ -54,3 +58,16 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, job, sql):
     path = f"{data_root}/{folder}"
     assert_same(job(spark, path), duck_for(path), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backtest_matches_sql(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    errors = [F.round(c, 9).alias(c) for c in ("forecast_error", "mean_error")]
+    assert_same(jobs.forecast_backtest(spark, path).select("course_id", "tests", *errors), duck_for(path), A.FORECAST_BACKTEST_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sheets_match_sql(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    assert_same(jobs.export_journal_sheets(spark, path).drop("line"), duck_for(path), JR.JOURNAL_SHEETS_SQL)
