@@ -572,91 +572,3 @@ def upsert_marks_by_date(book: Gradebook, admin_requests: DataFrame) -> tuple[Gr
            .agg(F.max_by("grade", "seq").alias("grade")))
     return (book.with_tables(grades=apply_winners(book.grades, win)),
             union_all([bad, unreadable_date, rej]))
-
-
-# --- a whole administration batch -----------------------------------------------------------
-
-def delete_everything_named(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradebook, DataFrame]:
-    """All delete requests of a batch as one cascade: the accounts named by user and teacher
-    deletes and the accounts of deleted students, then the named classes and courses.
-
-    Deletions commute, so one pass over each child table (marks above all) replaces a pass per
-    request kind.  Returns (book, changes)."""
-    students = _targets(admin_requests, "student")
-    accounts = union_all([
-        _targets(admin_requests, "user"), _targets(admin_requests, "teacher"),
-        book.students.join(students, "id", "left_semi").select(F.col("user_id").alias("id"))])
-    book, by_account = delete_accounts(book, accounts, students)
-    book, by_group = delete_groups(book, admin_requests)
-    book, by_course = delete_courses(book, admin_requests)
-    return book, union_all([by_account, by_group, by_course]).distinct()
-
-
-class _Settler:
-    """Checkpoints a table after every few changes, so chained steps plan over stored data
-    instead of an ever-growing lineage, without rewriting large tables on every step."""
-
-    def __init__(self, every: int = 3):
-        self.every = every
-        self.changes: dict[str, int] = {}
-
-    def __call__(self, old: Gradebook, new: Gradebook) -> Gradebook:
-        settled = {}
-        for name, df in new.items():
-            if df is old.table(name):
-                continue
-            self.changes[name] = self.changes.get(name, 0) + 1
-            if self.changes[name] % self.every == 0:
-                settled[name] = materialize(df)
-        return new.with_tables(**settled)
-
-
-def apply_admin_requests(book: Gradebook, admin_requests: DataFrame,
-                         windows: int = 1) -> tuple[Gradebook, DataFrame]:
-    """Apply administration requests to all eight tables.
-
-    Within one batch, kinds apply in dependency order -- classes and courses, accounts,
-    profiles, lessons, loads, updates and renames, passwords, marks by date, then deletes with
-    their cascades -- and within a kind in seq order, so a request may rely on any earlier-kind
-    request of the batch.  With ``windows`` > 1 the log is cut into that many consecutive seq
-    ranges (from approximate quantiles of seq) applied one after another, so requests of
-    different kinds in different windows follow seq order.  Returns (new book, rejected (seq,
-    entity, action, reason)).
-    """
-    if windows <= 1:
-        return _apply_batch(book, admin_requests)
-    cuts = admin_requests.approxQuantile("seq", [i / windows for i in range(1, windows)], 0.001)
-    edges = [None] + sorted(set(cuts)) + [None]
-    rejected = []
-    for lo, hi in zip(edges, edges[1:]):
-        part = admin_requests
-        if lo is not None:
-            part = part.where(F.col("seq") > F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col("seq") <= F.lit(hi))
-        book, rej = _apply_batch(book, materialize(part))
-        book = book.with_tables(**{n: materialize(df) for n, df in book.items()})
-        rejected.append(rej)
-    return book, union_all(rejected)
-
-
-def _apply_batch(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradebook, DataFrame]:
-    """One batch of ``apply_admin_requests``."""
-    steps = [add_groups, add_courses, add_users, add_teachers, enrol_students,
-             lambda b, r: (sync_teachers(b)[0], None, None),
-             add_lessons, assign_loads, unassign_loads, update_users, update_teachers,
-             update_students, rename_courses, rename_groups, set_password_hashes]
-    settle = _Settler()
-    rejected = []
-    for step in steps:
-        new, _, rej = step(book, admin_requests)
-        book = settle(book, new)
-        if rej is not None:
-            rejected.append(materialize(rej))
-    new, rej = upsert_marks_by_date(book, admin_requests)
-    book = settle(book, new)
-    rejected.append(materialize(rej))
-    book, _ = delete_everything_named(book, admin_requests)
-    kinds = admin_requests.select("seq", "entity", "action")
-    return book, union_all(rejected).join(kinds, "seq", "left").select("seq", "entity", "action",
-                                                                      "reason")

@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markbook.operators import admin_log as L
 from markbook.operators import analytics as A
 from markbook.operators import changes as C
 from markbook.operators import credentials as K
@@ -426,9 +427,10 @@ def verify_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_admin_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the whole administration log to all eight tables as one batch and save a new
-    complete gradebook version; returns the saved table counts."""
-    book, _ = C.apply_admin_requests(_book(spark, data_dir), _requests(spark, data_dir))
+    """Apply the whole administration log to all eight tables in seq order, save a new complete
+    gradebook version and the rejected requests; returns the saved table counts."""
+    book, rejected = L.apply_admin_requests(_book(spark, data_dir), _requests(spark, data_dir))
+    write_side_output(rejected, "rejected_admin_requests")
     return S.save_gradebook(spark, book, "admin_batches")
 
 

@@ -181,22 +181,6 @@ def test_find_accounts_and_profiles(spark):
     assert [(r.first_name, r.group_name) for r in p] == [("—", "Нет группы")]
 
 
-def test_admin_batch_and_seq_windows(spark):
-    book = golden_book(spark)
-    log = admin_log(spark, [(1, "group", "update", 1, '{"name": "X"}'),
-                            (2, "course", "delete", 3, None),
-                            (3, "group", "add", None, '{"name": "G-21"}'),
-                            (4, "lesson", "add", None, '{"course_id": 2, "group_id": 3, '
-                                                       '"lesson_date": "2024-10-01", "homework": ""}')])
-    one, rej = C.apply_admin_requests(book, log)
-    assert sorted(r.name for r in one.class_groups.collect()) == ["G-22", "G-23", "X"]
-    assert {r.seq: r.reason for r in rej.collect()} == {3: "name_taken"}
-    assert one.courses.count() == 2 and one.lessons.count() == 8
-    two, rej2 = C.apply_admin_requests(book, log, windows=2)
-    assert sorted(r.name for r in two.class_groups.collect()) == ["G-21", "G-22", "G-23", "X"]
-    assert rej2.count() == 0
-
-
 def test_journal_matrix_one_journal(spark):
     m = JR.journal_matrix(golden_book(spark), course_id=1, group_id=1)
     rows = {r.student_id: [r[f"lesson_00{i}"] for i in range(1, 5)] for r in m.collect()}
