@@ -376,34 +376,35 @@ def sync_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
     return added
 
 
-_CASCADE_TABLES = ["users", "students", "teachers", "teacher_courses", "grades", "class_groups",
-                   "courses", "lessons"]
+# What a deletion can change: an account's or a journal's dependants.
+_OF_ACCOUNTS = ["users", "students", "teachers", "teacher_courses", "grades"]
+_OF_JOURNALS = ["teacher_courses", "lessons", "grades"]
 
 
-def _delete(spark: SparkSession, data_dir: str, op, kind: str) -> DataFrame:
+def _delete(spark: SparkSession, data_dir: str, op, kind: str, tables: list[str]) -> DataFrame:
     book, changes = op(_book(spark, data_dir), _requests(spark, data_dir))
-    S.write_change_set(spark, kind, book, _CASCADE_TABLES)
+    S.write_change_set(spark, kind, book, tables)
     return changes
 
 
 def delete_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _delete(spark, data_dir, C.delete_users, "delete_users")
+    return _delete(spark, data_dir, C.delete_users, "delete_users", _OF_ACCOUNTS)
 
 
 def delete_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _delete(spark, data_dir, C.delete_students, "delete_students")
+    return _delete(spark, data_dir, C.delete_students, "delete_students", _OF_ACCOUNTS)
 
 
 def delete_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _delete(spark, data_dir, C.delete_teachers, "delete_teachers")
+    return _delete(spark, data_dir, C.delete_teachers, "delete_teachers", _OF_ACCOUNTS)
 
 
 def delete_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _delete(spark, data_dir, C.delete_groups, "delete_groups")
+    return _delete(spark, data_dir, C.delete_groups, "delete_groups", ["class_groups", "students", *_OF_JOURNALS])
 
 
 def delete_courses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _delete(spark, data_dir, C.delete_courses, "delete_courses")
+    return _delete(spark, data_dir, C.delete_courses, "delete_courses", ["courses", *_OF_JOURNALS])
 
 
 def upsert_marks_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -459,7 +460,8 @@ def _stream_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
                        max_files_per_trigger=FILES_PER_BATCH)
     report = ST.latest_report(spark, out, name)
     if report is None:  # not a single edit
-        report = ST.REPORTS[name](spark, book, spark.createDataFrame([], "student_id bigint, lesson_id bigint"), None)
+        nothing = spark.createDataFrame([], ST.OVERLAY_SCHEMA)
+        report = ST.REPORTS[name](spark, book, nothing, nothing, None)
     return report
 
 

@@ -6,24 +6,26 @@ micro-batch is handled by ``foreachBatch``:
 1. The batch's edits are parsed and validated exactly as the batch upsert does; rejected edits
    are written as a side output of that batch.
 2. The batch's accepted edits are reduced to one winner per cell (largest seq) and written as
-   the batch's *delta*, a version folder named after the batch id with a marker file written
-   last.  The *overlay* -- every edited cell with its winning seq -- is the latest compacted
-   overlay plus the deltas after it, folded by largest seq; every few batches a new compacted
-   overlay is written.  A later seq always wins, whatever the arrival order, so late edits are
-   never dropped and a redelivered or retried edit changes nothing.
+   the batch's *delta*.  The *overlay* -- every edited cell with its winning seq -- is the latest
+   compacted overlay plus the deltas after it, folded by largest seq; every few batches a new
+   compacted overlay is written.  A later seq always wins, whatever the arrival order, so late
+   edits are never dropped and a redelivered or retried edit changes nothing.
 3. The current marks table is the stored marks with the overlay applied (``current_marks``), so
    a micro-batch writes only the cells it touched, never the whole marks table.
 4. Optional reports (class rating, forecasts) are refreshed for the students touched by the
-   batch and written as new versions too.
+   batch and written as new versions too; a report's first version covers all students and edits.
+5. Last, a small *state* file named after the batch lists what is current: the overlay, the
+   deltas since and each report.  The next batch reads that one file, however many came before.
 
 The stream's checkpoint records which batches committed.  After a stop, the restarted query
-replays the last uncommitted batch with the same id and the same files; its delta depends on
-that batch alone and a compaction on the batches up to it, so the replay writes the same
-content again and nothing is lost or applied twice.  Versions are only ever added, never overwritten or deleted.
+replays the last uncommitted batch with the same id and the same files, starting from the state
+of the batch before it, so nothing is lost or applied twice.  Tables are only ever added, never
+overwritten or deleted; only a replay writes its batch's state file again.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -35,7 +37,7 @@ from markbook import schema
 from markbook.operators import analytics as A
 from markbook.operators.edits import (CELL, apply_winners, candidate_edits, rejected_edits,
                                       winning_edits)
-from markbook.sources.sinks import COMPLETE, _fs, _write_marker
+from markbook.sources.sinks import _fs
 from markbook.sources.tables import Gradebook, path_exists
 
 OVERLAY = "overlay"
@@ -43,9 +45,11 @@ DELTAS = "deltas"
 REJECTED = "rejected"
 OVERLAY_SCHEMA = "student_id bigint, lesson_id bigint, grade string, seq bigint"
 
-# A report refresher: (spark, book with current marks, touched cells, previous version path or
-# None) -> the new version of the report.
-Refresher = Callable[[SparkSession, Gradebook, DataFrame, "str | None"], DataFrame]
+STATE = "state"
+
+# A report refresher: (spark, stored book, overlay, touched cells, previous version or None) -> the
+# new version of the report.
+Refresher = Callable[[SparkSession, Gradebook, DataFrame, DataFrame, "DataFrame | None"], DataFrame]
 
 
 def edit_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,66 +60,59 @@ def edit_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def _versions(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
-    """Completed (batch id, path) versions below ``folder``, oldest first."""
-    p, fs = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("b") and path_exists(
-                spark, f"{folder}/{name}/{COMPLETE}"):
-            out.append((int(name[1:].split("-", 1)[0]), f"{folder}/{name}"))
-    return sorted(out)
+def _state_file(out_dir: str, batch_id: int) -> str:
+    return f"{out_dir}/{STATE}/b{batch_id:012d}.json"
+
+
+def read_state(spark: SparkSession, out_dir: str, before: int | None = None) -> dict:
+    """What was current after the batch before ``before``, or after the last one: the path of the
+    compacted ``overlay``, the paths of the ``deltas`` since and of each of the ``reports``."""
+    nothing = {"overlay": None, "deltas": [], "reports": {}}
+    path = None if before is None else _state_file(out_dir, before - 1)
+    if before == 0:
+        return nothing
+    if path is None or not path_exists(spark, path):
+        folder, fs = _fs(spark, f"{out_dir}/{STATE}")
+        names = [st.getPath().getName() for st in fs.listStatus(folder)] if fs.exists(folder) else []
+        last = max((n for n in names if n.startswith("b") and (before is None or int(n[1:13]) < before)), default=None)
+        if last is None:
+            return nothing
+        path = f"{out_dir}/{STATE}/{last}"
+    p, fs = _fs(spark, path)
+    stream = fs.open(p)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return json.loads(text)
 
 
-def latest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
-    """Path of the newest completed version (of a batch id below ``before``, if given)."""
-    vs = [v for v in _versions(spark, folder) if before is None or v[0] < before]
-    return vs[-1][1] if vs else None
+def _write_state(spark: SparkSession, out_dir: str, batch_id: int, state: dict) -> None:
+    p, fs = _fs(spark, _state_file(out_dir, batch_id))
+    out = fs.create(p, True)
+    out.write(bytearray(json.dumps(state).encode("utf-8")))
+    out.close()
 
 
 def _write_version(df: DataFrame, folder: str, batch_id: int) -> str:
     path = f"{folder}/b{batch_id:012d}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
-    _write_marker(df.sparkSession, path, str(batch_id))
     return path
 
 
-def _latest_per_batch(spark: SparkSession, folder: str, after: int, before: int) -> list[str]:
-    """One completed version path per batch id in (after, before); replays of a batch wrote
-    identical content, so any of them will do."""
-    chosen: dict[int, str] = {}
-    for bid, path in _versions(spark, folder):
-        if after < bid < before:
-            chosen[bid] = path
-    return [chosen[b] for b in sorted(chosen)]
-
-
-def read_overlay(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
-    """Every edited cell with its winning (largest-seq) edit, as of the batches below
-    ``before``: the latest compacted overlay plus the per-batch deltas written after it."""
-    limit = before if before is not None else 1 << 62
-    base_path = latest_version(spark, f"{out_dir}/{OVERLAY}", limit)
-    base_id = -1 if base_path is None else int(base_path.rsplit("/b", 1)[1].split("-", 1)[0])
-    parts = [spark.read.schema(OVERLAY_SCHEMA).parquet(p)
-             for p in ([base_path] if base_path else [])
-             + _latest_per_batch(spark, f"{out_dir}/{DELTAS}", base_id, limit)]
-    if not parts:
+def read_overlay(spark: SparkSession, state: dict) -> DataFrame:
+    """Every edited cell with its winning (largest-seq) edit as of a state."""
+    paths = [p for p in [state["overlay"], *state["deltas"]] if p]
+    if not paths:
         return spark.createDataFrame([], OVERLAY_SCHEMA)
-    if len(parts) == 1:
-        return parts[0]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return (union.groupBy(*CELL)
+    edits = spark.read.schema(OVERLAY_SCHEMA).parquet(*paths)
+    if len(paths) == 1:
+        return edits
+    return (edits.groupBy(*CELL)
             .agg(F.max_by("grade", "seq").alias("grade"), F.max("seq").alias("seq")))
 
 
 def current_marks(spark: SparkSession, book: Gradebook, out_dir: str) -> DataFrame:
     """The marks table as of the latest completed batch: stored marks with the overlay."""
-    return apply_winners(book.grades, read_overlay(spark, out_dir))
+    return apply_winners(book.grades, read_overlay(spark, read_state(spark, out_dir)))
 
 
 def apply_edit_batch(spark: SparkSession, book: Gradebook, batch: DataFrame, batch_id: int,
@@ -123,37 +120,25 @@ def apply_edit_batch(spark: SparkSession, book: Gradebook, batch: DataFrame, bat
                      compact_every: int = 10) -> None:
     """Handle one micro-batch of raw edit-log rows (see the module description).
 
-    The batch writes only the cells it touched (a delta); every ``compact_every`` batches the
-    deltas since the last compaction are folded into a new full overlay, so reading the
-    current state never reads more than ``compact_every`` deltas.
+    The batch writes only the cells it touched (a delta); once ``compact_every`` deltas have come
+    together they are folded into a new full overlay, so reading the current state never reads more.
     """
+    state = read_state(spark, out_dir, before=batch_id)
     cand = candidate_edits(batch).persist(StorageLevel.MEMORY_AND_DISK)
     _write_version(rejected_edits(book, batch, cand), f"{out_dir}/{REJECTED}", batch_id)
-    touched = winning_edits(book, batch, cand).select(*CELL, "grade", "seq")
-    delta_path = _write_version(touched, f"{out_dir}/{DELTAS}", batch_id)
+    delta = _write_version(winning_edits(book, batch, cand).select(*CELL, "grade", "seq"), f"{out_dir}/{DELTAS}", batch_id)
     cand.unpersist()
-    if batch_id % compact_every == compact_every - 1:
-        _write_version(read_overlay(spark, out_dir, before=batch_id + 1), f"{out_dir}/{OVERLAY}",
-                       batch_id)
-    if reports:
-        touched = spark.read.schema(OVERLAY_SCHEMA).parquet(delta_path)
-        students = _with_classmates(book, touched.select("student_id").distinct())
-        overlay = read_overlay(spark, out_dir, before=batch_id + 1).join(students, "student_id",
-                                                                         "left_semi")
-        now = book.with_tables(grades=apply_winners(book.grades, overlay))
-        cells = touched.select(*CELL)
-        for name, refresh in reports.items():
-            folder = f"{out_dir}/{name}"
-            before = latest_version(spark, folder, before=batch_id)
-            _write_version(refresh(spark, now, cells, before), folder, batch_id)
-
-
-def _with_classmates(book: Gradebook, students: DataFrame) -> DataFrame:
-    """``students`` (student_id) and everyone in their classes: a class is rated as a whole, so
-    the edits of all its members count, whichever batch they came in."""
-    members = book.students.select(F.col("id").alias("student_id"), "group_id")
-    groups = members.join(students, "student_id", "left_semi").select("group_id").distinct()
-    return students.union(members.join(groups, "group_id", "left_semi").select("student_id")).distinct()
+    state["deltas"].append(delta)
+    if len(state["deltas"]) >= compact_every:
+        state |= {"overlay": _write_version(read_overlay(spark, state), f"{out_dir}/{OVERLAY}", batch_id), "deltas": []}
+    cells = spark.read.schema(OVERLAY_SCHEMA).parquet(delta).select(*CELL)
+    for name, refresh in (reports or {}).items():
+        before = state["reports"].get(name)
+        new = refresh(spark, book, read_overlay(spark, state), cells, before and spark.read.parquet(before))
+        state["reports"][name] = _write_version(new, f"{out_dir}/{name}", batch_id)
+    # A report that this run doesn't keep would miss edits from now on; it starts anew when wanted again.
+    state["reports"] = {n: p for n, p in state["reports"].items() if n in (reports or {})}
+    _write_state(spark, out_dir, batch_id, state)
 
 
 def run_edit_stream(spark: SparkSession, book: Gradebook, source: str, out_dir: str,
@@ -179,36 +164,41 @@ def run_edit_stream(spark: SparkSession, book: Gradebook, source: str, out_dir:
 
 # --- report refreshers ------------------------------------------------------------------------
 
-def refresh_group_rating(spark: SparkSession, book: Gradebook, cells: DataFrame,
-                         before: str | None) -> DataFrame:
-    """Class rating after a batch: classes of touched students are re-ranked, the others are
-    carried over from the previous version."""
+def _marks_of(book: Gradebook, overlay: DataFrame, students: DataFrame | None = None) -> Gradebook:
+    """The book with current marks, of ``students`` (student_id) alone if given."""
+    grades = book.grades
+    if students is not None:
+        grades, overlay = (df.join(students, "student_id", "left_semi") for df in (grades, overlay))
+    return book.with_tables(grades=apply_winners(grades, overlay))
+
+
+def refresh_group_rating(spark: SparkSession, book: Gradebook, overlay: DataFrame, cells: DataFrame,
+                         before: DataFrame | None) -> DataFrame:
+    """Class rating after a batch: classes of touched students are re-ranked as a whole, with the
+    edits of all their members; the others are carried over from the previous version."""
     if before is None:
-        return A.group_rating(book)
-    prev = spark.read.parquet(before)
+        return A.group_rating(_marks_of(book, overlay))
     groups = (cells.select(F.col("student_id").alias("id")).distinct()
               .join(book.students.select("id", "group_id"), "id")
               .select("group_id").where(F.col("group_id").isNotNull()).distinct())
-    students = book.students.join(groups, "group_id", "left_semi")
-    grades = book.grades.join(students.select(F.col("id").alias("student_id")), "student_id",
-                              "left_semi")
-    fresh = A.group_rating(book.with_tables(students=students, grades=grades))
-    return prev.join(groups, "group_id", "left_anti").unionByName(fresh)
+    members = book.students.join(groups, "group_id", "left_semi")
+    now = _marks_of(book, overlay, members.select(F.col("id").alias("student_id")))
+    fresh = A.group_rating(now.with_tables(students=members))
+    return before.join(groups, "group_id", "left_anti").unionByName(fresh)
 
 
-def refresh_grade_forecast(spark: SparkSession, book: Gradebook, cells: DataFrame,
-                           before: str | None) -> DataFrame:
+def refresh_grade_forecast(spark: SparkSession, book: Gradebook, overlay: DataFrame, cells: DataFrame,
+                           before: DataFrame | None) -> DataFrame:
     """Forecasts after a batch: (student, course) pairs touched by the batch are recomputed,
     the others are carried over from the previous version."""
     if before is None:
-        return A.grade_forecast(book)
-    prev = spark.read.parquet(before)
+        return A.grade_forecast(_marks_of(book, overlay))
     lessons = book.lessons.select(F.col("id").alias("lesson_id"), "course_id")
     pairs = cells.join(lessons, "lesson_id").select("student_id", "course_id").distinct()
-    marks = A.marks_in_lessons(book.grades, book.lessons).join(pairs, ["student_id", "course_id"],
-                                                               "left_semi")
+    now = _marks_of(book, overlay, pairs.select("student_id").distinct())
+    marks = A.marks_in_lessons(now.grades, book.lessons).join(pairs, ["student_id", "course_id"], "left_semi")
     fresh = A.forecast_from_marks(marks)
-    return prev.join(pairs, ["student_id", "course_id"], "left_anti").unionByName(fresh)
+    return before.join(pairs, ["student_id", "course_id"], "left_anti").unionByName(fresh)
 
 
 REPORTS: dict[str, Refresher] = {
@@ -218,7 +208,7 @@ REPORTS: dict[str, Refresher] = {
 
 
 def latest_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
-    path = latest_version(spark, f"{out_dir}/{name}")
+    path = read_state(spark, out_dir)["reports"].get(name)
     return None if path is None else spark.read.parquet(path)
 
 

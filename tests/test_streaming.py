@@ -47,14 +47,14 @@ def test_stream_equals_batch_across_restart(spark, odd):
         os.rename(p, os.path.join(landing, os.path.basename(p)))
     ST.run_edit_stream(spark, book, landing + "/*", out, ST.stream_reports(["group_rating"]),
                        max_files_per_trigger=1, compact_every=2)
-    assert len(ST._versions(spark, f"{out}/{ST.OVERLAY}")) == 2
+    assert len(os.listdir(f"{out}/{ST.OVERLAY}")) == 2
     batch, _ = E.upsert_marks(book, me)
     streamed = ST.current_marks(spark, book, out)
     assert _rows(streamed) == _rows(batch)
     rating = A.group_rating(book.with_tables(grades=batch))
     assert _rows(ST.latest_report(spark, out, "group_rating")) == _rows(rating)
     # Replaying the last batch (as after a crash before its commit) changes nothing.
-    last = max(v for v, _ in ST._versions(spark, f"{out}/{ST.DELTAS}"))
+    last = len(os.listdir(f"{out}/{ST.DELTAS}")) - 1
     tail = spark.read.parquet(os.path.join(landing, "part-004"))
     ST.apply_edit_batch(spark, book, tail, last, out)
     assert _rows(ST.current_marks(spark, book, out)) == _rows(batch)
@@ -82,3 +82,30 @@ def test_rating_keeps_classmates_edits_of_earlier_batches(spark):
         ST.apply_edit_batch(spark, book, log.where(F.col("seq") == i + 1), i, out, ST.stream_reports(["group_rating"]))
     batch, _ = E.upsert_marks(book, log)
     assert _rows(ST.latest_report(spark, out, "group_rating")) == _rows(A.group_rating(book.with_tables(grades=batch)))
+
+
+def test_report_added_to_a_running_stream(spark):
+    book = golden_book(spark)
+    out = tempfile.mkdtemp(prefix="stream-late-report-")
+    log = edit_log(spark, [(1, 1, 2, '{"student_id": 5, "lesson_id": 1, "grade": "3"}'),
+                           (2, 2, 2, '{"student_id": 2, "lesson_id": 1, "grade": "3"}'),
+                           (3, 3, 2, '{"student_id": 2, "lesson_id": 5, "grade": "4"}'),
+                           (4, 4, 2, '{"student_id": 1, "lesson_id": 2, "grade": "2"}')])
+    names = ["group_rating", "grade_forecast"]
+    for i, kept in enumerate([[], names, names[:1], names]):
+        ST.apply_edit_batch(spark, book, log.where(F.col("seq") == i + 1), i, out, ST.stream_reports(kept))
+        marks, _ = E.upsert_marks(book, log.where(F.col("seq") <= i + 1))
+        now = book.with_tables(grades=marks)
+        for name, whole in zip(names, (A.group_rating, A.grade_forecast)):
+            report = ST.latest_report(spark, out, name)
+            assert (report is None) if name not in kept else _rows(report) == _rows(whole(now))
+
+
+def test_state_after_each_batch(spark):
+    book, out = golden_book(spark), tempfile.mkdtemp(prefix="stream-state-")
+    log = edit_log(spark, [(1, 1, 2, '{"student_id": 1, "lesson_id": 1, "grade": "2"}')])
+    for i in range(3):
+        ST.apply_edit_batch(spark, book, log, i, out, compact_every=2)
+    assert ST.read_state(spark, out, before=0)["deltas"] == [] and len(ST.read_state(spark, out, before=1)["deltas"]) == 1
+    os.remove(ST._state_file(out, 0))
+    assert ST.read_state(spark, out, before=2)["overlay"] and len(ST.read_state(spark, out)["deltas"]) == 1
