@@ -18,7 +18,9 @@ from markbook.llm import passages
 from markbook.llm.common import labelled_sample
 
 TRAINING_ROWS = 4_000  # labelled documents learned from, at most
-TRAINING_PASSAGES = 40_000_000 // (4 * passages.WIDTH)  # what the training matrix may hold
+#: Passages learned from in one document, at most; spread evenly over longer ones.  With as many
+#: documents as there may be, the training matrix takes 40 MB.
+DOCUMENT_PASSAGES = 40_000_000 // (4 * passages.WIDTH * TRAINING_ROWS)
 HIDDEN, GATES, STEPS, RATE = 16, 8, 150, 0.05
 
 
@@ -81,20 +83,19 @@ def fit(bags: list[np.ndarray], labels: np.ndarray) -> AttentionModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> AttentionModel:
-    """Fit on at most TRAINING_ROWS labelled documents that aren't held out."""
+    """Fit on at most TRAINING_ROWS labelled documents that aren't held out, and on at most
+    DOCUMENT_PASSAGES of each."""
+    def spread(bag: np.ndarray) -> np.ndarray:
+        return bag[np.linspace(0, len(bag) - 1, min(len(bag), DOCUMENT_PASSAGES)).astype(int)]
+
     @F.pandas_udf("binary")
     def encoded(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: passages.features(t).tobytes())
+        return text.map(lambda t: spread(passages.features(t)).tobytes())
 
     sample = labelled_sample(docs, labels, label, TRAINING_ROWS).select("doc_id", "label", encoded("text").alias("x"))
-    bags, marks, total = [], [], 0
-    for row in sorted(sample.collect(), key=lambda r: r.doc_id):
-        bag = np.frombuffer(row.x, np.float32).reshape(-1, passages.WIDTH)
-        total += len(bag)
-        if total <= TRAINING_PASSAGES:
-            bags.append(bag)
-            marks.append(row.label)
-    return fit(bags, np.array(marks))
+    rows = sorted(sample.collect(), key=lambda r: r.doc_id)
+    bags = [np.frombuffer(r.x, np.float32).reshape(-1, passages.WIDTH) for r in rows]
+    return fit(bags, np.array([r.label for r in rows]))
 
 
 def scorer(model: AttentionModel) -> Callable[[Column], Column]:

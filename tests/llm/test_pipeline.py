@@ -12,7 +12,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     prose = [" ".join(f"w{(i * 31 + j * 7) % 997}x{j % 13}" for j in range(60 + i)) for i in range(80)]
     junk = ["$$$ BUY !!! " * (20 + i) for i in range(40)]
     item = "which of the seven rivers crosses the old border twice before it reaches the eastern sea"
-    texts = prose + junk + [prose[0] + " end", prose[1] + " " + item, prose[2][:200] + " password=abcdefghijkl0 z", None]
+    texts = prose + junk + [prose[0] + " end", prose[1] + " " + item, prose[2][:200] + " password=abcdefghijkl0 z", None, prose[3] + " " * 1_000_000 + prose[4]]
     docs = documents(spark, texts)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(i, int(i < 80)) for i in range(120)], "doc_id long, quality int").write.parquet(

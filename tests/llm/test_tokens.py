@@ -9,7 +9,7 @@ from markbook.llm.tokens import encode, rank_file
 from tests.llm.helpers import documents
 
 TEXTS = ["One two  three.\n\nÉtude 12!", "", None, "<|endoftext|> x", "word " * 5000, "a　b \x1c c\x85", "x" * 3000,
-         *["the same text again"] * 40]
+         *["the same text again"] * 40, " " * 1_000_000, "\n" * 1_000_000]
 
 
 @pytest.fixture(scope="module")

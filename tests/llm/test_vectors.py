@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from markbook.llm import vectors
 from markbook.llm.vectors import near_vectors
@@ -34,21 +35,25 @@ def test_links_match_all_pairs(spark):
     assert near_vectors(table.where("false")).count() == 0
 
 
-def test_pairs_just_above_the_limit_are_found(spark, monkeypatch):
+@pytest.mark.parametrize("shared", [0.0, 0.5, 0.8])
+def test_pairs_just_above_the_limit_are_found(spark, monkeypatch, shared):
     # Most vectors are none of those that the rotations are learned from, as in any large table.
     monkeypatch.setattr(vectors, "TRAINING_ROWS", 200)
     rng = np.random.default_rng(4)
     unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
-    one = unit(rng.normal(size=(2000, 64)))
+    one = unit(rng.normal(size=(2000, 63)))
     aside = rng.normal(size=one.shape)
     aside = unit(aside - (aside * one).sum(1, keepdims=True) * one)
-    cosine = rng.uniform(0.9001, 0.92, size=(2000, 1))
+    # All vectors have a part in common, of this length; the rest decides on the cosine.
+    cosine = (rng.uniform(0.9001, 0.92, size=(2000, 1)) - shared**2) / (1 - shared**2)
     other = cosine * one + np.sqrt(1 - cosine**2) * aside
+    one, other = (np.column_stack([np.full(2000, shared), np.sqrt(1 - shared**2) * x]) for x in (one, other))
     rows = [(i, v) for i, v in enumerate([*one.tolist(), *other.tolist()])]
     found = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     met = [found[i + 2000].component_id == i for i in range(2000)]
     assert sum(met) >= 0.9 * len(met)
-    assert sum(r.n_links for r in found.values()) <= 2 * len(met)
+    if not shared:
+        assert sum(r.n_links for r in found.values()) <= 2 * len(met)
 
 
 def test_every_length_is_searched(spark):
@@ -59,3 +64,10 @@ def test_every_length_is_searched(spark):
     found = {r.vec_id: (r.component_id, r.n_links) for r in near_vectors(table).collect()}
     assert all(found[280 + i] == (200 + i, 1) for i in range(80))
     assert [found[i] for i in range(360, 364)] == [(360, 2), (360, 2), (360, 2), (363, 0)]
+
+
+def test_every_row_gives_one_row(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [0.0, 1.0]), (None, [1.0, 0.0]), (4, None), (4, None)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in found) == [
+        (0, 0, 0), (1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3), (4, 0, 4), (4, 0, 4)]
