@@ -52,6 +52,11 @@ def _codes(units: np.ndarray, mean: np.ndarray, rotations: np.ndarray) -> np.nda
     return np.packbits((units - mean) @ rotations > 0, axis=1).view(np.int64)
 
 
+def _ones(codes: np.ndarray) -> np.ndarray:
+    """How many of the 64 bits are set; of signed numbers numpy would count those of the absolute value."""
+    return np.bitwise_count(codes.view(np.uint64))
+
+
 def planted_partners(units: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
     """For each row a vector at ``cosine`` to it, in the direction of another row: partners share
     whatever all vectors have in common, as real ones do."""
@@ -75,11 +80,11 @@ def learn_tables(units: np.ndarray, cosine: float, slice_bits: int) -> tuple[np.
         mean, rotation = learn_rotation(units, 3 + len(rotations))
         rotations.append(rotation)
         apart.append((_codes(some, mean, rotation) ^ _codes(partners, mean, rotation))[:, 0])
-        most = int(np.quantile(np.bitwise_count(np.concatenate(apart)), 0.995))
+        most = int(np.quantile(_ones(np.concatenate(apart)), 0.995))
         met = np.zeros(len(some), bool)
         for code in apart:
             for low in range(0, CODE_BITS - slice_bits + 1, slice_bits):
-                met |= (np.bitwise_count(code >> low & (2**slice_bits - 1)) <= 1) & (np.bitwise_count(code) <= most)
+                met |= (np.bitwise_count(code >> low & (2**slice_bits - 1)) <= 1) & (_ones(code) <= most)
     return mean, np.column_stack(rotations), most
 
 
@@ -167,7 +172,7 @@ def near_vectors(table: DataFrame, cosine: float = 0.9) -> DataFrame:
         linked &= ask["key"].to_numpy()[:, None] == give["key"].to_numpy()[None, :]
         one, other = np.nonzero(linked)
         apart = np.stack(ask["codes"].to_numpy())[one] ^ np.stack(give["codes"].to_numpy())[other]
-        close = np.bitwise_count(apart) <= most_apart
+        close = _ones(apart) <= most_apart
         here = close[:, table // slices].copy()
         for earlier in range(table):
             bits = apart[:, earlier // slices] >> (slice_bits * (earlier % slices)) & (2**slice_bits - 1)

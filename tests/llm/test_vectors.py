@@ -71,3 +71,8 @@ def test_every_row_gives_one_row(spark):
     found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in found) == [
         (0, 0, 0), (1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3), (4, 0, 4), (4, 0, 4)]
+
+
+def test_codes_that_differ_in_the_sign_bit():
+    codes = np.array([[-1], [-(2**63)], [0], [3]])
+    assert vectors._ones(codes).tolist() == [[64], [1], [0], [2]]
