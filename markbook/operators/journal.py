@@ -328,3 +328,48 @@ def class_attendance_by_day(book: Gradebook) -> DataFrame:
             .select("group_id", "lesson_date", "group_name", count("members").alias("members"),
                     count("absent").alias("absent"),
                     F.when(F.col("members") > 0, count("absent") / F.col("members")).alias("absent_share")))
+
+
+def journal_completeness(book: Gradebook) -> DataFrame:
+    """Per journal: lessons without any entry or homework, members who can't be assessed, and its teachers.
+
+    An absence is an entry, a blank mark is none.  A member can't be assessed without a numeric mark in
+    this journal; marks in other courses or an earlier class don't count.
+    """
+    journal = ["course_id", "group_id"]
+    entries = (book.grades.where(M.normalize_mark("grade") != "").select(F.col("lesson_id").alias("id")).distinct()
+               .withColumn("entered", F.lit(True)))
+    blank = F.coalesce(F.col("homework").rlike(rf"\A{M.UNICODE_SPACE}*\z"), F.lit(True))
+    lessons = (book.lessons.join(entries, "id", "left").groupBy(*journal)
+               .agg(F.count("*").alias("lessons"), F.count(F.when(F.col("entered").isNull(), 1)).alias("unmarked_lessons"),
+                    F.count(F.when(blank, 1)).alias("no_homework")))
+    members = current_members(book).select(F.col("id").alias("student_id"), "group_id")
+    assessed = (book.grades.where(M.numeric_mark("grade").isNotNull())
+                .join(book.lessons.select(F.col("id").alias("lesson_id"), *journal), "lesson_id")
+                .select("student_id", *journal).distinct()
+                .join(members, ["student_id", "group_id"], "left_semi").groupBy(*journal).agg(F.count("*").alias("assessed")))
+    teachers = book.teacher_courses.groupBy(*journal).agg(F.sort_array(F.collect_set("teacher_id")).alias("teacher_ids"))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0).cast("bigint"))
+    return (lessons.join(members.groupBy("group_id").agg(F.count("*").alias("members")), "group_id", "left")
+            .join(assessed, journal, "left").join(teachers, journal, "left")
+            .select(*journal, "lessons", "unmarked_lessons", "no_homework", count("members").alias("members"),
+                    (count("members") - count("assessed")).alias("unassessed"),
+                    F.coalesce("teacher_ids", F.array().cast("array<bigint>")).alias("teacher_ids")))
+
+
+JOURNAL_COMPLETENESS_SQL = r"""
+WITH m AS (SELECT s.id, s.group_id FROM students s JOIN users u ON u.id = s.user_id),
+j AS (
+  SELECT course_id, group_id, COUNT(*) AS lessons,
+         COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM grades g WHERE g.lesson_id = l.id AND NOT regexp_full_match(g.grade, '[\s\pZ\x{85}\x0B]*')))
+           AS unmarked_lessons,
+         COUNT(*) FILTER (WHERE homework IS NULL OR regexp_full_match(homework, '[\s\pZ\x{85}\x0B]*')) AS no_homework
+  FROM lessons l GROUP BY course_id, group_id)
+SELECT *, (SELECT COUNT(*) FROM m WHERE m.group_id = j.group_id) AS members,
+       (SELECT COUNT(*) FROM m WHERE m.group_id = j.group_id AND m.id NOT IN (
+          SELECT g.student_id FROM grades g JOIN lessons l ON l.id = g.lesson_id
+          WHERE l.course_id = j.course_id AND l.group_id = j.group_id AND regexp_full_match(g.grade, '[0-9]+'))) AS unassessed,
+       coalesce((SELECT list(DISTINCT t.teacher_id ORDER BY t.teacher_id) FROM teacher_courses t
+                 WHERE t.course_id = j.course_id AND t.group_id = j.group_id), []) AS teacher_ids
+FROM j
+"""

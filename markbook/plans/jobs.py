@@ -7,18 +7,24 @@ shared folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.operators import admin_log as L
 from markbook.operators import analytics as A
+from markbook.operators import attendance as AT
 from markbook.operators import changes as C
+from markbook.operators import course_effects as CE
 from markbook.operators import credentials as K
 from markbook.operators import integrity as I
 from markbook.operators import directory as D
 from markbook.operators import edits as E
 from markbook.operators import journal as JR
+from markbook.operators import merge as MG
+from markbook.operators import research as R
 from markbook.session import new_location
 from markbook.sources import sinks as S
 from markbook.streaming import marks as ST
@@ -101,6 +107,14 @@ def class_progress_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.class_progress_by_month(_book(spark, data_dir))
 
 
+def absence_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AT.absence_streaks(_book(spark, data_dir))
+
+
+def course_adjusted_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CE.course_adjusted_averages(_book(spark, data_dir))
+
+
 # --- directory ------------------------------------------------------------------------------
 
 def list_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,6 +228,10 @@ def class_attendance_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return JR.class_attendance_by_day(_book(spark, data_dir))
 
 
+def journal_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return JR.journal_completeness(_book(spark, data_dir))
+
+
 def teacher_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.teacher_load_summary(_book(spark, data_dir))
 
@@ -295,6 +313,27 @@ def export_journal_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets
 
 
+def export_research_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all marks under keyed pseudonyms as Parquet files to hand over; return them as written.
+
+    The secret comes from the setting ``spark.markbook.researchSecret``.  Without it this delivery gets a
+    random one that is kept nowhere, so its keys fit no other delivery.
+    """
+    secret = spark.conf.get("spark.markbook.researchSecret", None) or secrets.token_hex(32)
+    return spark.read.parquet(write_table(R.research_marks(_book(spark, data_dir), secret), "research_marks"))
+
+
+def merge_gradebooks(spark: SparkSession, data_dir: str, other_dir: str | None = None) -> DataFrame:
+    """Save the gradebooks of two folders as one new version; return the new ids of the second one's rows.
+
+    Without a second folder the first is merged with itself, as when a school is split in two that start
+    with the same people and classes.
+    """
+    merged, new_ids = MG.merge_gradebooks(_book(spark, data_dir), _book(spark, other_dir or data_dir))
+    S.save_gradebook(spark, merged, "merged_gradebooks")
+    return spark.read.parquet(write_table(new_ids, "merged_ids"))
+
+
 def repair_gradebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a gradebook whose references all hold, and the rows that had to go; return the changes."""
     return S.save_repaired(spark, _book(spark, data_dir))

@@ -18,7 +18,8 @@ LAZY_JOBS = ["grade_forecast", "report_card", "course_summary", "mark_codes", "m
              "marks_by_date", "journal_document", "journal_matrix", "ingest_mark_edits",
              "ingest_admin_requests", "teacher_activity", "edit_churn", "late_edit_counts",
              "approx_daily_active_students", "check_integrity", "verify_credentials",
-             "forecast_backtest", "class_progress_by_month", "mark_audit_trail"]
+             "forecast_backtest", "class_progress_by_month", "mark_audit_trail",
+             "absence_streaks", "journal_completeness", "course_adjusted_averages"]
 
 
 def _plan(df):

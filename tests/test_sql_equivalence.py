@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from markbook.operators import analytics as A
+from markbook.operators import attendance as AT
 from markbook.operators import edits as E
 from markbook.operators import integrity as IG
 from markbook.operators import directory as D
@@ -50,6 +51,8 @@ CASES = [
     (jobs.repair_gradebook, IG.REPAIR_SQL),
     (jobs.mark_audit_trail, E.MARK_AUDIT_TRAIL_SQL),
     (jobs.class_progress_by_month, A.CLASS_PROGRESS_SQL),
+    (jobs.absence_streaks, AT.ABSENCE_STREAKS_SQL),
+    (jobs.journal_completeness, JR.JOURNAL_COMPLETENESS_SQL),
 ]
 
 
