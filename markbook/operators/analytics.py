@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions import marks as M
 from markbook.functions import text as X
-from markbook.operators.positions import numbered_sums, sums_before, with_position
+from markbook.operators.positions import numbered_sums, sums_before, with_position, with_position_by_day
 from markbook.sources.tables import Gradebook
 
 
@@ -50,8 +50,7 @@ def transcript(book: Gradebook) -> DataFrame:
     m = (marks_in_lessons(book.grades, book.lessons).join(courses, "course_id", "inner")
          .select("student_id", "lesson_id", "course_id", "course_name", "grade",
                  F.col("lesson_date").alias("date_assigned")))
-    return with_position(m, ["student_id"],
-                         [F.col("date_assigned").desc_nulls_last(), F.col("lesson_id").desc()])
+    return with_position_by_day(m, ["student_id"], "date_assigned", [F.col("lesson_id").desc()], newest_first=True)
 
 
 # --- forecast -------------------------------------------------------------------------------

@@ -14,7 +14,7 @@ from markbook.functions import json_fields as J
 from markbook.functions import marks as M
 from markbook.functions import text as X
 from markbook.operators.directory import current_members, group_roster
-from markbook.operators.positions import with_position
+from markbook.operators.positions import with_position_by_day
 from markbook.sources.tables import Gradebook
 
 
@@ -24,8 +24,7 @@ def lesson_schedule(book: Gradebook, homework_placeholder: str | None = None) ->
     hw = F.col("homework") if homework_placeholder is None else X.fill("homework",
                                                                       homework_placeholder)
     les = book.lessons.select("course_id", "group_id", "id", "lesson_date", hw.alias("homework"))
-    return with_position(les, ["course_id", "group_id"],
-                         [F.col("lesson_date").asc_nulls_last(), F.col("id").asc()])
+    return with_position_by_day(les, ["course_id", "group_id"], "lesson_date", [F.col("id").asc()])
 
 
 def find_marks(book: Gradebook, cells: DataFrame) -> DataFrame:
@@ -161,10 +160,9 @@ def journal_matrix(book: Gradebook, course_id: int | None = None,
         les = les.where(F.col("course_id") == course_id)
     if group_id is not None:
         les = les.where(F.col("group_id") == group_id)
-    numbered = with_position(
+    numbered = with_position_by_day(
         les.select("course_id", "group_id", F.col("id").alias("lesson_id"), "lesson_date"),
-        ["course_id", "group_id"], [F.col("lesson_date").asc_nulls_last(), F.col("lesson_id").asc()],
-        name="column")
+        ["course_id", "group_id"], "lesson_date", [F.col("lesson_id").asc()], name="column")
     width = numbered.agg(F.max("column")).first()[0] or 0
     if width == 0:
         return book.lessons.sparkSession.createDataFrame(

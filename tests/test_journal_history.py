@@ -9,7 +9,7 @@ from markbook.operators import analytics as A
 from markbook.operators import edits as E
 from markbook.operators import integrity as IG
 from markbook.operators import journal as JR
-from markbook.operators.positions import latest_before, numbered_sums, sums_before
+from markbook.operators.positions import latest_before, numbered_sums, sums_before, with_position_by_day
 from markbook.sources import sinks
 from markbook.sources.tables import load_gradebook
 from tests.golden import edit_log, golden_book
@@ -63,6 +63,18 @@ def test_looking_back_over_partitions(spark, keys):
                 assert before[i] == ((r.n, int(r.total), int(r.weighted)) if r else (0, 0, 0))
 
 
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_positions_by_day(spark, newest_first):
+    day = lambda i: None if i % 11 == 0 else datetime.date(1969, 12, 1) + datetime.timedelta(i * i % 60)
+    rows = [(None if i % 7 == 0 else i % 3 // 2, day(i), i) for i in range(500)]
+    found = with_position_by_day(spark.createDataFrame(rows, "k int, d date, i int"), ["k"], "d", [F.col("i").asc()], newest_first)
+    sign = -1 if newest_first else 1
+    for key in (None, 0, 1):
+        want = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is None, r[1] and sign * r[1].toordinal(), r[2]))
+        got = sorted((r for r in found.collect() if r.k == key), key=lambda r: r.position)
+        assert [(r.i, r.position) for r in got] == [(r[2], n) for n, r in enumerate(want, 1)]
+
+
 def test_backtest(spark):
     # Course 1: student 1 has 3 4 5, student 2 has 5 4 3, student 5 has 5 4.
     # Second marks are 1 off in both readings; third marks: 5 against 11/3 and 3.5, 3 against 13/3 and 4.5.
