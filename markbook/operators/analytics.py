@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions import marks as M
 from markbook.functions import text as X
-from markbook.operators.positions import numbered_sums, sums_before, with_position, with_position_by_day
+from markbook.operators.positions import id_step, numbered_sums, sums_before, with_position_by_day, with_position_by_step
 from markbook.sources.tables import Gradebook
 
 
@@ -225,14 +225,24 @@ def _mean(total: str, count: str):
     return F.when(F.col(count) > 0, F.col(total).cast("double") / F.col(count).cast("double"))
 
 
+def _by_mean(members: DataFrame, id_col: str, nulls_first: bool = False) -> DataFrame:
+    """Members of each class numbered from the highest ``mean`` down, equal means by id."""
+    # Hundredths of a mark are few.  Many members may have none or a whole mean, the lowest of its
+    # hundredth; those are split by id.
+    mean = F.col("mean")
+    alike = F.coalesce(mean == F.floor(mean), F.lit(True))
+    steps = [mean.isNull() != F.lit(nulls_first), -F.floor(mean * 100), alike, F.when(alike, id_step(id_col))]
+    exact = mean.desc_nulls_first() if nulls_first else mean.desc_nulls_last()
+    return with_position_by_step(members, ["group_id"], steps, [exact, F.col(id_col).asc()])
+
+
 def group_rating(book: Gradebook) -> DataFrame:
     """Members of every class ranked by their mean numeric mark (no numeric mark: last, 0.0)."""
     totals = numeric_totals(book.grades).withColumnRenamed("student_id", "id")
     r = (roster(book).join(totals, "id", "left")
          .select("group_id", F.col("id").alias("student_id"), "first_name", "last_name",
                  _mean("num_sum", "num_count").alias("mean")))
-    ranked = with_position(r, ["group_id"], [F.col("mean").desc_nulls_last(),
-                                             F.col("student_id").asc()])
+    ranked = _by_mean(r, "student_id")
     return ranked.select("group_id", "student_id", "first_name", "last_name",
                          F.coalesce("mean", F.lit(0.0)).alias("average_grade"), "position")
 
@@ -248,9 +258,7 @@ def group_averages(book: Gradebook) -> DataFrame:
                         F.sum("num_count").alias("num_count"))
                    .select("group_id", "user_id", X.full_name("first_name", "last_name").alias("name"),
                            _mean("num_sum", "num_count").alias("mean")))
-    ranked = with_position(per_account, ["group_id"],
-                           [F.col("mean").isNotNull().asc(), F.col("mean").desc(),
-                            F.col("user_id").asc()])
+    ranked = _by_mean(per_account, "user_id", nulls_first=True)
     return ranked.select("group_id", "user_id", "name",
                          F.coalesce("mean", F.lit(0.0)).alias("average_grade"), "position")
 

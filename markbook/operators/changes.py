@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions import json_fields as J
 from markbook.functions import marks as M
-from markbook.operators.credentials import hash_credentials
+from markbook.operators.credentials import hash_passwords, plain_passwords
 from markbook.operators.positions import with_position
 from markbook.session import materialize
 from markbook.sources.requests import parse_admin_requests
@@ -63,9 +63,9 @@ def requests_of(admin_requests: DataFrame, entity: str, action: str) -> tuple[Da
 
 
 def with_password_hashes(accepted: DataFrame, admin_requests: DataFrame) -> DataFrame:
-    """Accepted requests with ``password_hash``; no other request's password is hashed."""
-    accepted = materialize(accepted)
-    return accepted.join(hash_credentials(admin_requests, accepted), "seq", "left")
+    """Accepted requests with ``password_hash``; no other request's password is hashed.  They are
+    stored once, with the hash in place of the password."""
+    return hash_passwords(accepted.join(plain_passwords(admin_requests), "seq", "left"))
 
 
 def fits(c: Column | str, n: int) -> Column:
@@ -117,9 +117,15 @@ def first_per_key(df: DataFrame, key: str, taken: DataFrame, why: str,
 
 def allocate_ids(df: DataFrame, table: DataFrame, name: str) -> DataFrame:
     """Add ``name``: new ids above the table's highest id, increasing with seq."""
-    high = table.agg(F.max("id")).first()[0] or 0
+    return allocate_all(df, {name: table})
+
+
+def allocate_all(df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """``allocate_ids`` for requests that add a row to each of several tables: id column to table."""
+    highest = {name: table.agg(F.max("id")).first()[0] or 0 for name, table in tables.items()}
     numbered = with_position(df, [], [F.col("seq").asc()], name="_rank")
-    return numbered.withColumn(name, (F.lit(high) + F.col("_rank")).cast("bigint")).drop("_rank")
+    return numbered.withColumns({name: (F.lit(high) + F.col("_rank")).cast("bigint")
+                                 for name, high in highest.items()}).drop("_rank")
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -193,8 +199,7 @@ def enrol_students(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradeboo
                           (fits("first_name", NAME_MAX), TOO_LONG),
                           (fits("last_name", NAME_MAX), TOO_LONG)])
     ok, dup = first_per_key(ok, "login", book.users, LOGIN_TAKEN)
-    ok = allocate_ids(ok, book.users, "user_id")
-    ok = with_password_hashes(allocate_ids(ok, book.students, "student_id"), admin_requests)
+    ok = with_password_hashes(allocate_all(ok, {"user_id": book.users, "student_id": book.students}), admin_requests)
     users = book.users.unionByName(user_rows(ok, "user_id", "STUDENT"))
     students = book.students.unionByName(ok.select(F.col("student_id").alias("id"), "user_id",
                                                    "group_id", F.col("dob_value").alias("dob")))
@@ -210,8 +215,7 @@ def add_teachers(book: Gradebook, admin_requests: DataFrame) -> tuple[Gradebook,
                           (fits("first_name", NAME_MAX), TOO_LONG),
                           (fits("last_name", NAME_MAX), TOO_LONG)])
     ok, dup = first_per_key(ok, "login", book.users, LOGIN_TAKEN)
-    ok = allocate_ids(ok, book.users, "user_id")
-    ok = with_password_hashes(allocate_ids(ok, book.teachers, "teacher_id"), admin_requests)
+    ok = with_password_hashes(allocate_all(ok, {"user_id": book.users, "teacher_id": book.teachers}), admin_requests)
     users = book.users.unionByName(user_rows(ok, "user_id", "TEACHER"))
     teachers = book.teachers.unionByName(ok.select(F.col("teacher_id").alias("id"), "user_id"))
     out = ok.select("seq", "user_id", "teacher_id", "login", "first_name", "last_name")

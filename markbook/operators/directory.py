@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions import marks as M
 from markbook.functions import text as X
-from markbook.operators.positions import with_position
+from markbook.operators.positions import with_position, with_position_by_id
 from markbook.sources.tables import Gradebook
 
 
@@ -33,7 +33,7 @@ def _course_names(book: Gradebook) -> DataFrame:
 def list_users(book: Gradebook) -> DataFrame:
     """Every account without its password hash, numbered by id."""
     u = book.users.select("id", "login", "role", "first_name", "last_name")
-    return with_position(u, [], [F.col("id").asc()])
+    return with_position_by_id(u)
 
 
 def find_users(book: Gradebook, logins: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def find_accounts(book: Gradebook, ids: DataFrame, role: str | None = None) -> D
 
 def list_courses(book: Gradebook) -> DataFrame:
     """Every course, repeated names included, numbered by id."""
-    return with_position(book.courses.select("id", "name"), [], [F.col("id").asc()])
+    return with_position_by_id(book.courses.select("id", "name"))
 
 
 def find_groups(book: Gradebook, ids: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def student_directory(book: Gradebook) -> DataFrame:
          .select("id", "user_id", X.fill("first_name", X.DASH).alias("first_name"),
                  X.fill("last_name", X.DASH).alias("last_name"), X.fill("login", X.DASH).alias("login"),
                  "dob", F.coalesce("group_id", F.lit(0).cast("bigint")).alias("group_id")))
-    return with_position(d, [], [F.col("id").asc()])
+    return with_position_by_id(d)
 
 
 def current_members(book: Gradebook) -> DataFrame:
@@ -161,7 +161,7 @@ def group_sizes(book: Gradebook) -> DataFrame:
     g = (book.class_groups.select("id", "name").join(counts, "id", "left")
          .select("id", "name", F.coalesce("student_count", F.lit(0).cast("bigint"))
                  .alias("student_count")))
-    return with_position(g, [], [F.col("id").asc()])
+    return with_position_by_id(g)
 
 
 def _taught_classes(book: Gradebook) -> DataFrame:

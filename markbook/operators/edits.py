@@ -37,7 +37,7 @@ def candidate_edits(mark_edits: DataFrame) -> DataFrame:
 
 
 def cell_status(book: Gradebook, cells: DataFrame) -> DataFrame:
-    """For distinct (student_id, lesson_id) cells: null when both exist, else the reason."""
+    """Add ``cell_reason`` to rows with student_id and lesson_id: null when both exist, else the reason."""
     students = book.students.select(F.col("id").alias("student_id")).distinct().withColumn(
         "_s", F.lit(True))
     lessons = book.lessons.select(F.col("id").alias("lesson_id")).distinct().withColumn(
@@ -148,29 +148,19 @@ def teacher_activity(book: Gradebook, mark_edits: DataFrame) -> DataFrame:
     and distinct cells touched by accepted edits.
 
     Each request (seq) counts once, for one account: the smallest non-null account among its
-    deliveries (a retry may arrive without its account), else null.  Counting runs as two-level
-    aggregations -- per seq, then per account -- so a busy account is summed from partial rows.
+    deliveries (a retry may arrive without its account), else null.  Requests are counted by account
+    and cell before the cells are checked, so a cell edited millions of times is looked up once for
+    each account.
     """
-    cand = candidate_edits(mark_edits)
-    cells = cand.where(F.col("reason").isNull()).select(*CELL).distinct()
-    ok_cells = cell_status(book, cells).where(F.col("cell_reason").isNull()).select(
-        *CELL, F.lit(True).alias("known"))
-    tagged = (cand.join(ok_cells, CELL, "left")
-              .select("editor_user_id", "seq", "student_id", "lesson_id",
-                      (F.col("reason").isNull() & F.col("known").isNotNull()).alias("ok")))
-    per_seq = (tagged.groupBy("seq")
-               .agg(F.min("editor_user_id").alias("editor_user_id"), F.max("ok").alias("ok"),
-                    F.max("student_id").alias("student_id"), F.max("lesson_id").alias("lesson_id")))
-    counts = (per_seq.groupBy("editor_user_id")
-              .agg(F.count(F.lit(1)).alias("requests"),
-                   F.count(F.when(F.col("ok"), 1)).alias("accepted")))
-    touched = (per_seq.where(F.col("ok")).select("editor_user_id", *CELL).distinct()
-               .groupBy("editor_user_id").agg(F.count(F.lit(1)).alias("cells")))
-    return (counts.alias("l").join(touched.alias("r"),
-                                   F.col("l.editor_user_id").eqNullSafe(F.col("r.editor_user_id")),
-                                   "left")
-            .select(F.col("l.editor_user_id").alias("editor_user_id"), "requests", "accepted",
-                    F.coalesce("cells", F.lit(0).cast("bigint")).alias("cells")))
+    per_seq = (candidate_edits(mark_edits).groupBy("seq")
+               .agg(F.min("editor_user_id").alias("editor_user_id"), F.max(F.col("reason").isNull()).alias("valid"),
+                    *[F.max(F.when(F.col("reason").isNull(), F.col(c))).alias(c) for c in CELL]))
+    per_cell = per_seq.groupBy("editor_user_id", "valid", *CELL).agg(F.count(F.lit(1)).alias("n"))
+    ok = F.col("valid") & F.col("cell_reason").isNull()
+    return (cell_status(book, per_cell).groupBy("editor_user_id")
+            .agg(F.sum("n").alias("requests"),
+                 F.coalesce(F.sum(F.when(ok, F.col("n"))), F.lit(0).cast("bigint")).alias("accepted"),
+                 F.count(F.when(ok, 1)).alias("cells")))
 
 
 def edit_churn(book: Gradebook, mark_edits: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ Every step is balanced: no task sees more than one range partition of data.
 When the tagged rows feed two consumers (the aggregate and the join), they are checkpointed
 first.  Range bounds come from sampling, and two separate evaluations of the exchange could
 sample differently and place a row in different partitions; reading one stored copy keeps the
-partition ids and row ids consistent, even when tasks are retried.  Reports ordered by date need none
-of this: ``with_position_by_day`` splits a hot key by its dates instead.
+partition ids and row ids consistent, even when tasks are retried.  Reports ordered by date, id or mean
+need none of this: ``with_position_by_step`` splits a hot key by ranges of those values instead.
 """
 
 from __future__ import annotations
@@ -72,26 +72,43 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return joined.select(*df.columns, pos.alias(name))
 
 
-def with_position_by_day(df: DataFrame, keys: Sequence[str], day: str, order: Sequence[Column],
-                         newest_first: bool = False, name: str = "position") -> DataFrame:
-    """``with_position`` for reports that go by date first (rows without one last) and then by ``order``.
+def with_position_by_step(df: DataFrame, keys: Sequence[str], steps: Sequence[Column], order: Sequence[Column],
+                          name: str = "position") -> DataFrame:
+    """``with_position`` for reports whose order begins with coarse ``steps`` (ascending, nulls first).
 
-    Rows are numbered within each day of a key, and the rows of its earlier days are added.  A key with a
-    third of all rows is thus split by day, and only its daily counts, at most one for each date, meet in
-    one task.  Nothing depends on where a row is computed, so nothing has to be stored first.
+    Rows are numbered within each step of a key, and the rows of its earlier steps are added.  A key with a
+    third of all rows is thus split by its steps, and only one count for each of them meets in one task, so
+    there should be few steps to a key and few rows to a step.  Nothing depends on where a row is computed,
+    so nothing has to be stored first.
     """
-    days = F.unix_date(day)
-    rank = F.coalesce(-days if newest_first else days, F.lit((1 << 31) - 1))
     # Structs whose fields are null alike are equal, so rows with a null key find their counts too.
-    dated = df.withColumn(_CELL, F.struct(*keys, rank.alias(_PID)))
+    stepped = df.withColumn(_CELL, F.struct(*keys, F.struct(*steps).alias(_PID)))
     earlier = (Window.partitionBy(*[f"{_CELL}.{k}" for k in keys]).orderBy(f"{_CELL}.{_PID}")
                .rowsBetween(Window.unboundedPreceding, -1))
-    counts = (dated.groupBy(_CELL).agg(F.count(F.lit(1)).alias(_COUNT))
+    counts = (stepped.groupBy(_CELL).agg(F.count(F.lit(1)).alias(_COUNT))
               .select(_CELL, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_BEFORE)))
-    numbered = dated.withColumn(_ROW, F.row_number().over(Window.partitionBy(_CELL).orderBy(*order)))
+    numbered = stepped.withColumn(_ROW, F.row_number().over(Window.partitionBy(_CELL).orderBy(*order)))
     return numbered.join(counts, _CELL).select(*df.columns, (F.col(_ROW) + F.col(_BEFORE)).cast("bigint").alias(name))
 
 
+def id_step(column: str) -> Column:
+    """Steps of 65,536 neighbouring ids."""
+    return F.shiftright(column, 16)
+
+
+def with_position_by_id(df: DataFrame, column: str = "id", name: str = "position") -> DataFrame:
+    """Number all rows by an id column."""
+    return with_position_by_step(df, [], [id_step(column)], [F.col(column).asc()], name)
+
+
+def with_position_by_day(df: DataFrame, keys: Sequence[str], day: str, order: Sequence[Column],
+                         newest_first: bool = False, name: str = "position") -> DataFrame:
+    """Number rows within ``keys`` by date (rows without one last) and then by ``order``."""
+    days = F.unix_date(day)
+    rank = F.coalesce(-days if newest_first else days, F.lit((1 << 31) - 1))
+    return with_position_by_step(df, keys, [rank], order, name)
+
+
 def numbered_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
                   num_partitions: int | None = None) -> DataFrame:
     """Per key: n = count of non-null values, total = sum(value) and weighted = sum(i * value),

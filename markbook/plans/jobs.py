@@ -30,6 +30,7 @@ from markbook.sources import sinks as S
 from markbook.streaming import marks as ST
 from markbook.sources.requests import ingest_admin_requests as ingest_admin_requests_frame
 from markbook.sources.requests import ingest_mark_edits as ingest_mark_edits_frame
+from markbook.sources.requests import parse_mark_edits
 from markbook.sources.sinks import write_side_output, write_table
 from markbook.sources.tables import load_gradebook, load_summary, read_log
 
@@ -193,9 +194,8 @@ def lesson_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored marks, before any edit, of every cell named by a readable journal edit."""
-    edits = ingest_mark_edits_frame(read_log(spark, data_dir, "mark_edits"))
-    cells = edits.where(F.col("reason").isNull())
-    return JR.find_marks(_book(spark, data_dir), cells)
+    edits = parse_mark_edits(read_log(spark, data_dir, "mark_edits"))
+    return JR.find_marks(_book(spark, data_dir), edits.where(F.col("reason").isNull()))
 
 
 def journal_marks(spark: SparkSession, data_dir: str) -> DataFrame:
