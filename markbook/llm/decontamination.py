@@ -9,7 +9,9 @@ Every meeting is checked by exact edit distance between the whole item and the d
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from heapq import nsmallest
 
 import numpy as np
 import pandas as pd
@@ -22,10 +24,11 @@ from markbook.llm.wordhash import mix, words
 WALKS, STEPS = 3, 14
 #: Output places that make a key, two keys for each walk.
 PLACES = [[(0, 3, 6, 9, 12), (1, 4, 7, 10, 13)], [(0, 2, 5, 8, 11), (3, 5, 7, 9, 13)], [(0, 1, 3, 5, 7), (4, 6, 8, 10, 12)]]
-LEAST_WORDS = 5            # shorter items can't be told from ordinary prose
+LEAST_WORDS = 5            # shorter items can hardly be told from ordinary prose
 EMBEDDED_WORDS = 20        # shorter items are looked up by their pieces
 EDITS_PER_WORD = 0.2       # word edits allowed for each word of an item
 ITEMS_AT_ONCE = 20_000     # items searched for in one pass over the documents
+SHARED = 16                # a key of more windows belongs to a phrase that many items share
 BLOCK = 1 << 14            # words embedded at once
 FILTER_BITS = 20
 MATCHES = "doc_id long, item_id long, first_word long, last_word long, edits int"
@@ -86,9 +89,10 @@ def best_match(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
 class Index:
     """Keys of all windows, or of the pieces, of a block of benchmark items."""
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
-        self.items = [(i, w) for i, w in ((i, words(t)) for i, t in items) if len(w) >= LEAST_WORDS]
+    def __init__(self, items: list[tuple[int, str]], least_words: int = LEAST_WORDS) -> None:
+        self.items = [(i, w) for i, w in ((i, words(t)) for i, t in items) if len(w) >= max(1, least_words)]
         self.vocabularies = [frozenset(w.tolist()) for _, w in self.items]
+        self._mark_items()
         keys, owners, offsets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         self.lengths = set()
         for number, (_, w) in enumerate(self.items):
@@ -111,21 +115,49 @@ class Index:
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self._short(self.keys)] = True
 
+    def _mark_items(self) -> None:
+        """Choose each item's rarest words, one more than it may have edits.
+
+        An edit takes away one different word at most, so every copy still holds one of them.
+        """
+        count = Counter(w for v in self.vocabularies for w in v)
+        marks, owners = [], []
+        self.unmarked = np.zeros(len(self.items), bool)
+        for number, vocabulary in enumerate(self.vocabularies):
+            needed = int(EDITS_PER_WORD * len(self.items[number][1])) + 1
+            self.unmarked[number] = len(vocabulary) < needed
+            marks += nsmallest(needed, vocabulary, key=lambda w: (count[w], w))
+            owners += [number] * (len(marks) - len(owners))
+        self.marks, self.mark_owners = np.array(marks, np.uint64), np.array(owners, np.int64)
+
+    def possible(self, symbols: np.ndarray) -> np.ndarray:
+        """For every item whether ``symbols`` can hold a copy, judged by its rarest words."""
+        out = self.unmarked.copy()
+        out[self.mark_owners[np.isin(self.marks, symbols)]] = True
+        return out
+
     @staticmethod
     def _short(keys: np.ndarray) -> np.ndarray:
         return (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
     def meetings(self, symbols: np.ndarray) -> set[tuple[int, int]]:
-        """(item number, place where the item would begin) for every key that meets."""
+        """(item number, place where the item would begin) for every key that meets.
+
+        A phrase that many items share leads only to those whose own words occur too.
+        """
         padded = np.append(symbols, np.zeros(STEPS, np.uint64))
         rows = [*embed(padded, np.arange(len(symbols)))[0], *(_exact_keys(symbols, n) for n in self.lengths)]
-        out = set()
+        out, possible = set(), None
         for keys in rows:
             near = np.flatnonzero(self.filter[self._short(keys)])
             low = np.searchsorted(self.keys, keys[near], "left")
             high = np.searchsorted(self.keys, keys[near], "right")
             for place, a, b in zip(near[high > low], low[high > low], high[high > low], strict=True):
-                out.update((int(self.owners[i]), int(place - self.offsets[i])) for i in range(a, b))
+                owners, offsets = self.owners[a:b], self.offsets[a:b]
+                if b - a > SHARED:
+                    possible = self.possible(symbols) if possible is None else possible
+                    owners, offsets = owners[possible[owners]], offsets[possible[owners]]
+                out.update(zip(owners.tolist(), (place - offsets).tolist(), strict=True))
         return out
 
     def matches(self, document: np.ndarray, meetings: set[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
@@ -152,12 +184,13 @@ class Index:
         return sorted(found)
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Every occurrence of a benchmark item in a document, up to one word edit in five words.
 
     Returns doc_id, item_id, first_word, last_word (places in the document's words) and edits.
     Words are split at ASCII white space, A-Z lower-cased.  Null and empty texts match nothing, nor
-    do items of fewer than LEAST_WORDS words.  Repeated documents are reported each; an item that
+    do items of fewer than ``least_words`` words; items under five words are found word for word only.
+    Repeated documents are reported each; an item that
     occurs twice in a document gives two rows.  A benchmark of any size is searched for, with one
     pass over the documents for every ITEMS_AT_ONCE items.
     """
@@ -167,8 +200,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for row in items.toLocalIterator():
         block.append((row.item_id, row.text))
         if len(block) == ITEMS_AT_ONCE:
-            found, block = found.union(_search(docs, Index(block))), []
-    return found.union(_search(docs, Index(block))) if block else found
+            found, block = found.union(_search(docs, Index(block, least_words))), []
+    return found.union(_search(docs, Index(block, least_words))) if block else found
 
 
 def _search(docs: DataFrame, index: Index) -> DataFrame:

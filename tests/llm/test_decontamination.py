@@ -1,6 +1,7 @@
 import random
 
-from markbook.llm.decontamination import benchmark_matches
+from markbook.llm.decontamination import Index, benchmark_matches
+from markbook.llm.wordhash import words
 
 from tests.llm.helpers import documents
 
@@ -57,3 +58,25 @@ def test_copies_at_the_edit_limit_are_found_at_every_length(spark):
     missed = [n for i, n in enumerate(lengths) if i not in found]
     assert not [n for n in missed if n < 20]
     assert len(missed) <= 2, missed
+
+
+def test_short_items_are_found_word_for_word(spark):
+    # Made-up texts.
+    benchmark = spark.createDataFrame([(1, "Grey owl"), (2, "seven"), (3, "a b c d"), (4, " ")], "item_id long, text string")
+    docs = documents(spark, ["the grey owl and the grey  OWL", "grey old owl", "x seven", "a b d", None])
+    found = benchmark_matches(docs, benchmark, least_words=1).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.last_word) for r in found) == [(0, 1, 1, 2), (0, 1, 5, 6), (2, 2, 1, 1)]
+    assert benchmark_matches(docs, benchmark).count() == 0
+
+
+def test_shared_introduction_leads_only_to_items_that_can_match():
+    # Made-up benchmark: 20,000 items begin with the same 25 words, and each goes on with words of its own.
+    intro = " ".join(f"intro{i}" for i in range(25))
+    item = lambda n: f"{intro} " + " ".join(f"own{n}x{i}" for i in range(10))
+    index = Index([(n, item(n)) for n in range(20_000)])
+    edited = item(7).replace("intro3 ", "").replace("own7x4", "other")
+    for text, wanted in ((f"before {edited} after", [7]), (f"{intro} and nothing else", []), (item(19_999), [19_999])):
+        document = words(text)
+        meetings = index.meetings(document)
+        assert {number for number, _ in meetings} == set(wanted)
+        assert [m[0] for m in index.matches(document, meetings)] == wanted
