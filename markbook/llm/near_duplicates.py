@@ -25,6 +25,7 @@ MOST_BITS_APART = 48
 BLOCK = 1 << 15  # shingles permuted at once, so that they stay in the processor's cache
 #: What one task compares at once with as much again; a document weighs its shingles and ROW_WEIGHT.
 MOST_WEIGHT, ROW_WEIGHT = 1_000_000, 1_000
+PARTS_AT_ONCE = 4_096  # groups of one bucket whose bits one task compares with as many others
 
 
 def _permute(x: np.ndarray) -> np.ndarray:
@@ -174,10 +175,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     placed = shared.join(groups, F.col("doc_id") == F.col("id"), "left").select(
         "bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component"))
     parts = stored(placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")), "parts")
-    mixed = parts.groupBy("bucket").agg(F.count("*").alias("parts")).where("parts > 1").select("bucket")
-    parts = stored(parts.join(mixed, "bucket").join(bits, "doc_id"), "parts")
+    mixed = (parts.groupBy("bucket").agg(F.count("*").alias("parts")).where("parts > 1")
+             .select("bucket", F.ceil(F.col("parts") / PARTS_AT_ONCE).cast("int").alias("blocks")))
+    parts = stored(parts.join(mixed, "bucket").join(bits, "doc_id")
+                   .withColumn("block", F.pmod(F.xxhash64("component"), "blocks").cast("int")), "parts")
+    # Each block of a bucket meets every block of it in a task of their own.
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    ones = parts.withColumnRenamed("block", "one_block").withColumn("other_block", every_block)
+    others = parts.withColumnRenamed("block", "other_block").withColumn("one_block", every_block)
     # A group with one member in a bucket stands for that member, so its bits decide at once.
-    apart = stored(parts.alias("x").join(parts.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
+    apart = stored(ones.alias("x").join(others.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
+                                         & (F.col("x.one_block") == F.col("y.one_block"))
+                                         & (F.col("x.other_block") == F.col("y.other_block"))
                                          & (F.col("x.component") < F.col("y.component"))
                                          & ((F.col("x.n") > 1) | (F.col("y.n") > 1) | _alike("x", "y")))
                    .select(F.col("x.component").alias("one"), F.col("y.component").alias("other")).distinct(), "apart")

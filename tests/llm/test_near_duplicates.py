@@ -25,9 +25,11 @@ def brute_force(texts, size, percent):
     return [(i, len(s), group[i], group[i] == i) for i, s in enumerate(sets)]
 
 
-@pytest.mark.parametrize("most_weight", [module.MOST_WEIGHT, 3_000])
-def test_groups_match_all_pairs(spark, monkeypatch, most_weight):
-    monkeypatch.setattr(module, "MOST_WEIGHT", most_weight)  # the small one splits groups into blocks
+@pytest.mark.parametrize("most_weight, parts_at_once", [(module.MOST_WEIGHT, module.PARTS_AT_ONCE), (3_000, 2)])
+def test_groups_match_all_pairs(spark, monkeypatch, most_weight, parts_at_once):
+    # The small ones split groups and buckets into blocks.
+    monkeypatch.setattr(module, "MOST_WEIGHT", most_weight)
+    monkeypatch.setattr(module, "PARTS_AT_ONCE", parts_at_once)
     # Made-up texts: chains of edited copies, exact copies, very short, blank and very long ones.
     rng = random.Random(5)
     word = lambda: rng.choice("abcdefgh") + rng.choice(["an", "or", "It", "é"]) + str(rng.randrange(30))
