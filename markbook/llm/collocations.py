@@ -58,8 +58,12 @@ def _split(held: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _keys(lang: str, words: np.ndarray) -> np.ndarray:
-    """A 64-bit key for each word of a language (SipHash); 0 for END."""
-    keys = mix(pd.util.hash_array(words, categorize=False) ^ pd.util.hash_array(np.array([lang], object), categorize=False))
+    """A 64-bit key for each word of a language (SipHash); 0 for END.
+
+    The language's hash is mixed first: otherwise the word "de" of "fr" would share its key with "fr" of "de".
+    """
+    language = mix(pd.util.hash_array(np.array([lang], object), categorize=False))
+    keys = mix(pd.util.hash_array(words, categorize=False) ^ language)
     return np.where(words == END, np.uint64(0), keys | np.uint64(1))
 
 

@@ -56,6 +56,13 @@ def test_phrases_match_plain_counts(spark, monkeypatch, per_task, at_once):
     assert collocations.collocations(table.where("false")).count() == 0
 
 
+def test_words_named_like_languages(spark):
+    # Invented sentences: the codes of languages are also words, in their own language and in others.
+    docs = [(lang, text) for lang in ("de", "en", "es", "fr", None) for text in ("es war de la en fr", "de fr es und en", "la en de")] * 12
+    table = spark.createDataFrame([(i, t, lang, "s", 0) for i, (lang, t) in enumerate(docs)], DOCS)
+    assert sorted(map(tuple, collocations.collocations(table, 10, 50).collect())) == sorted(brute_force(docs, 10, 50))
+
+
 def test_equal_parts():
     rng = np.random.default_rng(2)
     keys = np.concatenate([rng.integers(1, 9, (2, 3000)), rng.integers(0, 9, (1, 3000))]).astype(np.uint64)
