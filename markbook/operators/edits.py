@@ -24,6 +24,7 @@ UNKNOWN_STUDENT = "unknown_student"
 UNKNOWN_LESSON = "unknown_lesson"
 
 CELL = ["student_id", "lesson_id"]
+EDITS_PER_TASK = 250_000
 
 
 def candidate_edits(mark_edits: DataFrame) -> DataFrame:
@@ -47,6 +48,22 @@ def cell_status(book: Gradebook, cells: DataFrame) -> DataFrame:
                         .when(F.col("_l").isNull(), F.lit(UNKNOWN_LESSON))).drop("_s", "_l")
 
 
+def of_known_cells(book: Gradebook, rows: DataFrame) -> DataFrame:
+    """The rows whose student and lesson exist."""
+    for name, table in (("student_id", book.students), ("lesson_id", book.lessons)):
+        rows = rows.join(table.select(F.col("id").alias(name)), name, "left_semi")
+    return rows
+
+
+def in_small_tasks(edits: DataFrame, mark_edits: DataFrame, *keys: str) -> DataFrame:
+    """``edits`` of the log dealt out by ``keys`` to tasks of about EDITS_PER_TASK rows.
+
+    Few edits are equal, so reducing them where the log is read would hold a whole file split in
+    memory; the number of tasks grows with the log instead."""
+    tasks = max(mark_edits.sparkSession.sparkContext.defaultParallelism, -(-mark_edits.count() // EDITS_PER_TASK))
+    return edits.repartition(tasks, *keys)
+
+
 def accepted_edits(book: Gradebook, mark_edits: DataFrame) -> DataFrame:
     """Log rows (copies kept) whose edit is accepted, with the normalized mark."""
     cand = candidate_edits(mark_edits).where(F.col("reason").isNull())
@@ -167,19 +184,16 @@ def edit_churn(book: Gradebook, mark_edits: DataFrame) -> DataFrame:
     """Cells with at least two accepted edits (one per seq): how many, how many distinct marks,
     and the mark of the largest seq.
 
-    Edits are reduced to one row per (cell, mark) -- deduplicated by seq first, which spreads a
-    hot cell by seq -- before the cells are checked against students and lessons."""
-    cand = candidate_edits(mark_edits).where(F.col("reason").isNull())
-    per_mark = (cand.select(*CELL, "grade", "seq").distinct()
-                .groupBy(*CELL, "grade").agg(F.count(F.lit(1)).alias("k"),
-                                             F.max("seq").alias("last_seq")))
-    ok = cell_status(book, per_mark.select(*CELL).distinct()).where(
-        F.col("cell_reason").isNull()).select(*CELL)
-    return (per_mark.join(ok, CELL, "left_semi")
-            .groupBy(*CELL)
-            .agg(F.sum("k").alias("edits"), F.count(F.lit(1)).alias("distinct_marks"),
-                 F.max_by("grade", "last_seq").alias("final_grade"))
-            .where(F.col("edits") >= 2))
+    Edits are dealt out by seq, which spreads a hot cell, and reduced to one row per cell of
+    numbers alone before the cells edited again are checked against students and lessons."""
+    cand = (candidate_edits(mark_edits).where(F.col("reason").isNull())
+            .select("seq", *CELL, _mark_code(F.col("grade")).alias("code")))
+    per_cell = (in_small_tasks(cand, mark_edits, "seq").distinct().groupBy(*CELL)
+                .agg(F.count(F.lit(1)).alias("edits"), F.bit_or(F.expr("shiftleft(1, code)")).alias("marks"),
+                     F.max_by("code", "seq").alias("code"))
+                .where(F.col("edits") >= 2))
+    return (of_known_cells(book, per_cell)
+            .select(*CELL, "edits", F.bit_count("marks").cast("bigint").alias("distinct_marks"), _mark_of(F.col("code")).alias("final_grade")))
 
 
 def late_edit_counts(mark_edits: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import re
 
 import pandas as pd
 import pytest
@@ -198,3 +199,16 @@ def test_arrival_days_ignore_session_time_zone(spark, odd_edits):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == want
+
+
+@pytest.mark.parametrize("report", [E.edit_churn])
+def test_edits_are_reduced_in_small_tasks(spark, monkeypatch, capsys, report):
+    monkeypatch.setattr(E, "EDITS_PER_TASK", 2)
+    # Invented edits of one cell, each delivered twice.
+    log = edit_log(spark, [(seq, seq, 2, f'{{"student_id": 1, "lesson_id": 1, "grade": "{3 + seq % 3}"}}') for seq in range(30)] * 2)
+    found = report(golden_book(spark), log)
+    found.explain()
+    # Nothing is gathered where the log is read, and the number of tasks follows its 60 rows.
+    dealt = re.search(r"Exchange hashpartitioning\([^)]*, 30\), REPARTITION_BY_NUM(.*?)Scan", capsys.readouterr().out, re.S)
+    assert dealt and "Aggregate" not in dealt[1]
+    assert [r[-1] for r in found.collect()] == ["5" if report is E.edit_churn else 1]
