@@ -218,13 +218,12 @@ def late_edit_counts(mark_edits: DataFrame) -> DataFrame:
 def approx_daily_active_students(book: Gradebook, mark_edits: DataFrame,
                                  relative_error: float = 0.01) -> DataFrame:
     """Per UTC arrival day with an accepted edit: a HyperLogLog++ estimate of the distinct
-    students edited.  Edits are first reduced to distinct (day, cell) rows, so a cell edited
-    all day long is one row before any join; the sketches merge across partitions."""
-    cand = candidate_edits(mark_edits).where(F.col("reason").isNull())
-    per_day = cand.select(X.utc_day("received_at").alias("arrival_day"), *CELL).distinct()
-    ok = cell_status(book, per_day.select(*CELL).distinct()).where(
-        F.col("cell_reason").isNull()).select(*CELL)
-    return (per_day.join(ok, CELL, "left_semi")
+    students edited.  Edits are dealt out by cell and reduced to distinct (day, cell) rows, so a
+    cell edited all day long is one row before any join; the sketches merge across partitions."""
+    cand = (candidate_edits(mark_edits).where(F.col("reason").isNull())
+            .select(X.utc_day("received_at").alias("arrival_day"), *CELL))
+    per_day = in_small_tasks(cand, mark_edits, "arrival_day", *CELL).distinct()
+    return (of_known_cells(book, per_day)
             .groupBy("arrival_day")
             .agg(F.approx_count_distinct("student_id", relative_error).alias("distinct_students")))
 

@@ -201,7 +201,7 @@ def test_arrival_days_ignore_session_time_zone(spark, odd_edits):
     assert got == want
 
 
-@pytest.mark.parametrize("report", [E.edit_churn])
+@pytest.mark.parametrize("report", [E.edit_churn, E.approx_daily_active_students])
 def test_edits_are_reduced_in_small_tasks(spark, monkeypatch, capsys, report):
     monkeypatch.setattr(E, "EDITS_PER_TASK", 2)
     # Invented edits of one cell, each delivered twice.
