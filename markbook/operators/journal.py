@@ -171,20 +171,21 @@ def journal_matrix(book: Gradebook, course_id: int | None = None,
     members = current_members(book).select(
         F.col("id").alias("student_id"), "group_id",
         X.full_name("last_name", "first_name").alias("student_name"))
-    cells = (numbered.join(members, "group_id", "inner")
-             .join(book.grades, ["student_id", "lesson_id"], "left")
-             .select("course_id", "group_id", "student_id", "student_name", "column",
-                     F.coalesce("grade", F.lit("")).alias("grade")))
-    wide = (cells.groupBy("course_id", "group_id", "student_id", "student_name")
+    # Only stored marks are turned into columns; blanks are filled in afterwards.
+    columns = [f"lesson_{i:03d}" for i in range(1, width + 1)]
+    wide = (book.grades.join(numbered, "lesson_id").groupBy("course_id", "group_id", "student_id")
             .pivot("column", list(range(1, width + 1)))
-            .agg(F.first("grade")))
-    for i in range(1, width + 1):
-        wide = wide.withColumnRenamed(str(i), f"lesson_{i:03d}")
+            .agg(F.first("grade"))
+            .toDF("course_id", "group_id", "student_id", *columns))
     dates = (numbered.groupBy("course_id", "group_id")
              .agg(F.sort_array(F.collect_list(F.struct("column", "lesson_date"))).alias("d"))
              .select("course_id", "group_id",
                      F.transform("d", lambda s: s["lesson_date"]).alias("lesson_dates")))
-    return wide.join(dates, ["course_id", "group_id"], "inner")
+    rows = members.distinct().join(dates.where(F.col("course_id").isNotNull()), "group_id")
+    return (rows.join(wide, ["course_id", "group_id", "student_id"], "left")
+            .select("course_id", "group_id", "student_id", "student_name",
+                    *[F.when(F.size("lesson_dates") >= i, F.coalesce(c, F.lit(""))).alias(c) for i, c in enumerate(columns, 1)],
+                    "lesson_dates"))
 
 
 SHEET_TITLE = "Студент"  # heading of the column of names

@@ -1,5 +1,7 @@
 """Expected results on the hand-made gradebook."""
 
+import re
+
 from markbook.operators import analytics as A
 from markbook.operators import changes as C
 from markbook.operators import directory as D
@@ -251,3 +253,9 @@ def test_attendance_by_day(spark):
 def test_teacher_load_summary(spark):
     rows = {r.user_id: tuple(r)[3:] for r in D.teacher_load_summary(golden_book(spark)).collect()}
     assert rows == {2: (2, 2, 7, 12), 3: (0, 0, 0, 0), 4: (1, 1, 1, 1)}
+
+
+def test_journal_matrix_turns_only_stored_marks(spark, capsys):
+    JR.journal_matrix(golden_book(spark)).explain()
+    # No row for every member and lesson, with the member's name in it, is grouped.
+    assert not re.search(r"keys?=\[course_id[^\]]*student_name", capsys.readouterr().out)
