@@ -98,6 +98,12 @@ def _write_version(df: DataFrame, folder: str, batch_id: int) -> str:
     return path
 
 
+def _by_key(df: DataFrame) -> DataFrame:
+    """``df``, to be joined by a shuffle.  These tables grow, and a broadcast would collect them anew in
+    every batch."""
+    return df.hint("merge")
+
+
 def read_overlay(spark: SparkSession, state: dict) -> DataFrame:
     """Every edited cell with its winning (largest-seq) edit as of a state."""
     paths = [p for p in [state["overlay"], *state["deltas"]] if p]
@@ -112,7 +118,7 @@ def read_overlay(spark: SparkSession, state: dict) -> DataFrame:
 
 def current_marks(spark: SparkSession, book: Gradebook, out_dir: str) -> DataFrame:
     """The marks table as of the latest completed batch: stored marks with the overlay."""
-    return apply_winners(book.grades, read_overlay(spark, read_state(spark, out_dir)))
+    return apply_winners(book.grades, _by_key(read_overlay(spark, read_state(spark, out_dir))))
 
 
 def apply_edit_batch(spark: SparkSession, book: Gradebook, batch: DataFrame, batch_id: int,
@@ -124,9 +130,11 @@ def apply_edit_batch(spark: SparkSession, book: Gradebook, batch: DataFrame, bat
     together they are folded into a new full overlay, so reading the current state never reads more.
     """
     state = read_state(spark, out_dir, before=batch_id)
+    book = book.with_tables(students=_by_key(book.students), lessons=_by_key(book.lessons))
     cand = candidate_edits(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    _write_version(rejected_edits(book, batch, cand), f"{out_dir}/{REJECTED}", batch_id)
-    delta = _write_version(winning_edits(book, batch, cand).select(*CELL, "grade", "seq"), f"{out_dir}/{DELTAS}", batch_id)
+    _write_version(rejected_edits(book, batch, _by_key(cand)), f"{out_dir}/{REJECTED}", batch_id)
+    delta = _write_version(winning_edits(book, batch, _by_key(cand)).select(*CELL, "grade", "seq"),
+                           f"{out_dir}/{DELTAS}", batch_id)
     cand.unpersist()
     state["deltas"].append(delta)
     if len(state["deltas"]) >= compact_every:
@@ -168,8 +176,8 @@ def _marks_of(book: Gradebook, overlay: DataFrame, students: DataFrame | None =
     """The book with current marks, of ``students`` (student_id) alone if given."""
     grades = book.grades
     if students is not None:
-        grades, overlay = (df.join(students, "student_id", "left_semi") for df in (grades, overlay))
-    return book.with_tables(grades=apply_winners(grades, overlay))
+        grades, overlay = (df.join(_by_key(students), "student_id", "left_semi") for df in (grades, overlay))
+    return book.with_tables(grades=_by_key(apply_winners(grades, _by_key(overlay))))
 
 
 def refresh_group_rating(spark: SparkSession, book: Gradebook, overlay: DataFrame, cells: DataFrame,
@@ -178,10 +186,10 @@ def refresh_group_rating(spark: SparkSession, book: Gradebook, overlay: DataFram
     edits of all their members; the others are carried over from the previous version."""
     if before is None:
         return A.group_rating(_marks_of(book, overlay))
-    groups = (cells.select(F.col("student_id").alias("id")).distinct()
-              .join(book.students.select("id", "group_id"), "id")
-              .select("group_id").where(F.col("group_id").isNotNull()).distinct())
-    members = book.students.join(groups, "group_id", "left_semi")
+    groups = _by_key(cells.select(F.col("student_id").alias("id")).distinct()
+                     .join(book.students.select("id", "group_id"), "id")
+                     .select("group_id").where(F.col("group_id").isNotNull()).distinct())
+    members = _by_key(book.students.join(groups, "group_id", "left_semi"))
     now = _marks_of(book, overlay, members.select(F.col("id").alias("student_id")))
     fresh = A.group_rating(now.with_tables(students=members))
     return before.join(groups, "group_id", "left_anti").unionByName(fresh)
@@ -194,7 +202,7 @@ def refresh_grade_forecast(spark: SparkSession, book: Gradebook, overlay: DataFr
     if before is None:
         return A.grade_forecast(_marks_of(book, overlay))
     lessons = book.lessons.select(F.col("id").alias("lesson_id"), "course_id")
-    pairs = cells.join(lessons, "lesson_id").select("student_id", "course_id").distinct()
+    pairs = _by_key(cells.join(lessons, "lesson_id").select("student_id", "course_id").distinct())
     now = _marks_of(book, overlay, pairs.select("student_id").distinct())
     marks = A.marks_in_lessons(now.grades, book.lessons).join(pairs, ["student_id", "course_id"], "left_semi")
     fresh = A.forecast_from_marks(marks)

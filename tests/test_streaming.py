@@ -109,3 +109,21 @@ def test_state_after_each_batch(spark):
     assert ST.read_state(spark, out, before=0)["deltas"] == [] and len(ST.read_state(spark, out, before=1)["deltas"]) == 1
     os.remove(ST._state_file(out, 0))
     assert ST.read_state(spark, out, before=2)["overlay"] and len(ST.read_state(spark, out)["deltas"]) == 1
+
+
+def test_batches_broadcast_no_table(spark, monkeypatch):
+    plans = []
+    write = ST._write_version
+
+    def written(df, folder, batch_id):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, folder, batch_id)
+
+    monkeypatch.setattr(ST, "_write_version", written)
+    book, out = golden_book(spark), tempfile.mkdtemp(prefix="stream-joins-")
+    # Made-up edits for the test; the second batch refreshes the report of the first.
+    for i, mark in enumerate(["4", "5"]):
+        edits = edit_log(spark, [(i + 1, i, 2, f'{{"student_id": 1, "lesson_id": 1, "grade": "{mark}"}}')])
+        ST.apply_edit_batch(spark, book, edits, i, out, ST.stream_reports(["grade_forecast"]))
+    assert len(plans) == 6 and not [p for p in plans if "BroadcastHashJoin" in p or "BroadcastNestedLoopJoin" in p]
